@@ -46,25 +46,26 @@ def duplicate_record_report(tables: dict[str, tuple[DataFrame, list[str]]]) -> D
 
 
 def column_profile(df: DataFrame, table_name: str) -> DataFrame:
-    """One row per column: rows, nulls, distinct values, least and greatest value, longest text."""
+    """One row per column: rows, nulls, distinct values, least and greatest value, longest text.
+
+    Least and greatest values come from one typed aggregation. Distinct counts
+    come from one unpivot of (column, value-as-text) pairs grouped twice; the
+    text form is exact for every column type here, and partial aggregation
+    keeps each task's share of a popular value to one row.
+    """
     fields = df.schema.fields
     aggs = [F.count(F.lit(1)).alias("_rows")]
     for i, f in enumerate(fields):
         c = F.col(f.name)
-        aggs += [
-            F.count(c).alias(f"_nn{i}"),
-            F.count_distinct(c).alias(f"_d{i}"),
-            F.min(c).alias(f"_min{i}"),
-            F.max(c).alias(f"_max{i}"),
-        ]
+        aggs += [F.count(c).alias(f"_nn{i}"), F.min(c).alias(f"_min{i}"), F.max(c).alias(f"_max{i}")]
         if isinstance(f.dataType, StringType):
             aggs.append(F.max(F.length(c)).alias(f"_len{i}"))
     row = df.agg(*aggs)
     entries = [
         F.struct(
+            F.lit(i).alias("_i"),
             F.lit(f.name).alias("column_name"),
             F.col(f"_nn{i}").alias("non_null"),
-            F.col(f"_d{i}").cast("bigint").alias("distinct_values"),
             as_text(F.col(f"_min{i}"), f.dataType).alias("min_value"),
             as_text(F.col(f"_max{i}"), f.dataType).alias("max_value"),
             (F.col(f"_len{i}") if isinstance(f.dataType, StringType) else F.lit(None))
@@ -72,15 +73,29 @@ def column_profile(df: DataFrame, table_name: str) -> DataFrame:
         )
         for i, f in enumerate(fields)
     ]
-    return row.select("_rows", F.explode(F.array(*entries)).alias("_e")).select(
+    typed = row.select("_rows", F.explode(F.array(*entries)).alias("_e")).select("_rows", "_e.*")
+
+    values = F.array(
+        *[F.struct(F.lit(i).alias("_i"), F.col(f.name).cast("string").alias("_v"))
+          for i, f in enumerate(fields)]
+    )
+    distinct = (
+        df.select(F.inline(values))
+        .where(F.col("_v").isNotNull())
+        .select("_i", "_v")
+        .distinct()
+        .groupBy("_i")
+        .agg(F.count(F.lit(1)).alias("_d"))
+    )
+    return typed.join(distinct, "_i", "left").select(
         F.lit(table_name).alias("table_name"),
-        F.col("_e.column_name"),
+        "column_name",
         F.col("_rows").cast("bigint").alias("rows"),
-        (F.col("_rows") - F.col("_e.non_null")).cast("bigint").alias("nulls"),
-        F.col("_e.distinct_values"),
-        F.col("_e.min_value"),
-        F.col("_e.max_value"),
-        F.col("_e.max_length"),
+        (F.col("_rows") - F.col("non_null")).cast("bigint").alias("nulls"),
+        F.coalesce("_d", F.lit(0)).cast("bigint").alias("distinct_values"),
+        "min_value",
+        "max_value",
+        "max_length",
     )
 
 
@@ -88,27 +103,45 @@ def approx_column_profile(df: DataFrame, table_name: str, rsd: float = 0.01,
                           exact_below: int = 1000) -> DataFrame:
     """Rows, nulls and an approximate distinct count per column, in one pass.
 
-    HyperLogLog++ estimates distinct counts without a shuffle of values. Columns
-    whose estimate is small are then counted exactly in a second pass that reads
-    only those columns, so low-cardinality columns are exact.
+    Each row is unpivoted into one 64-bit hash per column and one
+    HyperLogLog++ sketch is kept per column, so the sketches stay narrow and
+    no values are shuffled. Columns whose estimate is small are then counted
+    exactly in a second pass that reads only those columns, so low-cardinality
+    columns come out exact.
     """
     spark = df.sparkSession
     names = df.columns
-    first = df.agg(
-        F.count(F.lit(1)).alias("_rows"),
-        *[F.count(F.col(c)).alias(f"_nn{i}") for i, c in enumerate(names)],
-        *[F.approx_count_distinct(F.col(c), rsd).alias(f"_hll{i}") for i, c in enumerate(names)],
-    ).first()
-    estimates = {c: first[f"_hll{i}"] for i, c in enumerate(names)}
+    hashes = F.array(
+        *[
+            F.struct(F.lit(i).alias("i"), F.when(F.col(c).isNotNull(), F.xxhash64(c)).alias("h"))
+            for i, c in enumerate(names)
+        ]
+    )
+    sketches = (
+        df.select(F.inline(hashes))
+        .groupBy("i")
+        .agg(
+            F.count(F.lit(1)).alias("rows"),
+            F.count("h").alias("non_null"),
+            F.approx_count_distinct("h", rsd).alias("estimate"),
+        )
+        .collect()
+    )
+    by_index = {r["i"]: r for r in sketches}
+    if not by_index:
+        rows_total = df.count()
+    estimates = {c: (by_index[i]["estimate"] if i in by_index else 0) for i, c in enumerate(names)}
     small = [c for c in names if estimates[c] <= exact_below]
     if small:
         exact = df.agg(*[F.count_distinct(F.col(c)).alias(c) for c in small]).first()
         for c in small:
             estimates[c] = exact[c]
-    rows = [
-        (table_name, c, first["_rows"], first["_rows"] - first[f"_nn{i}"], estimates[c])
-        for i, c in enumerate(names)
-    ]
+    rows = []
+    for i, c in enumerate(names):
+        r = by_index.get(i)
+        total = r["rows"] if r else rows_total
+        non_null = r["non_null"] if r else 0
+        rows.append((table_name, c, total, total - non_null, estimates[c]))
     return spark.createDataFrame(
         rows,
         "table_name string, column_name string, rows bigint, nulls bigint, approx_distinct bigint",
