@@ -141,3 +141,45 @@ def comment_alter_events(curated: DataFrame, states: DataFrame, events: DataFram
             for c in events.columns
         ]
     )
+
+
+def reviewed_comment_corpus(reviews: DataFrame, states: DataFrame) -> DataFrame:
+    """(name_key, text) pairs written by people: column comments of live tables and review edits."""
+    tables = live_tables(states)
+    existing = tables.select(F.explode("columns").alias("_c")).select(
+        F.lower(F.col("_c.name")).alias("name_key"), F.col("_c.comment").alias("text")
+    )
+    edits = reviews.where(
+        (normalize_action("decision") == "EDIT") & F.col("column_name").isNotNull()
+    ).select(F.lower("column_name").alias("name_key"), F.trim("edited_text").alias("text"))
+    return existing.unionByName(edits).where(F.length(F.trim("text")) > 0)
+
+
+def learned_drafts(reviews: DataFrame, states: DataFrame) -> DataFrame:
+    """Drafts for undocumented live columns, learned from how people describe columns of that name.
+
+    For each column without a comment, the draft is the text most often used
+    for columns of the same name elsewhere (ties go to the smaller text), with
+    how many times it was used; columns whose name was never described get a
+    template from their name, type and table. Drafts are for human review.
+    """
+    corpus = reviewed_comment_corpus(reviews, states)
+    usage = corpus.groupBy("name_key", "text").agg(F.count(F.lit(1)).alias("_uses"))
+    best = usage.groupBy("name_key").agg(
+        F.max_by(F.struct("text", "_uses"), F.struct(F.col("_uses"), F.lit(0) - F.length("text"))).alias("_b")
+    )
+    columns = live_tables(states).select(
+        "object_id", "object_name", F.explode("columns").alias("_c")
+    ).where(F.col("_c.comment").isNull() | (F.length(F.trim(F.col("_c.comment"))) == 0)).select(
+        "object_id", "object_name", F.col("_c.name").alias("column_name"),
+        F.col("_c.type").alias("_type"), F.lower(F.col("_c.name")).alias("name_key"),
+    )
+    template = F.concat(F.col("column_name"), F.lit(" ("), F.col("_type"), F.lit(") of "),
+                        F.col("object_name"), F.lit("."))
+    return columns.join(best, "name_key", "left").select(
+        "object_id",
+        "column_name",
+        F.coalesce(F.col("_b.text"), template).alias("draft"),
+        F.when(F.col("_b.text").isNotNull(), "learned").otherwise("template").alias("basis"),
+        F.coalesce(F.col("_b._uses"), F.lit(0)).cast("bigint").alias("support"),
+    )

@@ -56,3 +56,8 @@ def curated_comment_events(spark: SparkSession, root: str) -> DataFrame:
     st = states(spark, root)
     curated = curate_comments(spark, root)
     return comments.comment_alter_events(curated, st, read_table(spark, root, "object_events"))
+
+
+def learned_comment_drafts(spark: SparkSession, root: str) -> DataFrame:
+    """Drafts for undocumented columns, learned from comments people wrote for columns of that name."""
+    return comments.learned_drafts(read_table(spark, root, "comment_reviews"), states(spark, root))

@@ -31,3 +31,30 @@ def test_alter_events_carry_curated_comments(spark, sf0001):
     curated = comments.curate_comments(spark, sf0001)
     assert events.count() == curated.where("column_name IS NULL").count()
     assert events.select("seq").distinct().count() == events.count()
+
+
+def test_learned_drafts_reuse_human_text(spark):
+    from castellan.operators import comments as ops
+    from castellan.operators import estate
+    from pyspark.sql import functions as F
+
+    cols = "array<struct<name:string,type:string,comment:string>>"
+    # Made-up estate: two documented 'email' columns and one undocumented.
+    objects = spark.createDataFrame(
+        [
+            (1, "CREATE", "t1", "TABLE", "c", "s", "a", [("email", "string", "Contact address")]),
+            (2, "CREATE", "t2", "TABLE", "c", "s", "b", [("EMAIL", "string", "Contact address")]),
+            (3, "CREATE", "t3", "TABLE", "c", "s", "x", [("Email", "string", None), ("zz", "int", " ")]),
+        ],
+        f"seq long, action string, object_id string, object_type string, catalog_name string, "
+        f"schema_name string, object_name string, columns {cols}",
+    ).withColumn("event_time", F.current_timestamp().cast("timestamp_ntz"))
+    reviews = spark.createDataFrame(
+        [(1, "t9", "email", "EDIT", "Where we write to", "r", None)],
+        "review_id long, object_id string, column_name string, decision string, "
+        "edited_text string, reviewer string, reviewed_at timestamp_ntz",
+    )
+    got = {r.column_name: r for r in ops.learned_drafts(reviews, estate.object_states(objects)).collect()}
+    assert set(got) == {"Email", "zz"}
+    assert (got["Email"].draft, got["Email"].basis, got["Email"].support) == ("Contact address", "learned", 2)
+    assert got["zz"].basis == "template" and got["zz"].draft == "zz (int) of x."
