@@ -85,3 +85,54 @@ def publish_masked_customers(
         spark, landing_dir, target_dir, state_dir, schema,
         transform=lambda df: apply_address_mask(df, []),
     )
+
+
+def upsert_current_records(
+    spark: SparkSession,
+    landing_dir: str,
+    target_dir: str,
+    state_dir: str,
+    key: str,
+    schema: StructType | None = None,
+    order_by: tuple[str, ...] = ("file_time", "source_file"),
+) -> DataFrame:
+    """Merge newly landed versions into a table of current records keyed by ``key``.
+
+    Each micro-batch folds its rows with the previous version of the table
+    (latest version per key wins) and writes the result as the version named
+    by its batch id. Replaying a batch after a failure recomputes the same
+    version from the same inputs, and a run with no new file writes nothing.
+    """
+    from pyspark.sql import functions as F
+
+    from castellan.operators.records import upsert_latest
+    from castellan.streaming.state import read_latest_version
+
+    fixed = saved_schema(spark, f"{state_dir}/schema", schema)
+
+    def previous(batch_id: int) -> DataFrame | None:
+        try:
+            versions = spark.read.parquet(target_dir)
+        except Exception:
+            return None
+        earlier = versions.where(F.col("batch") < batch_id)
+        latest = earlier.agg(F.max("batch")).first()[0]
+        if latest is None:
+            return None
+        return earlier.where(F.col("batch") == latest).drop("batch")
+
+    def each_batch(batch: DataFrame, batch_id: int) -> None:
+        merged = upsert_latest(previous(batch_id), batch, key, order_by)
+        merged.write.mode("overwrite").parquet(f"{target_dir}/batch={batch_id}")
+
+    query = (
+        spark.readStream.schema(fixed)
+        .option("recursiveFileLookup", "true")
+        .parquet(landing_dir)
+        .writeStream.foreachBatch(each_batch)
+        .option("checkpointLocation", f"{state_dir}/checkpoint")
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
+    return read_latest_version(spark, target_dir)
