@@ -203,3 +203,62 @@ def auto_protect_into(spark: SparkSession, root: str, tag_log_table: str,
     events = classify.tag_set_events(tags, spark.table(tag_log_table))
     events.write.insertInto(tag_log_table)
     return tags
+
+
+# DuckDB: the latest arrival over the arriving tables, the default monitoring time.
+LATEST_ARRIVAL_EXPR = "(SELECT max(file_time) FROM (" + " UNION ALL ".join(
+    f"SELECT file_time FROM {name}" for name in ARRIVING_TABLES
+) + "))"
+
+
+def _as_of_expr(as_of: str | None) -> str:
+    return LATEST_ARRIVAL_EXPR if as_of is None else f"TIMESTAMP '{as_of}'"
+
+
+def freshness_sql(as_of: str | None = None) -> str:
+    """Reference SQL (DuckDB): freshness of the arriving tables at ``as_of`` (default: latest arrival)."""
+    at = _as_of_expr(as_of)
+    parts = " UNION ALL ".join(
+        f"SELECT '{label}' AS table_name, file_time FROM {name} "
+        f"WHERE file_time <= {at}"
+        for name, label in ARRIVING_TABLES.items()
+    )
+    names = " UNION ALL ".join(f"SELECT '{label}' AS table_name" for label in ARRIVING_TABLES.values())
+    return f"""
+WITH a AS ({parts}),
+d AS (SELECT table_name, CAST(file_time AS DATE) AS day, max(file_time) AS last_time FROM a GROUP BY ALL),
+g AS (SELECT *, day - lag(day) OVER (PARTITION BY table_name ORDER BY day) AS gap FROM d),
+s AS (SELECT table_name, max(last_time) AS last_arrival, count(*) AS days, median(gap) AS med FROM g
+      GROUP BY table_name),
+n AS ({names})
+SELECT n.table_name, last_arrival,
+  CASE WHEN days >= 2 THEN CAST(med AS DOUBLE) END AS median_gap_days,
+  CASE WHEN days >= 2 THEN epoch_us({at} - last_arrival) / 86400000000.0 END AS age_days,
+  CASE WHEN coalesce(days, 0) < 2 THEN 'unknown'
+       WHEN epoch_us({at} - last_arrival) / 86400000000.0 > 3 * med THEN 'stale'
+       ELSE 'fresh' END AS status
+FROM n LEFT JOIN s USING (table_name)
+"""
+
+
+def completeness_sql(as_of: str | None = None) -> str:
+    """Reference SQL (DuckDB): daily completeness of the arriving tables at ``as_of`` (default: latest arrival)."""
+    at = _as_of_expr(as_of)
+    parts = " UNION ALL ".join(
+        f"SELECT '{label}' AS table_name, file_time FROM {name}" for name, label in ARRIVING_TABLES.items()
+    )
+    return f"""
+WITH a AS ({parts}),
+f AS (SELECT table_name, min(CAST(file_time AS DATE)) AS first_day FROM a GROUP BY table_name),
+cal AS (SELECT table_name, CAST(unnest(generate_series(first_day,
+          CAST({at} AS DATE) - 1, INTERVAL 1 DAY)) AS DATE) AS day
+        FROM f WHERE first_day <= CAST({at} AS DATE) - 1),
+c AS (SELECT table_name, CAST(file_time AS DATE) AS day, count(*) AS n FROM a GROUP BY ALL),
+j AS (SELECT cal.table_name, cal.day, CAST(coalesce(n, 0) AS BIGINT) AS row_count,
+        row_number() OVER w AS rn, avg(coalesce(n, 0)) OVER (w ROWS BETWEEN 7 PRECEDING AND 1 PRECEDING) AS b
+      FROM cal LEFT JOIN c USING (table_name, day)
+      WINDOW w AS (PARTITION BY cal.table_name ORDER BY cal.day))
+SELECT table_name, day, row_count, CASE WHEN rn > 7 THEN b END AS baseline,
+  CASE WHEN rn <= 7 THEN 'unknown' WHEN row_count < b / 2 THEN 'incomplete' ELSE 'complete' END AS status
+FROM j
+"""

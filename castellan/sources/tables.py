@@ -88,3 +88,22 @@ def table_location(spark: SparkSession, catalog: str, schema: str, table: str) -
     ident = table_identifier(catalog, schema, table)
     rows = spark.sql(f"DESCRIBE TABLE EXTENDED {ident}").where("col_name = 'Location'").collect()
     return rows[0]["data_type"] if rows else ""
+
+
+def drop_table(spark: SparkSession, catalog: str, schema: str, table: str) -> str:
+    """Drop a stored table's name and return its folder; the files stay for a restore."""
+    location = table_location(spark, catalog, schema, table)
+    spark.sql(f"DROP TABLE {table_identifier(catalog, schema, table)}")
+    return location
+
+
+def restore_dropped_table(
+    spark: SparkSession, catalog: str, schema: str, table: str, location: str, format: str = "parquet"
+) -> DataFrame:
+    """Register a dropped table's folder under its name again; fails if the name is in use."""
+    ident = table_identifier(catalog, schema, table)
+    if spark.catalog.tableExists(ident.replace("`", "")):
+        raise ValueError(f"{catalog}.{schema}.{table} already exists")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database_name(catalog, schema)}`")
+    spark.catalog.createTable(ident.replace("`", ""), path=location, source=format)
+    return spark.table(ident)
