@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from castellan.functions.names import EVERYONE
 from castellan.operators.estate import TABLE_KINDS, live_objects
+from castellan.session import materialize
 
 
 def users_of(principals: DataFrame) -> DataFrame:
@@ -62,6 +63,9 @@ def _direct_on(grants: DataFrame, objects: DataFrame, privilege: str) -> DataFra
     return grants.where(F.col("privilege_type") == privilege).join(objects, "object_id")
 
 
+READ_PRIVILEGES = ("USE_CATALOG", "USE_SCHEMA", "SELECT")
+
+
 def access_inputs(grants: DataFrame, states: DataFrame):
     """Live catalogs, schemas and tables with their keys and owners."""
     live = live_objects(states)
@@ -77,28 +81,62 @@ def access_inputs(grants: DataFrame, states: DataFrame):
     return catalogs, schemas, tables
 
 
-def schema_holders(grants: DataFrame, states: DataFrame, users: DataFrame,
-                   memberships: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Per schema: (cat_key, sch_key, user, b_uc, b_us, b_sel) from explicit sources,
-    and everyone flags (cat_key, sch_key, e_uc, e_us, e_sel)."""
-    catalogs, schemas, _ = access_inputs(grants, states)
-    schema_keys = schemas.select("cat_key", "sch_key").distinct()
-    cover = grantee_users(users, memberships)
-
-    def catalog_level(privilege: str) -> DataFrame:
-        return _direct_on(grants, catalogs.select("object_id", "cat_key"), privilege).select(
-            "cat_key", "grantee"
-        ).join(schema_keys, "cat_key")
+def read_basis(grants: DataFrame, states: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Live catalogs, schemas and tables, and the read-relevant grants on them.
 
-    def schema_level(privilege: str) -> DataFrame:
-        return _direct_on(grants, schemas.select("object_id", "cat_key", "sch_key"), privilege).select(
-            "cat_key", "sch_key", "grantee"
+    Both are computed once and checkpointed: every count below reads them many
+    times, and they are small next to the data the estate governs.
+    """
+    objects = materialize(
+        live_objects(states)
+        .where(F.col("kind").isin("CATALOG", "SCHEMA", *TABLE_KINDS))
+        .select(
+            "object_id",
+            F.when(F.col("kind").isin(*TABLE_KINDS), F.lit("TABLE")).otherwise(F.col("kind")).alias("level"),
+            "cat_key",
+            "sch_key",
+            F.col("owner").alias("_owner"),
         )
+    )
+    on_objects = materialize(
+        grants.where(F.col("privilege_type").isin(*READ_PRIVILEGES))
+        .select("object_id", "grantee", "privilege_type")
+        .join(objects, "object_id")
+        .drop("_owner")
+    )
+    return objects, on_objects
+
 
-    uc = catalog_level("USE_CATALOG").withColumn("_bit", F.lit(1))
-    us = catalog_level("USE_SCHEMA").unionByName(schema_level("USE_SCHEMA")).withColumn("_bit", F.lit(2))
-    sel = catalog_level("SELECT").unionByName(schema_level("SELECT")).withColumn("_bit", F.lit(4))
-    granted = uc.unionByName(us).unionByName(sel)
+def table_reader_counts(grants: DataFrame, states: DataFrame, principals: DataFrame,
+                        memberships: DataFrame) -> DataFrame:
+    """For every live table: how many users can read it, and whether everyone can.
+
+    Per schema, each explicitly covered user gets three bits (catalog use,
+    schema use, schema-wide SELECT) from grants on the catalog and schema and
+    from ownership; grants to everyone become per-schema flags. Table-level
+    SELECT (direct grants and table owners) is added per table only for users
+    the schema level does not already count.
+    """
+    users = materialize(users_of(principals))
+    cover = materialize(grantee_users(users, memberships))
+    objects, on_objects = read_basis(grants, states)
+    schema_keys = objects.where(F.col("level") == "SCHEMA").select("cat_key", "sch_key").distinct()
+    tables = objects.where(F.col("level") == "TABLE")
+
+    bit = (
+        F.when(F.col("privilege_type") == "USE_CATALOG", F.lit(1))
+        .when(F.col("privilege_type") == "USE_SCHEMA", F.lit(2))
+        .otherwise(F.lit(4))
+    )
+    catalog_level = (
+        on_objects.where(F.col("level") == "CATALOG")
+        .select("cat_key", "grantee", bit.alias("_bit"))
+        .join(schema_keys, "cat_key")
+    )
+    schema_level = on_objects.where(
+        (F.col("level") == "SCHEMA") & (F.col("privilege_type") != "USE_CATALOG")
+    ).select("cat_key", "sch_key", "grantee", bit.alias("_bit"))
+    granted = catalog_level.unionByName(schema_level)
 
     everyone = (
         granted.where(F.col("grantee") == EVERYONE)
@@ -106,11 +144,14 @@ def schema_holders(grants: DataFrame, states: DataFrame, users: DataFrame,
         .agg(F.bit_or("_bit").alias("_e"))
     )
     explicit = granted.join(cover, "grantee").select("cat_key", "sch_key", "user", "_bit")
-    catalog_owners = catalogs.select("cat_key", F.col("_owner").alias("user")).join(
-        schema_keys, "cat_key"
-    ).withColumn("_bit", F.lit(7))
-    schema_owners = schemas.select("cat_key", "sch_key", F.col("_owner").alias("user")).withColumn(
-        "_bit", F.lit(6)
+    catalog_owners = (
+        objects.where(F.col("level") == "CATALOG")
+        .select("cat_key", F.col("_owner").alias("user"))
+        .join(schema_keys, "cat_key")
+        .withColumn("_bit", F.lit(7))
+    )
+    schema_owners = objects.where(F.col("level") == "SCHEMA").select(
+        "cat_key", "sch_key", F.col("_owner").alias("user"), F.lit(6).alias("_bit")
     )
     owners = catalog_owners.unionByName(schema_owners).join(users, "user", "left_semi")
     pairs = (
@@ -118,16 +159,6 @@ def schema_holders(grants: DataFrame, states: DataFrame, users: DataFrame,
         .groupBy("cat_key", "sch_key", "user")
         .agg(F.bit_or("_bit").alias("_b"))
     )
-    return pairs, everyone
-
-
-def table_reader_counts(grants: DataFrame, states: DataFrame, principals: DataFrame,
-                        memberships: DataFrame) -> DataFrame:
-    """For every live table: how many users can read it, and whether everyone can."""
-    users = users_of(principals)
-    _, _, tables = access_inputs(grants, states)
-    pairs, everyone = schema_holders(grants, states, users, memberships)
-    cover = grantee_users(users, memberships)
     all_users = users.agg(F.count(F.lit(1)).alias("_n")).scalar()
 
     e = F.coalesce(F.col("_e"), F.lit(0))
@@ -143,7 +174,9 @@ def table_reader_counts(grants: DataFrame, states: DataFrame, principals: DataFr
     )
     schema_stats = everyone.join(per_schema, ["cat_key", "sch_key"], "full_outer")
 
-    table_direct = _direct_on(grants, tables.select("object_id"), "SELECT").select("object_id", "grantee")
+    table_direct = on_objects.where(
+        (F.col("level") == "TABLE") & (F.col("privilege_type") == "SELECT")
+    ).select("object_id", "grantee")
     table_everyone = (
         table_direct.where(F.col("grantee") == EVERYONE).select("object_id").distinct()
         .withColumn("_e_t", F.lit(True))

@@ -41,3 +41,13 @@ def job_folder(spark: SparkSession, label: str) -> str:
 def warehouse_root(spark: SparkSession) -> str:
     """Default root under which stored tables live, one folder per table version."""
     return f"{shared_root(spark)}/castellan/warehouse"
+
+
+def materialize(df):
+    """Write ``df`` once to the shared checkpoint folder and cut its lineage.
+
+    Used for small intermediate results that a plan reads many times, so Spark
+    computes them once and a lost executor never forces recomputing them.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
