@@ -99,49 +99,75 @@ def column_profile(df: DataFrame, table_name: str) -> DataFrame:
     )
 
 
-def approx_column_profile(df: DataFrame, table_name: str, rsd: float = 0.01,
-                          exact_below: int = 1000) -> DataFrame:
-    """Rows, nulls and an approximate distinct count per column, in one pass.
-
-    Each row is unpivoted into one 64-bit hash per column and one
-    HyperLogLog++ sketch is kept per column, so the sketches stay narrow and
-    no values are shuffled. Columns whose estimate is small are then counted
-    exactly in a second pass that reads only those columns, so low-cardinality
-    columns come out exact.
+def approx_column_profiles(tables: dict[str, DataFrame], rsd: float = 0.0125,
+                           exact_below: int = 1000) -> DataFrame:
+    """Rows, nulls and an approximate distinct count for every column of several tables.
+
+    Every row is unpivoted into one 64-bit hash per column and one
+    HyperLogLog++ sketch is kept per (table, column): a single pass over all
+    tables with no values shuffled. With ``rsd`` 0.0125 the sketches have 8192
+    registers, a standard error near 1.2%. Columns whose estimate is at most
+    ``exact_below`` are then counted exactly in one more pass over just those
+    columns, so low-cardinality columns come out exact.
     """
-    spark = df.sparkSession
-    names = df.columns
-    hashes = F.array(
-        *[
-            F.struct(F.lit(i).alias("i"), F.when(F.col(c).isNotNull(), F.xxhash64(c)).alias("h"))
-            for i, c in enumerate(names)
-        ]
+    spark = next(iter(tables.values())).sparkSession
+    names = {t: df.columns for t, df in tables.items()}
+
+    def unpivot(t: str, df: DataFrame, value) -> DataFrame:
+        entries = F.array(
+            *[F.struct(F.lit(i).alias("i"), value(c).alias("v")) for i, c in enumerate(names[t])]
+        )
+        return df.select(F.inline(entries)).withColumn("table_name", F.lit(t))
+
+    hashed = _union_all(
+        [unpivot(t, df, lambda c: F.when(F.col(c).isNotNull(), F.xxhash64(c))) for t, df in tables.items()]
     )
     sketches = (
-        df.select(F.inline(hashes))
-        .groupBy("i")
+        hashed.groupBy("table_name", "i")
         .agg(
             F.count(F.lit(1)).alias("rows"),
-            F.count("h").alias("non_null"),
-            F.approx_count_distinct("h", rsd).alias("estimate"),
+            F.count("v").alias("non_null"),
+            F.approx_count_distinct("v", rsd).alias("estimate"),
         )
         .collect()
     )
-    by_index = {r["i"]: r for r in sketches}
-    if not by_index:
-        rows_total = df.count()
-    estimates = {c: (by_index[i]["estimate"] if i in by_index else 0) for i, c in enumerate(names)}
-    small = [c for c in names if estimates[c] <= exact_below]
-    if small:
-        exact = df.agg(*[F.count_distinct(F.col(c)).alias(c) for c in small]).first()
-        for c in small:
-            estimates[c] = exact[c]
+    found = {(r["table_name"], r["i"]): r for r in sketches}
+    small = {
+        t: [i for i in range(len(cols)) if (t, i) not in found or found[(t, i)]["estimate"] <= exact_below]
+        for t, cols in names.items()
+    }
+    exact: dict[tuple[str, int], int] = {}
+    wanted = [(t, df) for t, df in tables.items() if small[t]]
+    if wanted:
+        texts = _union_all(
+            [
+                df.select(
+                    F.inline(
+                        F.array(
+                            *[F.struct(F.lit(i).alias("i"), F.col(names[t][i]).cast("string").alias("v"))
+                              for i in small[t]]
+                        )
+                    )
+                ).withColumn("table_name", F.lit(t))
+                for t, df in wanted
+            ]
+        )
+        counted = (
+            texts.where(F.col("v").isNotNull()).select("table_name", "i", "v").distinct()
+            .groupBy("table_name", "i").agg(F.count(F.lit(1)).alias("n")).collect()
+        )
+        exact = {(r["table_name"], r["i"]): r["n"] for r in counted}
+    empty_rows = {t: None for t in tables}
     rows = []
-    for i, c in enumerate(names):
-        r = by_index.get(i)
-        total = r["rows"] if r else rows_total
-        non_null = r["non_null"] if r else 0
-        rows.append((table_name, c, total, total - non_null, estimates[c]))
+    for t, cols in names.items():
+        for i, c in enumerate(cols):
+            r = found.get((t, i))
+            if r is None and empty_rows[t] is None:
+                empty_rows[t] = tables[t].count()
+            total = r["rows"] if r else empty_rows[t]
+            non_null = r["non_null"] if r else 0
+            estimate = exact.get((t, i), 0) if i in small[t] else r["estimate"]
+            rows.append((t, c, total, total - non_null, estimate))
     return spark.createDataFrame(
         rows,
         "table_name string, column_name string, rows bigint, nulls bigint, approx_distinct bigint",

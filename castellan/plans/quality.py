@@ -105,11 +105,7 @@ def column_profile(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_column_profile(spark: SparkSession, root: str) -> DataFrame:
-    frames = [quality.approx_column_profile(df, name) for name, df in landed(spark, root).items()]
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
+    return quality.approx_column_profiles(landed(spark, root))
 
 
 def volume_inventory(spark: SparkSession, root: str) -> DataFrame:
