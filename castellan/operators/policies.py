@@ -62,6 +62,16 @@ def apply_address_mask(customers: DataFrame, groups: list[str], column: str = "c
     return _replace_column(customers, column, mask_address(F.col(column), groups))
 
 
+def row_filter(df: DataFrame, rule, columns: list[str], groups: list[str]) -> DataFrame:
+    """Keep the rows for which ``rule`` (a column rule) holds on the named columns."""
+    return df.where(rule(*[F.col(c) for c in columns], groups))
+
+
+def column_mask(df: DataFrame, column: str, rule, groups: list[str]) -> DataFrame:
+    """Replace one column by ``rule`` applied to it, keeping its name, position and type."""
+    return _replace_column(df, column, rule(F.col(column), groups))
+
+
 def _replace_column(df: DataFrame, column: str, value) -> DataFrame:
     """Replace one column under the same name, position and type."""
     dtype = df.schema[column].dataType
@@ -95,21 +105,18 @@ def governed_read(df: DataFrame, object_id: str, reader: str, state: GovernanceS
         raise PolicyError(f"cannot apply policies to {object_id}: {[tuple(b) for b in bad]}")
 
     by_lower = {c.lower(): c for c in df.columns}
-    filters, masks = [], {}
+    filters, masks = [], []
     for b in bindings:
         column = by_lower.get(b["column_name"].lower())
         if column is None:
             raise PolicyError(f"policy {b['policy_name']} binds missing column {b['column_name']}")
-        rule = rule_for(b["function_name"])
-        if b["kind"].strip().upper() == "ROW FILTER":
-            filters.append(rule(F.col(column), groups))
-        else:
-            masks[column] = rule(F.col(column), groups)
-
-    for predicate in filters:
-        df = df.where(predicate)
-    for column, value in masks.items():
-        df = _replace_column(df, column, value)
+        target = filters if b["kind"].strip().upper() == "ROW FILTER" else masks
+        target.append((column, rule_for(b["function_name"])))
+
+    for column, rule in filters:
+        df = row_filter(df, rule, [column], groups)
+    for column, rule in masks:
+        df = column_mask(df, column, rule, groups)
     return df
 
 

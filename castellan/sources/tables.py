@@ -69,6 +69,19 @@ def create_or_replace_table(
     return spark.table(ident)
 
 
+def table_scan(spark: SparkSession, name: str, catalog: str | None = None,
+               schema: str | None = None) -> DataFrame:
+    """Read a stored table by three-part name, or by bare name within catalog.schema."""
+    parts = [p.strip().strip("`") for p in name.split(".")]
+    if len(parts) == 3:
+        catalog, schema, table = parts
+    elif len(parts) == 1 and catalog and schema:
+        table = parts[0]
+    else:
+        raise ValueError(f"give a three-part name or a catalog and schema: {name!r}")
+    return spark.table(table_identifier(catalog, schema, table))
+
+
 def create_table_using(
     df: DataFrame, catalog: str, schema: str, table: str, format: str, root: str | None = None
 ) -> DataFrame:

@@ -24,3 +24,12 @@ def test_volume_summary_counts_files(spark):
     spark.range(10).repartition(3).write.parquet(f"{base}/vol/a")
     out = volume_summary(spark, {"tracking": f"{base}/vol"}).first()
     assert out.volume == "tracking" and out.files >= 3 and out.bytes > 0
+
+
+def test_table_scan_by_three_part_and_bare_name(spark):
+    from castellan.sources.tables import create_or_replace_table, table_scan
+
+    # Made-up rows.
+    create_or_replace_table(spark.createDataFrame([(1,)], "k int"), "Demo", "Sales", "Scan_Me")
+    assert table_scan(spark, "demo.sales.scan_me").count() == 1
+    assert table_scan(spark, "SCAN_ME", catalog="demo", schema="sales").count() == 1
