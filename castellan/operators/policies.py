@@ -73,11 +73,13 @@ def column_mask(df: DataFrame, column: str, rule, groups: list[str]) -> DataFram
 
 
 def _replace_column(df: DataFrame, column: str, value) -> DataFrame:
-    """Replace one column under the same name, position and type."""
-    dtype = df.schema[column].dataType
-    return df.select(
-        *[value.cast(dtype).alias(c) if c == column else F.col(c) for c in df.columns]
-    )
+    """Replace one column under the same name, position, type and nullability."""
+    field = df.schema[column]
+    value = value.cast(field.dataType)
+    if field.nullable:
+        # nullif(v, NULL) is always v, but keeps the column nullable like the original.
+        value = F.nullif(value, F.lit(None).cast(field.dataType))
+    return df.select(*[value.alias(c) if c == column else F.col(c) for c in df.columns])
 
 
 def read_bindings(state: GovernanceState, object_id: str, reader: str, groups: list[str]) -> list:
