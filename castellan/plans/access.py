@@ -238,3 +238,15 @@ FROM mine WHERE has_uc OR has_us OR has_sel
 
 
 __all__ = ["EVERYONE"]
+
+
+def access_change_log(spark: SparkSession, root: str) -> DataFrame:
+    """Per grant event: readable (user, table) pairs gained or lost."""
+    from castellan.operators import access_log
+
+    return access_log.access_change_log(
+        read_table(spark, root, "grant_events"),
+        states(spark, root),
+        read_table(spark, root, "principals"),
+        read_table(spark, root, "group_members"),
+    )
