@@ -44,10 +44,13 @@ def warehouse_root(spark: SparkSession) -> str:
 
 
 def materialize(df):
-    """Write ``df`` once to the shared checkpoint folder and cut its lineage.
+    """Write ``df`` once as Parquet under the shared folder and read it back.
 
-    Used for small intermediate results that a plan reads many times, so Spark
-    computes them once and a lost executor never forces recomputing them.
+    Used for small intermediate results that a plan reads many times: Spark
+    computes them once, the read-back scan carries real sizes for join
+    planning, and a lost executor never forces recomputing them.
     """
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = job_folder(spark, "stage")
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
