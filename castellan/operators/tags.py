@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from castellan.functions.names import normalize_action
-from castellan.operators.estate import TABLE_KINDS, live_objects, live_tables
+from castellan.operators.estate import live_objects, live_tables
 
 
 def current_tags(tag_events: DataFrame) -> DataFrame:
@@ -147,5 +147,3 @@ def unprotected_sensitive_columns(policies: DataFrame, tags: DataFrame, states:
         .select("object_id", "catalog_name", "schema_name", "object_name", "column_name", "tag_value")
     )
 
-
-__all__ = ["TABLE_KINDS"]

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from castellan.functions.names import EVERYONE
 from castellan.operators import access, grants
 from castellan.plans.estate import OBJECT_STATE_CTE, busiest_schema, states
 from castellan.sources.landing import read_table
@@ -237,8 +236,6 @@ FROM mine WHERE has_uc OR has_us OR has_sel
 """
 
 
-__all__ = ["EVERYONE"]
-
 
 def access_change_log(spark: SparkSession, root: str) -> DataFrame:
     """Per grant event: readable (user, table) pairs gained or lost."""

@@ -5,7 +5,6 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from castellan.operators import learned, monitoring, tags
 from castellan.plans.estate import states
@@ -52,5 +51,3 @@ def learned_volume_anomalies(spark: SparkSession, root: str, as_of: datetime | N
     )
     return learned.volume_anomalies(daily)
 
-
-__all__ = ["F"]
