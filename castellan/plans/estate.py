@@ -233,3 +233,45 @@ def lineage_closure(spark: SparkSession, root: str) -> DataFrame:
 def drop_impact(spark: SparkSession, root: str) -> DataFrame:
     st = states(spark, root)
     return lineage.drop_impact(st, lineage.lineage_closure(st))
+
+
+# Reference SQL (DuckDB): column changes at every replace of a table or view.
+COLUMN_CHANGES_SQL = """
+WITH ev AS (SELECT DISTINCT ON (seq) * FROM object_events
+            WHERE upper(trim(object_type)) IN ('TABLE', 'VIEW')),
+p AS (SELECT object_id, seq, action, columns,
+        lag(columns) OVER (PARTITION BY object_id ORDER BY seq) AS old_columns,
+        lag(seq) OVER (PARTITION BY object_id ORDER BY seq) AS prev_seq FROM ev),
+r AS (SELECT * FROM p WHERE upper(trim(action)) = 'REPLACE' AND prev_seq IS NOT NULL),
+n AS (SELECT object_id, seq, lower(c.name) AS k, first(c.name) AS name, first(c.type) AS type
+      FROM r, unnest(r.columns) AS u(c) GROUP BY ALL),
+o AS (SELECT object_id, seq, lower(c.name) AS k, first(c.name) AS name, first(c.type) AS type
+      FROM r, unnest(r.old_columns) AS u(c) GROUP BY ALL)
+SELECT coalesce(n.object_id, o.object_id) AS object_id, coalesce(n.seq, o.seq) AS replace_seq,
+  coalesce(n.name, o.name) AS column_name,
+  CASE WHEN o.k IS NULL THEN 'added' WHEN n.k IS NULL THEN 'removed' ELSE 'retyped' END AS change,
+  o.type AS old_type, n.type AS new_type
+FROM n FULL OUTER JOIN o ON n.object_id = o.object_id AND n.seq = o.seq AND n.k = o.k
+WHERE o.k IS NULL OR n.k IS NULL OR n.type IS DISTINCT FROM o.type
+"""
+
+
+def find_tables_sql(catalog: str, schema: str, like: str) -> str:
+    """Reference SQL (DuckDB): live tables of catalog.schema whose lower-case name matches ``like``."""
+    return OBJECT_STATE_CTE + f"""
+SELECT catalog_name, schema_name, object_name AS table_name FROM state
+WHERE live AND kind IN ('TABLE', 'VIEW') AND lower(catalog_name) = '{catalog.lower()}'
+  AND lower(schema_name) = '{schema.lower()}' AND regexp_full_match(lower(object_name), '{like}')
+"""
+
+
+# Reference SQL (DuckDB): the restorable table dropped last.
+RESTORE_LAST_DROP_SQL = OBJECT_STATE_CTE + """
+, taken AS (SELECT DISTINCT lower(catalog_name) c, lower(schema_name) s, lower(object_name) o
+            FROM state WHERE live AND kind IN ('TABLE', 'VIEW'))
+SELECT object_id, catalog_name, schema_name, object_name AS table_name, table_type, format,
+       location, CAST(len(columns) AS INTEGER) AS column_count
+FROM state WHERE upper(trim(action)) = 'DROP' AND kind IN ('TABLE', 'VIEW')
+  AND (lower(catalog_name), lower(schema_name), lower(object_name)) NOT IN (SELECT (c, s, o) FROM taken)
+ORDER BY seq DESC LIMIT 1
+"""

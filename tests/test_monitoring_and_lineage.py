@@ -82,3 +82,35 @@ def test_monitoring_at_latest_arrival_matches_sql(spark, data_dir, scale):
     root = f"{data_dir}/{scale}"
     assert_same(quality.table_freshness(spark, root), root, quality.freshness_sql())
     assert_same(quality.table_completeness(spark, root), root, quality.completeness_sql())
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_column_changes_match_sql(spark, data_dir, scale):
+    root = f"{data_dir}/{scale}"
+    assert_same(estate.column_changes(spark, root), root, estate.COLUMN_CHANGES_SQL)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_find_tables_match_sql(spark, data_dir, scale):
+    root = f"{data_dir}/{scale}"
+    catalog, schema = estate.busiest_schema(estate.states(spark, root))
+    for pattern, regex in [("*", ".*"), ("s*|*s", "s.*|.*s"), ("*_*", ".*_.*"), ("nope", "nope")]:
+        got = estate.find_tables(spark, root, catalog, schema, pattern)
+        assert_same(got, root, estate.find_tables_sql(catalog, schema, regex))
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_drop_impact_and_restore(spark, data_dir, scale):
+    root = f"{data_dir}/{scale}"
+    closure = _closure_brute_force(root)
+    _, dropped = duck(root, estate.OBJECT_STATE_CTE + """
+        SELECT object_id, concat_ws('.', catalog_name, schema_name, object_name) FROM state
+        WHERE NOT live AND kind IN ('TABLE', 'VIEW')""")
+    dropped = dict(dropped)
+    _, names = duck(root, estate.OBJECT_STATE_CTE + """
+        SELECT object_id, concat_ws('.', catalog_name, schema_name, object_name) FROM state""")
+    names = dict(names)
+    want = {(u, dropped[u], x, names[x], d) for (x, u, _, d) in closure if u in dropped}
+    got = {tuple(r) for r in estate.drop_impact(spark, root).collect()}
+    assert got == want
+    assert_same(estate.restore_table(spark, root), root, estate.RESTORE_LAST_DROP_SQL)
