@@ -154,3 +154,28 @@ def test_conflicting_masks_fail_the_read(spark):
     customers = spark.createDataFrame([(1, "x")], "c_custkey long, c_address string")
     with pytest.raises(policies.PolicyError):
         policies.governed_read(customers, "t2", "ana@x", state)
+
+
+def test_sql_rule_functions_match_column_rules(spark):
+    from castellan.functions.rules import define_function, filter_nation, mask_address
+
+    define_function(
+        spark, "filter_nation_rule", "nation STRING, groups ARRAY<STRING>",
+        "IF(array_contains(groups, 'geo'), true, coalesce(nation IN ('UNITED STATES', 'CANADA'), false))",
+    )
+    define_function(
+        spark, "mask_address_rule", "address STRING, groups ARRAY<STRING>",
+        "IF(array_contains(groups, 'hr_admin'), address, 'XXX Masked Address')",
+    )
+    # Made-up rows.
+    df = spark.createDataFrame([("CANADA",), ("KELDOR",), (None,)], "v string")
+    df.createOrReplaceTempView("rule_input")
+    for groups in ([], ["geo"], ["hr_admin"]):
+        literal = "array(" + ", ".join(f"'{g}'" for g in groups) + ")" if groups else "array()"
+        via_sql = spark.sql(
+            f"SELECT v, filter_nation_rule(v, {literal}) AS f, mask_address_rule(v, {literal}) AS m "
+            "FROM rule_input"
+        ).collect()
+        via_py = df.select("v", filter_nation(F.col("v"), groups).alias("f"),
+                           mask_address(F.col("v"), groups).alias("m")).collect()
+        assert sorted(map(tuple, via_sql), key=repr) == sorted(map(tuple, via_py), key=repr)
