@@ -28,12 +28,13 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from castellan.functions.names import EVERYONE, normalize_action, normalize_privilege
 from castellan.operators.access import grantee_users, users_of
 from castellan.operators.estate import TABLE_KINDS, live_objects
+from castellan.operators.ordered import running_by_key
 from castellan.session import materialize
 
 _BITS = {"USE_CATALOG": 1, "USE_SCHEMA": 2, "SELECT": 4}
@@ -54,9 +55,9 @@ def grant_flips(grant_events: DataFrame) -> DataFrame:
         normalize_privilege("privilege_type").alias("privilege_type"),
         (normalize_action("action") == "GRANT").alias("_on"),
     )
-    by_key = Window.partitionBy("object_id", "grantee", "privilege_type").orderBy("seq")
+    ordered = running_by_key(events, ["object_id", "grantee", "privilege_type"], "seq", lags=("_on",))
     return (
-        events.withColumn("_before", F.coalesce(F.lag("_on").over(by_key), F.lit(False)))
+        ordered.withColumn("_before", F.coalesce(F.col("_on_prev"), F.lit(False)))
         .where(F.col("_on") != F.col("_before"))
         .select("seq", "object_id", "grantee", "privilege_type",
                 F.when(F.col("_on"), 1).otherwise(-1).alias("sign"))
@@ -70,11 +71,10 @@ def _switches(deltas: DataFrame, keys: list[str], value: str) -> DataFrame:
     Returns keys, seq and ``_switch`` (+1 on, -1 off).
     """
     summed = deltas.groupBy(*keys, "seq").agg(F.sum(value).alias("_d"))
-    order = Window.partitionBy(*keys).orderBy("seq")
-    running = summed.withColumn(
-        "_n", F.sum("_d").over(order.rowsBetween(Window.unboundedPreceding, 0))
-    ).withColumn("_was", F.coalesce(F.lag("_n").over(order), F.lit(0)))
-    on, was = F.col("_n") > 0, F.col("_was") > 0
+    running = running_by_key(summed, keys, "seq", sums=("_d",)).withColumn(
+        "_was", F.col("_d_run") - F.col("_d")
+    )
+    on, was = F.col("_d_run") > 0, F.col("_was") > 0
     return running.where(on != was).select(*keys, "seq", F.when(on, 1).otherwise(-1).alias("_switch"))
 
 
@@ -149,13 +149,16 @@ def access_change_log(grant_events: DataFrame, states: DataFrame, principals: Da
             "object_id", "user", "seq", F.lit(0).alias("_dd"), F.col("_open").alias("_do")
         ),
     ]).groupBy("object_id", "user", "seq").agg(F.sum("_dd").alias("_dd"), F.sum("_do").alias("_do"))
-    pair_order = Window.partitionBy("object_id", "user").orderBy("seq")
-    running = Window.partitionBy("object_id", "user").orderBy("seq").rowsBetween(Window.unboundedPreceding, 0)
+    def reads_directly(direct, opened):
+        return ((direct > 0) & (opened <= 0)).cast("int")
+
     counted = (
-        per_pair.withColumn("_direct", F.sum("_dd").over(running))
-        .withColumn("_opened", F.sum("_do").over(running))
-        .withColumn("_i", ((F.col("_direct") > 0) & (F.col("_opened") <= 0)).cast("int"))
-        .withColumn("_di", F.col("_i") - F.coalesce(F.lag("_i").over(pair_order), F.lit(0)))
+        running_by_key(per_pair, ["object_id", "user"], "seq", sums=("_dd", "_do"))
+        .withColumn("_i", reads_directly(F.col("_dd_run"), F.col("_do_run")))
+        .withColumn(
+            "_di",
+            F.col("_i") - reads_directly(F.col("_dd_run") - F.col("_dd"), F.col("_do_run") - F.col("_do")),
+        )
         .where(F.col("_di") != 0)
     )
     m_steps = counted.join(tables.select("object_id", "cat_key", "sch_key"), "object_id").select(
@@ -171,12 +174,12 @@ def access_change_log(grant_events: DataFrame, states: DataFrame, principals: Da
         .groupBy("cat_key", "sch_key", "user", "seq")
         .agg(F.sum("_dp").alias("_dp"), F.sum("_dm").alias("_dm"))
     )
-    user_running = Window.partitionBy("cat_key", "sch_key", "user").orderBy("seq").rowsBetween(
-        Window.unboundedPreceding, 0
+    states_u = (
+        running_by_key(per_user, ["cat_key", "sch_key", "user"], "seq", sums=("_dp", "_dm"))
+        .withColumnsRenamed({"_dp_run": "_p", "_dm_run": "_m"})
+        .withColumn("_p0", F.col("_p") - F.col("_dp"))
+        .withColumn("_m0", F.col("_m") - F.col("_dm"))
     )
-    states_u = per_user.withColumn("_p", F.sum("_dp").over(user_running)).withColumn(
-        "_m", F.sum("_dm").over(user_running)
-    ).withColumn("_p0", F.col("_p") - F.col("_dp")).withColumn("_m0", F.col("_m") - F.col("_dm"))
     deltas = []
     for p in _PATTERNS:
         now, before = (F.col("_p") == p).cast("int"), (F.col("_p0") == p).cast("int")
@@ -196,35 +199,41 @@ def access_change_log(grant_events: DataFrame, states: DataFrame, principals: Da
         .groupBy("cat_key", "sch_key", "seq")
         .agg(*[F.sum(c).alias(c) for c in zero])
     )
-    schema_running = Window.partitionBy("cat_key", "sch_key").orderBy("seq").rowsBetween(
-        Window.unboundedPreceding, 0
-    )
     table_counts = tables.groupBy("cat_key", "sch_key").agg(F.count(F.lit(1)).alias("_tables"))
-    at = timeline.select(
-        "cat_key", "sch_key", "seq", *[F.sum(c).over(schema_running).alias(c) for c in zero]
-    ).join(table_counts, ["cat_key", "sch_key"])
+    running = running_by_key(timeline, ["cat_key", "sch_key"], "seq", sums=tuple(zero)).join(
+        table_counts, ["cat_key", "sch_key"]
+    )
 
-    e = F.col("_de")
-    everyone_ab = (e.bitwiseAND(F.lit(3))) == 3
+    def readable_pairs(value) -> Column:
+        """Readable pairs of a schema from its state; ``value(name)`` gives one state column."""
+        e = value("_de")
+        everyone_ab = (e.bitwiseAND(F.lit(3))) == 3
 
-    def holds_a(p: int) -> Column:
-        return (e.bitwiseOR(F.lit(p)).bitwiseAND(F.lit(3))) == 3
+        def holds_a(p: int) -> Column:
+            return (e.bitwiseOR(F.lit(p)).bitwiseAND(F.lit(3))) == 3
 
-    size_a = F.when(everyone_ab, F.lit(all_users)).otherwise(
-        reduce(lambda a, b: a + b, [F.when(holds_a(p), F.col(f"_c{p}")).otherwise(0) for p in range(1, 8)])
-    )
-    count_a_sel = reduce(
-        lambda a, b: a + b, [F.when(holds_a(p), F.col(f"_c{p}")).otherwise(0) for p in (4, 5, 6, 7)]
-    )
-    extra = reduce(
-        lambda a, b: a + b, [F.when(holds_a(p), F.col(f"_s{p}")).otherwise(0) for p in (0, 1, 2, 3)]
-    )
-    readable = F.when(
-        (e.bitwiseAND(F.lit(4))) != 0, F.col("_tables") * size_a
-    ).otherwise(F.col("_dt") * size_a + (F.col("_tables") - F.col("_dt")) * count_a_sel + extra)
-    order = Window.partitionBy("cat_key", "sch_key").orderBy("seq")
-    changes = at.withColumn("_r", readable.cast("bigint")).withColumn(
-        "_change", F.col("_r") - F.coalesce(F.lag("_r").over(order), F.lit(0))
+        def total(patterns, prefix: str) -> Column:
+            return reduce(
+                lambda x, y: x + y,
+                [F.when(holds_a(p), value(f"{prefix}{p}")).otherwise(0) for p in patterns],
+            )
+
+        size_a = F.when(everyone_ab, F.lit(all_users)).otherwise(total(range(1, 8), "_c"))
+        count_a_sel = total((4, 5, 6, 7), "_c")
+        extra = total((0, 1, 2, 3), "_s")
+        tables_n, opened = F.col("_tables"), value("_dt")
+        return F.when((e.bitwiseAND(F.lit(4))) != 0, tables_n * size_a).otherwise(
+            opened * size_a + (tables_n - opened) * count_a_sel + extra
+        ).cast("bigint")
+
+    def after(name: str) -> Column:
+        return F.col(f"{name}_run")
+
+    def before(name: str) -> Column:
+        return F.col(f"{name}_run") - F.col(name)
+
+    changes = running.select(
+        "seq", (readable_pairs(after) - readable_pairs(before)).alias("_change")
     )
     per_event = (
         changes.where(F.col("seq") != _STATIC)

@@ -9,7 +9,7 @@ over that folded state, computed with one aggregation per object id.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from castellan.functions.names import (
@@ -317,19 +317,23 @@ def ownership_report(states: DataFrame, principals: DataFrame) -> DataFrame:
 
 
 def column_changes(events: DataFrame) -> DataFrame:
-    """Columns added, removed or retyped at every replace of a table or view."""
-    by_object = Window.partitionBy("object_id").orderBy("seq")
+    """Columns added, removed or retyped at every replace of a table or view.
+
+    Each replace is compared with the object's event just before it; the
+    previous event is found per object in seq order with hot objects split
+    across tasks (see ``ordered.running_by_key``).
+    """
+    from castellan.operators.ordered import running_by_key
+
     distinct_events = (
         events.where(F.upper(F.trim("object_type")).isin(*TABLE_KINDS))
         .select("object_id", "seq", "action", "columns")
-        .withColumn("_prev_seq", F.lag("seq").over(by_object))
-        .where(F.col("_prev_seq").isNull() | (F.col("_prev_seq") != F.col("seq")))
-        .withColumn("_old", F.lag("columns").over(by_object))
-        .withColumn("_had_prev", F.lag("seq").over(by_object).isNotNull())
+        .dropDuplicates(["seq"])
     )
-    replaces = distinct_events.where(
-        (normalize_action("action") == "REPLACE") & F.col("_had_prev")
-    ).select("object_id", F.col("seq").alias("replace_seq"), "columns", "_old")
+    ordered = running_by_key(distinct_events, ["object_id"], "seq", lags=("seq", "columns"))
+    replaces = ordered.where(
+        (normalize_action("action") == "REPLACE") & F.col("seq_prev").isNotNull()
+    ).select("object_id", F.col("seq").alias("replace_seq"), "columns", F.col("columns_prev").alias("_old"))
 
     def side(array_col: str, tag: str) -> DataFrame:
         return replaces.select(
