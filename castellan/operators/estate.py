@@ -330,7 +330,9 @@ def column_changes(events: DataFrame) -> DataFrame:
         .select("object_id", "seq", "action", "columns")
         .dropDuplicates(["seq"])
     )
-    ordered = running_by_key(distinct_events, ["object_id"], "seq", lags=("seq", "columns"))
+    ordered = running_by_key(
+        distinct_events, ["object_id"], "seq", lags=("seq", "columns"), group_bound=events.count()
+    )
     replaces = ordered.where(
         (normalize_action("action") == "REPLACE") & F.col("seq_prev").isNotNull()
     ).select("object_id", F.col("seq").alias("replace_seq"), "columns", F.col("columns_prev").alias("_old"))
