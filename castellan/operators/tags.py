@@ -147,3 +147,37 @@ def unprotected_sensitive_columns(policies: DataFrame, tags: DataFrame, states:
         .select("object_id", "catalog_name", "schema_name", "object_name", "column_name", "tag_value")
     )
 
+
+
+def schema_drift_alerts(changes: DataFrame, tags: DataFrame, states: DataFrame,
+                        policies: DataFrame) -> DataFrame:
+    """Columns a replace removed or retyped that still carry tags in force.
+
+    A removed column keeps its tags (they now dangle) and a retyped column keeps
+    tags that policies may bind with functions written for the old type. Each
+    alert names the change, the tag, and how many schema policies match that
+    tag in the table's schema.
+    """
+    live = live_tables(states).select("object_id", "cat_key", "sch_key")
+    column_tags = tags.where(F.col("column_name").isNotNull()).select(
+        "object_id", F.lower("column_name").alias("_k"), "tag_key", "tag_value"
+    )
+    flagged = (
+        changes.where(F.col("change").isin("removed", "retyped"))
+        .withColumn("_k", F.lower("column_name"))
+        .join(live, "object_id")
+        .join(column_tags, ["object_id", "_k"])
+    )
+    pol = _policy_keys(policies).select(
+        F.col("cat_key").alias("_pc"), F.col("sch_key").alias("_ps"),
+        F.col("match_tag_key").alias("_pk"), F.col("match_tag_value").alias("_pv"), "policy_name",
+    )
+    binds = (
+        (flagged["cat_key"] == pol["_pc"])
+        & (flagged["sch_key"] == pol["_ps"])
+        & (flagged["tag_key"] == pol["_pk"])
+        & (pol["_pv"].isNull() | (pol["_pv"] == flagged["tag_value"]))
+    )
+    return flagged.join(pol, binds, "left").groupBy(
+        "object_id", "replace_seq", "column_name", "change", "old_type", "new_type", "tag_key", "tag_value"
+    ).agg(F.count("policy_name").cast("bigint").alias("bound_policies"))

@@ -224,3 +224,34 @@ def publish_governed_copies(
     for r in reports[1:]:
         result = result.unionByName(r)
     return result
+
+
+def schema_drift_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """Removed or retyped columns of live tables that still carry tags in force."""
+    from castellan.operators import estate as estate_ops
+
+    changes = estate_ops.column_changes(read_table(spark, root, "object_events"))
+    return tags.schema_drift_alerts(
+        changes, *_tag_inputs(spark, root), read_table(spark, root, "access_policies")
+    )
+
+
+def _schema_drift_sql() -> str:
+    from castellan.plans.estate import COLUMN_CHANGES_SQL
+
+    return TAG_CTES + f"""
+, cc AS ({COLUMN_CHANGES_SQL})
+SELECT cc.object_id, cc.replace_seq, cc.column_name, cc.change, cc.old_type, cc.new_type,
+       tg.tag_key, tg.tag_value, CAST(count(p.policy_name) AS BIGINT) AS bound_policies
+FROM cc JOIN lt ON lt.object_id = cc.object_id
+JOIN tg ON tg.object_id = cc.object_id AND lower(tg.column_name) = lower(cc.column_name)
+LEFT JOIN access_policies p ON lower(p.catalog_name) = lower(lt.catalog_name)
+  AND lower(p.schema_name) = lower(lt.schema_name) AND p.match_tag_key = tg.tag_key
+  AND (p.match_tag_value IS NULL OR p.match_tag_value = tg.tag_value)
+WHERE cc.change IN ('removed', 'retyped')
+GROUP BY ALL
+"""
+
+
+# Reference SQL (DuckDB): removed or retyped columns of live tables still carrying tags.
+SCHEMA_DRIFT_ALERTS_SQL = _schema_drift_sql()

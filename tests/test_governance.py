@@ -179,3 +179,52 @@ def test_sql_rule_functions_match_column_rules(spark):
         via_py = df.select("v", filter_nation(F.col("v"), groups).alias("f"),
                            mask_address(F.col("v"), groups).alias("m")).collect()
         assert sorted(map(tuple, via_sql), key=repr) == sorted(map(tuple, via_py), key=repr)
+
+
+def test_schema_drift_alerts(spark):
+    from castellan.operators import estate, tags as tag_ops
+
+    cols = "array<struct<name:string,type:string,comment:string>>"
+    # Made-up history: a replace drops 'email' and retypes 'zip'.
+    objects = spark.createDataFrame(
+        [
+            (1, "CREATE", "t1", "TABLE", "demo", "sales", "people",
+             [("id", "bigint", None), ("email", "string", None), ("zip", "int", None)]),
+            (2, "REPLACE", "t1", "TABLE", "demo", "sales", "people",
+             [("id", "bigint", None), ("zip", "string", None)]),
+        ],
+        f"seq long, action string, object_id string, object_type string, catalog_name string, "
+        f"schema_name string, object_name string, columns {cols}",
+    ).withColumn("event_time", F.current_timestamp().cast("timestamp_ntz"))
+    tag_events = spark.createDataFrame(
+        [(1, "SET", "t1", "Email", "uc_pii", "email"), (2, "SET", "t1", "zip", "class", "internal"),
+         (3, "SET", "t1", "id", "class", "public")],
+        "seq long, action string, object_id string, column_name string, tag_key string, tag_value string",
+    )
+    policies_df = spark.createDataFrame(
+        [("mask_email", "DEMO", "sales", "COLUMN MASK", "demo.sales.m", "account users", "uc_pii", None)],
+        "policy_name string, catalog_name string, schema_name string, kind string, "
+        "function_name string, to_principal string, match_tag_key string, match_tag_value string",
+    )
+    changes = estate.column_changes(objects)
+    got = sorted(
+        (r.column_name, r.change, r.tag_key, r.bound_policies)
+        for r in tag_ops.schema_drift_alerts(
+            changes, tag_ops.current_tags(tag_events), estate.object_states(objects), policies_df
+        ).collect()
+    )
+    assert got == [("email", "removed", "uc_pii", 1), ("zip", "retyped", "class", 0)]
+    other_value = policies_df.withColumn("match_tag_value", F.lit("phone"))
+    got = sorted(
+        (r.column_name, r.bound_policies)
+        for r in tag_ops.schema_drift_alerts(
+            changes, tag_ops.current_tags(tag_events), estate.object_states(objects), other_value
+        ).collect()
+    )
+    assert got == [("email", 0), ("zip", 0)]
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_schema_drift_alerts_match_sql(spark, data_dir, scale):
+    root = f"{data_dir}/{scale}"
+    assert_same(governance.schema_drift_alerts(spark, root), root, governance.SCHEMA_DRIFT_ALERTS_SQL)
