@@ -22,6 +22,7 @@ from castellan.session import materialize
 
 
 def users_of(principals: DataFrame) -> DataFrame:
+    """Principals of type USER, as a one-column ``user`` frame."""
     return principals.where(F.upper(F.trim("principal_type")) == "USER").select(
         F.col("principal_name").alias("user")
     )

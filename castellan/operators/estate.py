@@ -55,10 +55,12 @@ def object_states(events: DataFrame) -> DataFrame:
 
 
 def live_objects(states: DataFrame) -> DataFrame:
+    """Objects whose latest event is not a drop."""
     return states.where("live")
 
 
 def live_tables(states: DataFrame) -> DataFrame:
+    """Live tables and views."""
     return states.where(F.col("live") & F.col("kind").isin(*TABLE_KINDS))
 
 

@@ -158,6 +158,7 @@ READER_CLASSES: dict[str, list[str]] = {
 
 
 def raw_address_count(customers: DataFrame) -> DataFrame:
+    """How many addresses of ``customers`` are not the mask text (nulls excluded)."""
     return customers.agg(
         F.count(F.when(F.col("c_address") != MASK_TEXT, F.lit(1))).cast("bigint").alias("raw_addresses")
     )

@@ -154,16 +154,19 @@ def most_granted_user(spark: SparkSession, root: str) -> str:
 
 
 def current_grants(spark: SparkSession, root: str, as_of: int | None = None) -> DataFrame:
+    """Grants in force from the grant log, optionally as of event ``as_of``."""
     return grants.current_grants(read_table(spark, root, "grant_events"), as_of)
 
 
 def inherited_privileges(spark: SparkSession, root: str) -> DataFrame:
+    """Every grant in force extended to the live objects it reaches."""
     g, st = _grants_and_states(spark, root)
     return grants.inherited_privileges(g, st)
 
 
 def table_privileges(spark: SparkSession, root: str, catalog: str | None = None,
                      schema: str | None = None) -> DataFrame:
+    """Privilege audit of the tables of one schema (default: the busiest schema)."""
     g, st = _grants_and_states(spark, root)
     if catalog is None or schema is None:
         catalog, schema = busiest_schema(st)
@@ -172,6 +175,7 @@ def table_privileges(spark: SparkSession, root: str, catalog: str | None = None,
 
 def schema_privileges(spark: SparkSession, root: str, catalog: str | None = None,
                       schema: str | None = None) -> DataFrame:
+    """Privilege audit of the schemas of one catalog (default: the busiest schema's catalog)."""
     g, st = _grants_and_states(spark, root)
     if catalog is None:
         catalog, _ = busiest_schema(st)
@@ -179,6 +183,7 @@ def schema_privileges(spark: SparkSession, root: str, catalog: str | None = None
 
 
 def show_grants(spark: SparkSession, root: str, catalog: str | None = None) -> DataFrame:
+    """Grants bearing on the live objects of one catalog, direct or inherited."""
     g, st = _grants_and_states(spark, root)
     if catalog is None:
         catalog, _ = busiest_schema(st)
@@ -186,22 +191,26 @@ def show_grants(spark: SparkSession, root: str, catalog: str | None = None) -> D
 
 
 def ineffective_grants(spark: SparkSession, root: str) -> DataFrame:
+    """SELECT grants that give nothing because schema or catalog use is missing."""
     g, st = _grants_and_states(spark, root)
     return grants.ineffective_grants(grants.inherited_privileges(g, st), st)
 
 
 def orphan_grants(spark: SparkSession, root: str) -> DataFrame:
+    """Grants in force on unknown or dropped objects, or to unknown or inactive principals."""
     g, st = _grants_and_states(spark, root)
     return grants.orphan_grants(g, st, read_table(spark, root, "principals"))
 
 
 def principal_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Every user and service principal with its groups, everyone included."""
     return access.principal_groups(
         read_table(spark, root, "principals"), read_table(spark, root, "group_members")
     )
 
 
 def table_reader_counts(spark: SparkSession, root: str) -> DataFrame:
+    """How many users can read each live table, and whether everyone can."""
     g, st = _grants_and_states(spark, root)
     return access.table_reader_counts(
         g, st, read_table(spark, root, "principals"), read_table(spark, root, "group_members")
@@ -216,6 +225,7 @@ def approx_readers_per_table(spark: SparkSession, root: str) -> DataFrame:
 
 
 def user_access(spark: SparkSession, root: str, login: str | None = None) -> DataFrame:
+    """One user's access to every live table (default: the user named in most grants)."""
     g, st = _grants_and_states(spark, root)
     login = login or most_granted_user(spark, root)
     return access.user_access(g, st, read_table(spark, root, "group_members"), login)

@@ -136,6 +136,7 @@ FROM u
 
 
 def states(spark: SparkSession, root: str) -> DataFrame:
+    """The folded state of every object in the object log under ``root``."""
     return estate.object_states(read_table(spark, root, "object_events"))
 
 
@@ -154,20 +155,24 @@ def busiest_schema(object_states: DataFrame) -> tuple[str, str]:
 
 
 def catalog_inventory(spark: SparkSession, root: str) -> DataFrame:
+    """Live catalogs with owners and comments, sorted by name."""
     return estate.catalog_inventory(states(spark, root))
 
 
 def schema_inventory(spark: SparkSession, root: str) -> DataFrame:
+    """Live schemas with owner, comment, creation and last change."""
     return estate.schema_inventory(states(spark, root))
 
 
 def table_inventory(spark: SparkSession, root: str, catalog: str | None = None,
                     schema: str | None = None) -> DataFrame:
+    """Live tables and views of one schema, or of all schemas."""
     return estate.table_inventory(states(spark, root), catalog, schema)
 
 
 def find_tables(spark: SparkSession, root: str, catalog: str | None = None,
                 schema: str | None = None, pattern: str = "*") -> DataFrame:
+    """Live tables of a schema matching a listing pattern (default: busiest schema, '*')."""
     st = states(spark, root)
     if catalog is None or schema is None:
         catalog, schema = busiest_schema(st)
@@ -175,10 +180,12 @@ def find_tables(spark: SparkSession, root: str, catalog: str | None = None,
 
 
 def table_details(spark: SparkSession, root: str) -> DataFrame:
+    """Columns and properties of every live table, one row per entry."""
     return estate.table_details(states(spark, root))
 
 
 def dropped_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Drop history of tables and views with restorability."""
     events = read_table(spark, root, "object_events")
     return estate.dropped_tables(events, estate.object_states(events))
 
@@ -206,31 +213,38 @@ def restore_table(spark: SparkSession, root: str, catalog: str | None = None,
 
 
 def comment_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Documented tables and columns per schema."""
     return estate.comment_coverage(states(spark, root))
 
 
 def ownership_report(spark: SparkSession, root: str) -> DataFrame:
+    """Live objects whose owner is unknown or inactive."""
     return estate.ownership_report(states(spark, root), read_table(spark, root, "principals"))
 
 
 def column_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Columns added, removed or retyped at every replace."""
     return estate.column_changes(read_table(spark, root, "object_events"))
 
 
 def user_catalog_names(spark: SparkSession, root: str) -> DataFrame:
+    """Each user's personal catalog name, flagging names two users would share."""
     return estate.user_catalog_names(read_table(spark, root, "principals"))
 
 
 def workspace_setup_check(spark: SparkSession, root: str) -> DataFrame:
+    """Whether each active user has a personal catalog, sales schema and tracking volume."""
     return estate.workspace_setup_check(states(spark, root), read_table(spark, root, "principals"))
 
 
 def lineage_closure(spark: SparkSession, root: str) -> DataFrame:
+    """Every upstream table of every live table, with the shortest depth."""
     st = states(spark, root)
     return lineage.lineage_report(st, lineage.lineage_closure(st))
 
 
 def drop_impact(spark: SparkSession, root: str) -> DataFrame:
+    """Live tables that depend, at any depth, on each dropped table."""
     st = states(spark, root)
     return lineage.drop_impact(st, lineage.lineage_closure(st))
 

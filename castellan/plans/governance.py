@@ -135,28 +135,34 @@ def plain_reader(spark: SparkSession, root: str) -> str:
 
 
 def current_tags(spark: SparkSession, root: str) -> DataFrame:
+    """Tags in force on tables and columns."""
     return tags.current_tags(read_table(spark, root, "tag_events"))
 
 
 def dangling_tags(spark: SparkSession, root: str) -> DataFrame:
+    """Tags in force on unknown or dropped objects or on missing columns."""
     return tags.dangling_tags(*_tag_inputs(spark, root))
 
 
 def match_has_tag(spark: SparkSession, root: str) -> DataFrame:
+    """Columns matched by policies that name a tag key only."""
     return tags.match_has_tag(read_table(spark, root, "access_policies"), *_tag_inputs(spark, root))
 
 
 def match_has_tag_value(spark: SparkSession, root: str) -> DataFrame:
+    """Columns matched by policies that name a tag key and value."""
     return tags.match_has_tag_value(
         read_table(spark, root, "access_policies"), *_tag_inputs(spark, root)
     )
 
 
 def policy_bindings(spark: SparkSession, root: str) -> DataFrame:
+    """Policy-to-column bindings with conflict and missing-function status."""
     return tags.policy_bindings(read_table(spark, root, "access_policies"), *_tag_inputs(spark, root))
 
 
 def unprotected_sensitive_columns(spark: SparkSession, root: str) -> DataFrame:
+    """Personal-data columns no column mask policy of their schema covers."""
     return tags.unprotected_sensitive_columns(
         read_table(spark, root, "access_policies"), *_tag_inputs(spark, root)
     )
@@ -177,6 +183,7 @@ def mask_address_rule(spark: SparkSession, root: str, reader: str | None = None)
 
 
 def reader_visibility_matrix(spark: SparkSession, root: str) -> DataFrame:
+    """Supplier rows seen and raw addresses received by every user."""
     return policies.reader_visibility_matrix(
         read_table(spark, root, "principals"),
         read_table(spark, root, "group_members"),

@@ -74,10 +74,12 @@ CURRENT_SUPPLIERS_SQL = _latest_sql("landed_suppliers", "s_suppkey")
 
 
 def landed(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    """The five landed tables under ``root`` by name."""
     return {name: read_table(spark, root, name) for name in LANDED_KEYS}
 
 
 def arriving(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    """The landed tables with arrival times, by the table name they feed."""
     return {label: read_table(spark, root, name) for name, label in ARRIVING_TABLES.items()}
 
 
@@ -92,11 +94,13 @@ def latest_arrival(spark: SparkSession, root: str) -> datetime:
 
 
 def duplicate_record_report(spark: SparkSession, root: str) -> DataFrame:
+    """Repeated rows and keys and null keys per landed table."""
     tables = {name: (df, LANDED_KEYS[name]) for name, df in landed(spark, root).items()}
     return quality.duplicate_record_report(tables)
 
 
 def column_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Exact profile of every column of the landed tables."""
     frames = [quality.column_profile(df, name) for name, df in landed(spark, root).items()]
     out = frames[0]
     for f in frames[1:]:
@@ -105,15 +109,18 @@ def column_profile(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_column_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate distinct counts for every column of the landed tables."""
     return quality.approx_column_profiles(landed(spark, root))
 
 
 def volume_inventory(spark: SparkSession, root: str) -> DataFrame:
+    """Files, rows and arrival range per landing folder."""
     frames = [read_table(spark, root, n).select("source_file", "file_time") for n in ARRIVING_TABLES]
     return quality.volume_inventory(frames[0].unionByName(frames[1]).unionByName(frames[2]))
 
 
 def file_lineage(spark: SparkSession, root: str) -> DataFrame:
+    """Rows and keys each landing file gave to each table."""
     frames = [
         quality.file_lineage(read_table(spark, root, name), label, LANDED_KEYS[name][0])
         for name, label in ARRIVING_TABLES.items()
@@ -162,14 +169,17 @@ def current_suppliers(spark: SparkSession, root: str, catalog: str = "main", sch
 
 
 def table_freshness(spark: SparkSession, root: str, as_of: datetime | None = None) -> DataFrame:
+    """Freshness of each arriving table at ``as_of`` (default: latest arrival)."""
     return monitoring.table_freshness(arriving(spark, root), as_of or latest_arrival(spark, root))
 
 
 def table_completeness(spark: SparkSession, root: str, as_of: datetime | None = None) -> DataFrame:
+    """Daily completeness of each arriving table at ``as_of`` (default: latest arrival)."""
     return monitoring.table_completeness(arriving(spark, root), as_of or latest_arrival(spark, root))
 
 
 def schema_health(spark: SparkSession, root: str, as_of: datetime | None = None) -> DataFrame:
+    """One health status per arriving table from freshness and completeness."""
     as_of = as_of or latest_arrival(spark, root)
     tables = arriving(spark, root)
     return monitoring.schema_health(
@@ -178,10 +188,12 @@ def schema_health(spark: SparkSession, root: str, as_of: datetime | None = None)
 
 
 def classify_columns(spark: SparkSession, root: str) -> DataFrame:
+    """Detector shares and flags for the string columns of landed customers."""
     return classify.classify_columns(read_table(spark, root, "landed_customers"))
 
 
 def sampled_column_classification(spark: SparkSession, root: str, fraction: float = 0.01) -> DataFrame:
+    """Detector shares estimated from a sample of landed customers."""
     return classify.sampled_classification(read_table(spark, root, "landed_customers"), fraction)
 
 
