@@ -23,10 +23,14 @@ HR_GROUP = "hr_admin"
 
 
 def filter_nation(nation: Column, groups: Iterable[str]) -> Column:
-    """True for members of geo; for others only the visible nations (null hides the row)."""
+    """True for members of geo; for others only the visible nations.
+
+    A null nation gives null, which a filter treats as false, so the row is
+    hidden. Keeping the plain IN list lets Spark push it into the file scan.
+    """
     if GEO_GROUP in set(groups):
         return F.lit(True)
-    return F.coalesce(nation.isin(*VISIBLE_NATIONS), F.lit(False))
+    return nation.isin(*VISIBLE_NATIONS)
 
 
 def mask_address(address: Column, groups: Iterable[str]) -> Column:

@@ -136,11 +136,16 @@ def test_governed_read_per_reader(spark):
     assert masked_view.where(F.col("c_address") == "1 Elm Street").count() == 0
 
 
-def test_governed_read_plan_has_no_shuffle_or_python(spark):
+def test_governed_read_plan_has_no_shuffle_or_python(spark, tmp_path):
     state = _state(spark)
-    suppliers = spark.range(10).select(F.col("id").alias("s_suppkey"), F.lit("CANADA").alias("n_name"))
+    # Made-up supplier rows stored as Parquet, so the scan can take pushed filters.
+    spark.range(10).select(F.col("id").alias("s_suppkey"), F.lit("CANADA").alias("n_name")).write.parquet(
+        str(tmp_path / "s")
+    )
+    suppliers = spark.read.parquet(str(tmp_path / "s"))
     plan = policies.governed_read(suppliers, "t1", "ana@x", state)._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan and "Python" not in plan
+    assert "PushedFilters: [In(n_name" in plan
 
 
 def test_conflicting_masks_fail_the_read(spark):
@@ -161,7 +166,7 @@ def test_sql_rule_functions_match_column_rules(spark):
 
     define_function(
         spark, "filter_nation_rule", "nation STRING, groups ARRAY<STRING>",
-        "IF(array_contains(groups, 'geo'), true, coalesce(nation IN ('UNITED STATES', 'CANADA'), false))",
+        "IF(array_contains(groups, 'geo'), true, nation IN ('UNITED STATES', 'CANADA'))",
     )
     define_function(
         spark, "mask_address_rule", "address STRING, groups ARRAY<STRING>",
