@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from castellan.functions.names import EVERYONE
@@ -157,8 +157,6 @@ READER_CLASSES: dict[str, list[str]] = {
 }
 
 
-def raw_address_count(customers: DataFrame) -> DataFrame:
-    """How many addresses of ``customers`` are not the mask text (nulls excluded)."""
-    return customers.agg(
-        F.count(F.when(F.col("c_address") != MASK_TEXT, F.lit(1))).cast("bigint").alias("raw_addresses")
-    )
+def raw_address_count(column: str = "c_address") -> Column:
+    """Aggregate: addresses that are not the mask text (nulls excluded)."""
+    return F.count(F.when(F.col(column) != MASK_TEXT, F.lit(1))).cast("bigint")

@@ -214,9 +214,7 @@ def publish_governed_copies(
                 F.lit(reader_class).alias("reader_class"),
                 F.lit("customers").alias("table_name"),
                 F.count(F.lit(1)).cast("bigint").alias("row_count"),
-                F.count(F.when(F.col("c_address") != MASK_TEXT, F.lit(1))).cast("bigint").alias(
-                    "raw_addresses"
-                ),
+                policies.raw_address_count().alias("raw_addresses"),
             )
         )
         reports.append(
