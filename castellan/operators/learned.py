@@ -12,6 +12,7 @@ arrival days: the usual gap between arrivals, and the usual rows per weekday.
 
 from __future__ import annotations
 
+import math
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, Window
@@ -113,10 +114,27 @@ def predict_tagger(columns: DataFrame, weights: DataFrame, label_stats: DataFram
 
 
 def propose_sensitive_labels(tags: DataFrame, states: DataFrame) -> DataFrame:
-    """Predicted labels for the unlabelled columns of live tables (proposals, not tags)."""
+    """Predicted labels for every unlabelled column of live tables (proposals, not tags).
+
+    A column sharing no token with the training data gets the most frequent
+    label, with that label's share of the training columns as confidence.
+    """
     examples = column_examples(tags, states)
     weights, stats = train_tagger(examples)
-    return predict_tagger(examples.where(F.col("label").isNull()), weights, stats)
+    unlabelled = examples.where(F.col("label").isNull())
+    predicted = predict_tagger(unlabelled, weights, stats)
+    # One row per label seen in training: a bounded lookup.
+    top = stats.orderBy(F.col("log_prior").desc(), "label").first()
+    fallback_label = top["label"] if top else None
+    fallback_conf = math.exp(top["log_prior"]) if top else None
+    return unlabelled.select("object_id", "column_name").join(
+        predicted, ["object_id", "column_name"], "left"
+    ).select(
+        "object_id",
+        "column_name",
+        F.coalesce("predicted", F.lit(fallback_label)).alias("predicted"),
+        F.coalesce("confidence", F.lit(fallback_conf)).cast("double").alias("confidence"),
+    )
 
 
 def held_out_accuracy(tags: DataFrame, states: DataFrame, held_out_suffixes: tuple[str, ...] = ("0", "1")) -> DataFrame:

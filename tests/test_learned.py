@@ -13,10 +13,20 @@ def test_tagger_held_out_accuracy(spark, data_dir, scale):
     assert row.held_out_columns > 0 and row.accuracy >= 0.85
 
 
-def test_tagger_proposes_for_unlabelled_columns_only(spark, sf001):
+def test_tagger_proposes_for_every_unlabelled_column(spark, sf001):
+    from castellan.operators import estate, tags
+
     proposals = learned_jobs.learned_sensitive_column_tagger(spark, sf001)
     assert proposals.where((F.col("confidence") < 0) | (F.col("confidence") > 1)).count() == 0
-    assert proposals.groupBy("object_id", "column_name").count().where("count > 1").count() == 0
+    assert proposals.where(F.col("predicted").isNull()).count() == 0
+    examples = learned.column_examples(
+        tags.current_tags(spark.read.parquet(f"{sf001}/tag_events.parquet")),
+        estate.object_states(spark.read.parquet(f"{sf001}/object_events.parquet")),
+    )
+    unlabelled = examples.where(F.col("label").isNull()).select("object_id", "column_name")
+    assert sorted(map(tuple, proposals.select("object_id", "column_name").collect())) == sorted(
+        map(tuple, unlabelled.collect())
+    )
 
 
 def test_volume_anomalies_find_a_planted_drop(spark):
