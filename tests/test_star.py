@@ -50,3 +50,16 @@ def test_fact_plan_has_no_single_partition_window(spark, sf0001):
     )
     plan = rows._jdf.queryExecution().executedPlan().toString()
     assert "SinglePartition" not in plan
+
+
+def test_fact_from_named_tables_equals_fact_from_files(spark, sf0001):
+    from castellan.plans import ingest
+
+    ingest.load_landing_tables(spark, sf0001, catalog="main", schema="landing")
+    named = star.sales_fact_from_tables(
+        spark, "main__landing.lineitem", "main__landing.orders", "main__landing.customers",
+        "main__landing.suppliers", catalog="main", schema="marts",
+    )
+    direct = star.build_sales_fact(spark, sf0001, catalog="main", schema="marts_direct")
+    assert named.exceptAll(direct).count() == 0 and direct.exceptAll(named).count() == 0
+    assert spark.table("main__marts.sales_fact").count() == direct.count()
