@@ -159,6 +159,8 @@ def arrival_forecast(days: DataFrame, as_of: datetime) -> DataFrame:
     the median gap; its spread is the median absolute deviation. A table is
     late once ``as_of`` passes the due time by more than three spreads.
     """
+    if "rows_upto" in days.columns:
+        days = days.where(F.col("rows_upto") > 0)
     by_table = Window.partitionBy("table_name").orderBy("day")
     gaps = days.withColumn("_gap", F.datediff("day", F.lag("day").over(by_table)).cast("double"))
     typical = gaps.groupBy("table_name").agg(

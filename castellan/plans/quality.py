@@ -180,11 +180,7 @@ def table_completeness(spark: SparkSession, root: str, as_of: datetime | None =
 
 def schema_health(spark: SparkSession, root: str, as_of: datetime | None = None) -> DataFrame:
     """One health status per arriving table from freshness and completeness."""
-    as_of = as_of or latest_arrival(spark, root)
-    tables = arriving(spark, root)
-    return monitoring.schema_health(
-        monitoring.table_freshness(tables, as_of), monitoring.table_completeness(tables, as_of)
-    )
+    return monitoring.monitor(arriving(spark, root), as_of or latest_arrival(spark, root))
 
 
 def classify_columns(spark: SparkSession, root: str) -> DataFrame:
