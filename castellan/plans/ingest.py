@@ -50,7 +50,7 @@ def load_landing_tables(
 
 def create_or_replace_nations(
     spark: SparkSession, root: str, catalog: str = "main", schema: str = "sales",
-    table: str = "nations", warehouse: str | None = None,
+    table: str = "nations_snapshot", warehouse: str | None = None,
 ) -> DataFrame:
     """Store landed nations under a name, replacing any earlier table, and read it back."""
     return create_or_replace_table(
