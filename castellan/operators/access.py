@@ -218,9 +218,15 @@ def table_reader_counts(grants: DataFrame, states: DataFrame, principals: DataFr
     )
 
 
-def user_access(grants: DataFrame, states: DataFrame, memberships: DataFrame, login: str) -> DataFrame:
-    """For one login: every live table where it holds some prerequisite, and what is missing."""
+def user_access(grants: DataFrame, states: DataFrame, memberships: DataFrame, login: str,
+                object_ids: list[str] | None = None) -> DataFrame:
+    """For one login: every live table where it holds some prerequisite, and what is missing.
+
+    ``object_ids`` limits the answer to those tables (a governed read checks one).
+    """
     catalogs, schemas, tables = access_inputs(grants, states)
+    if object_ids is not None:
+        tables = tables.where(F.col("object_id").isin(*object_ids))
     mine = (
         memberships.where(F.col("member_name") == login)
         .select(F.col("group_name").alias("grantee"))

@@ -93,8 +93,8 @@ def read_bindings(state: GovernanceState, object_id: str, reader: str, groups: l
 
 def governed_read(df: DataFrame, object_id: str, reader: str, state: GovernanceState) -> DataFrame:
     """``df`` (the rows of table ``object_id``) as ``reader`` may see them."""
-    check = access.user_access(state.grants, state.states, state.memberships, reader).where(
-        F.col("object_id") == object_id
+    check = access.user_access(
+        state.grants, state.states, state.memberships, reader, object_ids=[object_id]
     ).collect()
     if not check or not check[0]["can_read"]:
         missing = check[0]["missing"] if check else "USE_CATALOG"
