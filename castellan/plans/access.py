@@ -257,3 +257,7 @@ def access_change_log(spark: SparkSession, root: str) -> DataFrame:
         read_table(spark, root, "principals"),
         read_table(spark, root, "group_members"),
     )
+
+
+# Reference SQL (DuckDB): reader estimates, which are the exact reader counts.
+APPROX_READERS_SQL = f"SELECT object_id, readers AS readers_estimate FROM ({TABLE_READER_COUNTS_SQL})"

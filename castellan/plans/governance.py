@@ -260,3 +260,23 @@ GROUP BY ALL
 
 # Reference SQL (DuckDB): removed or retyped columns of live tables still carrying tags.
 SCHEMA_DRIFT_ALERTS_SQL = _schema_drift_sql()
+
+
+# Reference SQL (DuckDB): what each reader class's stored copies hold.
+PUBLISH_GOVERNED_COPIES_SQL = f"""
+WITH classes(reader_class, geo, hr) AS (VALUES ('none', false, false), ('geo', true, false),
+  ('hr_admin', false, true), ('both', true, true))
+SELECT reader_class, 'customers' AS table_name,
+  (SELECT CAST(count(*) AS BIGINT) FROM landed_customers) AS row_count,
+  CASE WHEN hr THEN (SELECT CAST(count(*) AS BIGINT) FROM landed_customers
+                     WHERE c_address IS NOT NULL AND c_address <> '{MASK_TEXT}')
+       ELSE CAST(0 AS BIGINT) END AS raw_addresses
+FROM classes
+UNION ALL
+SELECT reader_class, 'suppliers',
+  CASE WHEN geo THEN (SELECT CAST(count(*) AS BIGINT) FROM landed_suppliers)
+       ELSE (SELECT CAST(count(*) AS BIGINT) FROM landed_suppliers
+             WHERE n_name IN ('UNITED STATES', 'CANADA')) END,
+  CAST(0 AS BIGINT)
+FROM classes
+"""

@@ -88,3 +88,20 @@ def stamp_audit_context(spark: SparkSession, root: str, principal: str | None =
                         catalog: str | None = None, schema: str | None = None) -> DataFrame:
     """Landed nations with the acting user, catalog and schema on every row."""
     return stamp_context(read_table(spark, root, "landed_nations"), principal, catalog, schema)
+
+
+# Reference SQL (DuckDB): rows and columns of each stored landing table.
+LOAD_LANDING_TABLES_SQL = """
+SELECT 'customers' AS table_name, CAST(count(*) AS BIGINT) AS row_count, 13 AS column_count
+FROM landed_customers
+UNION ALL SELECT 'suppliers', CAST(count(*) AS BIGINT), 10 FROM landed_suppliers
+UNION ALL SELECT 'nations', CAST(count(*) AS BIGINT), 4 FROM landed_nations
+UNION ALL SELECT 'orders', CAST(count(*) AS BIGINT), 11 FROM landed_orders
+UNION ALL SELECT 'lineitem', CAST(count(*) AS BIGINT), 16 FROM landed_lines
+"""
+
+# Reference SQL (DuckDB): the stored nations table equals its input.
+STORED_NATIONS_SQL = "SELECT * FROM landed_nations"
+
+# Reference SQL (DuckDB): suppliers stored in the second format equal their input.
+STORED_SUPPLIERS_SQL = "SELECT * FROM landed_suppliers"
