@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from castellan.llm import line_dedup, mixing, packing, quality_rules, sharding, toxicity, warc
+from castellan.llm import line_dedup, mixing, ngram_join, packing, quality_rules, sharding, toxicity, vector_search, warc
 from castellan.llm.texts import word_count
 from castellan.session import job_folder, materialize
 
@@ -93,3 +93,13 @@ def archived_pages(spark: SparkSession, root: str) -> DataFrame:
         "page_id", F.coalesce(F.octet_length("payload").cast("long"), "payload_bytes").alias("payload_bytes"),
         digest.alias("payload_digest"), "record_type", "refers_to", "url",
     )
+
+
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The ten nearest vectors of every hundredth embedding."""
+    return vector_search.nearest(table(spark, root, "embeddings"), every=100)
+
+
+def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's group of texts that share 85 percent of their four-word runs, directly or through others."""
+    return ngram_join.near_duplicates(table(spark, root, "documents"), shingle_words=4, percent=85)
