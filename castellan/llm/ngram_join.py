@@ -12,9 +12,9 @@ smallest id it is linked with, directly or through others.
    bounds the overlap from above. Bitmaps are wider in bands of longer texts.
 4. What may still be similar is compared exactly, by intersecting sorted arrays.
 
-Texts known to be connected needn't be compared again. So the first turns only propose
+Texts known to be connected needn't be compared again. So a first turn only proposes
 enough pairs to connect what looks similar, which keeps large groups of near copies
-from proposing all their pairs; the last turn compares every remaining possible pair
+from proposing all their pairs; a second turn compares every remaining possible pair
 between different components. Tiles with very many texts are cut into parts.
 
 Defined results for odd input: texts without words have an empty set and no links;
@@ -63,67 +63,71 @@ def bitmap(hashes: np.ndarray) -> bytes:
     return np.packbits(bits, bitorder="little").tobytes()
 
 
-class Tile:
-    """Texts that share a hash, with their bitmaps in bands of equal width."""
-
-    def __init__(self, sizes: np.ndarray, bitmaps: list[bytes], percent: int):
-        self.sizes, self.percent = sizes, percent
-        self.widths = np.array([len(b) for b in bitmaps])
-        self.bands, self.place = {}, np.zeros(len(sizes), int)
-        for width in np.unique(self.widths).tolist():
-            members = np.flatnonzero(self.widths == width)
-            self.place[members] = np.arange(len(members))
-            rows = np.frombuffer(b"".join(bitmaps[i] for i in members), np.uint64).reshape(len(members), -1)
-            half = rows.shape[1] // 2
-            self.bands[width] = members, {width: rows, width // 2: rows[:, :half] | rows[:, half:]}
-
-    def possible(self, text: int) -> np.ndarray:
-        """The texts that may be similar to one of them, by size and bitmaps."""
-        width, found = int(self.widths[text]), []
-        for other in (width // 2, width, width * 2):  # similar sets lie in the same or the next band
-            if other in self.bands:
-                common = min(width, other)
-                mine = self.bands[width][1][common][self.place[text]]
-                members, rows = self.bands[other][0], self.bands[other][1][common]
-                sizes, size = self.sizes[members], self.sizes[text]
-                overlap = np.minimum(
-                    size - np.bitwise_count(mine & ~rows).sum(1, dtype=int), sizes - np.bitwise_count(rows & ~mine).sum(1, dtype=int)
-                )
-                found.append(members[similar(overlap, size, sizes, self.percent)])
-        return np.concatenate(found)
-
-
 def similar(overlap, size, other_size, percent: int):
     return 100 * overlap >= percent * (size + other_size - overlap)
 
 
-def connecting_pairs(tile: Tile, groups: np.ndarray) -> Iterator[tuple[int, int]]:
+def possible_pairs(sizes: np.ndarray, bitmaps: list[bytes], percent: int) -> np.ndarray:
+    """A matrix of which texts of a tile may be similar, by their sizes and bitmaps."""
+    possible = np.zeros((len(sizes), len(sizes)), bool)
+    by_size = np.argsort(sizes)
+    widths = np.array([len(b) for b in bitmaps])
+    for width in np.unique(widths).tolist():
+        band = by_size[widths[by_size] == width]
+        rows = bit_rows(bitmaps, band)
+        compare(possible, band, rows, band, rows, sizes, percent)
+        if (widths == 2 * width).any():  # similar sets lie in the same or the next band
+            wider = by_size[widths[by_size] == 2 * width]
+            folded = bit_rows(bitmaps, wider)
+            half = folded.shape[1] // 2
+            compare(possible, band, rows, wider, folded[:, :half] | folded[:, half:], sizes, percent)
+    return possible
+
+
+def bit_rows(bitmaps: list[bytes], chosen: np.ndarray) -> np.ndarray:
+    return np.frombuffer(b"".join([bitmaps[i] for i in chosen]), np.uint64).reshape(len(chosen), -1)
+
+
+def compare(
+    possible: np.ndarray, a: np.ndarray, a_rows: np.ndarray, b: np.ndarray, b_rows: np.ndarray, sizes: np.ndarray, percent: int
+) -> None:
+    """Note which texts of ``a`` and ``b``, each ordered by size, may be similar.
+
+    A bit that is set for one alone is a hash the other lacks.
+    """
+    a_spare = sizes[a] - np.bitwise_count(a_rows).sum(1, dtype=int)
+    b_spare = sizes[b] - np.bitwise_count(b_rows).sum(1, dtype=int)
+    step = max(1, min(256, 2_000_000 // b_rows.size))
+    for start in range(0, len(a), step):
+        mine = slice(start, start + step)
+        smallest, largest = sizes[a[mine]][[0, -1]]
+        others = slice(*np.searchsorted(sizes[b], [percent * smallest // 100, 100 * largest // percent + 1]))
+        common = np.bitwise_count(a_rows[mine, None] & b_rows[others]).sum(2, dtype=np.int32)
+        overlap = common + np.minimum(a_spare[mine, None], b_spare[others])
+        found = similar(overlap, sizes[a[mine], None], sizes[b[others]], percent)
+        possible[np.ix_(a[mine], b[others])] = found
+        possible[np.ix_(b[others], a[mine])] = found.T
+
+
+def connecting_pairs(possible: np.ndarray, groups: np.ndarray) -> Iterator[tuple[int, int]]:
     """Pairs that, if they prove similar, connect all that look similar in a tile, given groups already connected."""
     waiting = np.ones(len(groups), bool)
-    for start in range(len(groups)):
+    for start in np.flatnonzero((possible & (groups[:, None] != groups)).any(1)).tolist():
         queue = [start] if waiting[start] else []
         waiting[start] = False
         while queue:
             text = queue.pop()
-            same = np.flatnonzero(waiting & (groups == groups[text]))
-            waiting[same] = False
-            queue.extend(same.tolist())
-            if waiting.any():
-                found = tile.possible(text)
-                found = found[waiting[found]]
-                _, firsts = np.unique(groups[found], return_index=True)
-                for other in found[firsts].tolist():
-                    yield text, other
-                waiting[found] = False
-                queue.extend(found.tolist())
-
-
-def remaining_pairs(tile: Tile, groups: np.ndarray) -> Iterator[tuple[int, int]]:
+            same = waiting & (groups == groups[text])
+            found = np.flatnonzero(waiting & possible[text] & ~same)
+            for other in found[np.unique(groups[found], return_index=True)[1]].tolist():
+                yield text, other
+            waiting[same] = waiting[found] = False
+            queue += [*np.flatnonzero(same).tolist(), *found.tolist()]
+
+
+def remaining_pairs(possible: np.ndarray, groups: np.ndarray) -> Iterator[tuple[int, int]]:
     """Every pair between different groups that may be similar."""
-    for text in range(len(groups)):
-        found = tile.possible(text)
-        for other in found[(found > text) & (groups[found] != groups[text])].tolist():
-            yield text, other
+    yield from np.argwhere(np.triu(possible & (groups[:, None] != groups))).tolist()
 
 
 def proposals(tiles: DataFrame, percent: int, choose: Callable) -> DataFrame:
@@ -133,7 +137,7 @@ def proposals(tiles: DataFrame, percent: int, choose: Callable) -> DataFrame:
         for batch in batches:
             pairs = []
             for ids, sizes, groups, bitmaps in batch[["ids", "sizes", "groups", "bitmaps"]].itertuples(index=False):
-                pairs += [(ids[a], ids[b]) for a, b in choose(Tile(sizes, list(bitmaps), percent), groups)]
+                pairs += [(ids[a], ids[b]) for a, b in choose(possible_pairs(sizes, bitmaps, percent), groups)]
             yield pd.DataFrame(pairs, columns=["a", "b"])
 
     pairs = tiles.mapInPandas(propose, "a long, b long")
@@ -210,30 +214,26 @@ def near_duplicates(
         texts.mapInPandas(describe, "id long, size long, set_hash binary, head array<long>, bitmap binary")
     )
     firsts = materialize(described.where("size > 0").groupBy("set_hash").agg(F.min("id").alias("first")))
-    chosen = described.join(firsts.select(F.col("first").alias("id"), "set_hash"), ["id", "set_hash"]).dropDuplicates(["id"])
+    chosen = described.join(firsts.select(F.col("first").alias("id"), "set_hash"), ["id", "set_hash"])
     heads = chosen.select("id", F.explode("head").alias("hash"))
-    shared = materialize(heads.groupBy("hash").agg(F.count("*").alias("texts")).where("texts > 1").select("hash"))
+    shared = materialize(heads.groupBy("hash").agg(F.count("*").alias("texts")).where("texts > 1"))
     meetings = materialize(heads.join(shared, "hash"))
     meeting = materialize(meetings.select("id").distinct())
-    signatures = materialize(described.join(meeting, "id").select("id", "size", "bitmap").dropDuplicates(["id"]))
-    sets = materialize(texts.join(meeting, "id").mapInPandas(collect_sets, "id long, set array<long>").dropDuplicates(["id"]))
+    signatures = materialize(described.join(meeting, "id").select("id", "size", "bitmap"))
 
     spark = documents.sparkSession
     links = spark.createDataFrame([], "a long, b long")
     components = spark.createDataFrame([], "id long, component long")
-    choose, complete = connecting_pairs, False
-    while True:
-        tiles = tiles_of(meetings, signatures, components, tile_texts, complete)
-        found = materialize(exact_links(materialize(proposals(tiles, percent, choose)), sets, percent))
-        new = found.join(links, ["a", "b"], "left_anti").count() if complete else found.count()
-        if new:
-            links = materialize(links.union(found).distinct())
-            components = materialize(connected_components(links))
-        if choose is remaining_pairs:
-            break
-        if complete and not new:
-            choose = remaining_pairs
-        complete = True
+    for choose in (connecting_pairs, remaining_pairs):
+        tiles = tiles_of(meetings, signatures, components, tile_texts, complete=choose is remaining_pairs)
+        pairs = materialize(proposals(tiles, percent, choose))
+        paired = materialize(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct())
+        sets = materialize(texts.join(paired, "id").mapInPandas(collect_sets, "id long, set array<long>"))
+        links = materialize(links.union(exact_links(pairs, sets, percent)).distinct())
+        components = materialize(connected_components(links))
+        # Whoever looked like no other text needn't be looked at again, unless not all parts of a tile have met.
+        again = F.col("texts") > tile_texts
+        meetings = meetings.where(again).union(meetings.where(~again).join(paired, "id", "left_semi").select(meetings.columns))
 
     of_set = described.join(firsts, "set_hash", "left").select("id", "size", F.coalesce("first", "id").alias("first"))
     joined = of_set.join(components.withColumnRenamed("id", "first"), "first", "left")
