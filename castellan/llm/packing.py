@@ -53,8 +53,10 @@ class WordTokens(dict):
         return tokens
 
 
-#: A worker process keeps its words from task to task.
-word_tokens = lru_cache(maxsize=1)(WordTokens)
+@lru_cache(maxsize=1)
+def word_tokens(tokenizer_json: str) -> WordTokens:
+    """The words that this worker process remembers from task to task."""
+    return WordTokens(tokenizer_json)
 
 
 def token_pieces(
