@@ -129,9 +129,9 @@ def thresholds(measured: DataFrame, lang: str = "lang", source: str = "source",
         )
 
     languages = merged(sketches.groupBy(F.col("of_lang").alias("wider_lang")))
-    same_language = F.col("of_lang").eqNullSafe(F.col("wider_lang"))
-    everything = merged(sketches.groupBy(F.lit(True).alias("any")))
-    complete = widened(widened(sketches.join(languages, same_language)).join(F.broadcast(everything), F.col("any")))
+    by_language = widened(sketches.join(languages, F.col("of_lang").eqNullSafe(F.col("wider_lang"))))
+    overall = merged(sketches.groupBy()).first()  # one row of sketches of a few kilobytes
+    complete = widened(by_language.select("*", *[F.lit(value).alias(name) for name, value in overall.asDict().items()]))
     quartiles = lambda rule: F.when(
         F.col("texts") > 0, F.kll_sketch_get_quantile_double(F.col(rule), F.array(F.lit(0.25), F.lit(0.75)))
     )
