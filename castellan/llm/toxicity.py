@@ -73,15 +73,17 @@ def fit(
     label: str = "toxic",
     sample_per_class: int = 5_000,
     max_features: int = 20_000,
-    min_texts: int = 20,
+    min_texts: int = 5,
     min_ratio: float = 1.0,
+    min_errors: float = 2.5,
     seed: int = 17,
 ) -> ToxicityModel:
     """Learn a model from labelled texts (label 1: toxic, 0: not; others are left out).
 
     At most about ``sample_per_class`` texts of each class are used, chosen at random.
     ``min_texts`` is the least number of sampled texts that must hold an n-gram,
-    ``min_ratio`` the least absolute log-count ratio of a feature.
+    ``min_ratio`` the least absolute log-count ratio of a feature, and ``min_errors`` how many
+    of its standard errors that ratio must be, so that chance finds in few texts don't count.
     """
     labelled = texts.where(F.col(label).isin(0, 1)).select(
         F.col(text).alias("text"), F.col(label).cast("int").alias("label")
@@ -92,7 +94,7 @@ def fit(
         return ToxicityModel({}, 30.0 if share else -30.0)
     shares = {k: min(1.0, sample_per_class / n) for k, n in sizes.items()}
     sample = materialize(
-        labelled.sampleBy("label", shares, seed).select(F.expr("uuid()").alias("id"), "text", "label")
+        labelled.sampleBy("label", shares, seed)
     )
 
     def document_ngrams(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -102,13 +104,13 @@ def fit(
                 yield pd.DataFrame({"ngram": list(grams), "toxic": toxic})
 
     counts = {r["label"]: r["count"] for r in sample.groupBy("label").count().collect()}
-    toxic_share = (F.sum("toxic") + 1) / (counts.get(1, 0) + 2)
-    other_share = (F.sum(1 - F.col("toxic")) + 1) / (counts.get(0, 0) + 2)
+    toxic, other = F.sum("toxic") + 1, F.sum(1 - F.col("toxic")) + 1
+    ratio_of_shares = (toxic / (counts.get(1, 0) + 2)) / (other / (counts.get(0, 0) + 2))
     ratios = (
         sample.mapInPandas(document_ngrams, "ngram string, toxic int")
         .groupBy("ngram")
-        .agg(F.count("*").alias("texts"), F.log(toxic_share / other_share).alias("ratio"))
-        .where((F.col("texts") >= min_texts) & (F.abs("ratio") >= min_ratio))
+        .agg(F.count("*").alias("texts"), F.log(ratio_of_shares).alias("ratio"), F.sqrt(1 / toxic + 1 / other).alias("error"))
+        .where((F.col("texts") >= min_texts) & (F.abs("ratio") >= F.greatest(F.lit(min_ratio), min_errors * F.col("error"))))
         .orderBy(F.abs("ratio").desc(), F.desc("texts"), "ngram")
         .limit(max_features)
         .collect()
