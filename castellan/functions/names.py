@@ -43,8 +43,9 @@ def personal_catalog_name(col: str | Column) -> Column:
 
 
 def qualified_name(*parts: str | Column) -> Column:
-    """Name parts joined with dots."""
-    return F.concat_ws(".", *[F.col(p) if isinstance(p, str) else p for p in parts])
+    """Name parts joined with dots; null if a part is missing."""
+    columns = [F.col(p) if isinstance(p, str) else p for p in parts]
+    return F.concat(columns[0], *[F.concat(F.lit("."), column) for column in columns[1:]])
 
 
 def full_name(kind: str | Column, catalog: str | Column, schema: str | Column,

@@ -94,7 +94,7 @@ def predict_tagger(columns: DataFrame, weights: DataFrame, label_stats: DataFram
     evidence = exploded.join(weights, "token").groupBy("object_id", "column_name", "label").agg(
         F.sum("log_count").alias("_seen"), F.first("_t").alias("_t")
     )
-    scored = evidence.join(F.broadcast(label_stats), "label").withColumn(
+    scored = evidence.join(label_stats, "label").withColumn(
         "_score", F.col("log_prior") + F.col("_seen") - F.col("_t") * F.col("log_norm")
     )
     per_column = Window.partitionBy("object_id", "column_name")

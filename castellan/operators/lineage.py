@@ -43,7 +43,7 @@ def lineage_edges(states: DataFrame) -> DataFrame:
     return named.join(resolver, "_name").select("src", "dst").distinct()
 
 
-def lineage_closure(states: DataFrame, max_rounds: int = 1000) -> DataFrame:
+def lineage_closure(states: DataFrame) -> DataFrame:
     """(object_id, upstream_id, depth) for every live table and everything upstream of it."""
     spark = states.sparkSession
     ensure_checkpoint_dir(spark)
@@ -58,7 +58,7 @@ def lineage_closure(states: DataFrame, max_rounds: int = 1000) -> DataFrame:
         .checkpoint(eager=True)
     )
     reached = frontier
-    for _ in range(max_rounds):
+    while True:
         step = (
             frontier.join(edges, frontier["upstream_id"] == edges["src"])
             .select("object_id", F.col("dst").alias("upstream_id"), (F.col("depth") + 1).alias("depth"))

@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from castellan.session import ensure_checkpoint_dir
+from castellan.session import ensure_checkpoint_dir, materialize
 
 _POSITION_BITS = 33  # monotonically_increasing_id keeps the row index in its low 33 bits
 
@@ -80,8 +80,9 @@ def sales_fact_rows(
     on a side multiplies its matches by k, as a plain join would.
     """
     order_side = _key_counts(orders, "o_orderkey", "o_custkey", "o_orderdate")
-    customer_side = _key_counts(customers, "c_custkey")
-    supplier_side = _key_counts(suppliers, "s_suppkey")
+    # Stored first, so that Spark can split the rows of a key that very many lines or orders share.
+    customer_side = materialize(_key_counts(customers, "c_custkey"))
+    supplier_side = materialize(_key_counts(suppliers, "s_suppkey"))
 
     orders_with_customers = order_side.join(
         customer_side, order_side["o_custkey"] == customer_side["c_custkey"]

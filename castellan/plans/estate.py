@@ -194,6 +194,8 @@ def restore_table(spark: SparkSession, root: str, catalog: str | None = None,
                   schema: str | None = None, name: str | None = None,
                   object_id: str | None = None) -> DataFrame:
     """Restore a dropped table; by default the restorable table dropped last."""
+    if (name or object_id) and not (catalog and schema):
+        raise ValueError("a table to restore needs its catalog and schema beside its name or id")
     events = read_table(spark, root, "object_events")
     st = estate.object_states(events)
     if catalog is None or schema is None or (name is None and object_id is None):

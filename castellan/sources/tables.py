@@ -61,11 +61,17 @@ def create_or_replace_table(
     df.write.format(format).mode("errorifexists").save(location)
 
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database_name(catalog, schema)}`")
+    name = ident.replace("`", "")
+    earlier = None
+    if spark.catalog.tableExists(name):
+        earlier = table_location(spark, catalog, schema, table), table_format(spark, catalog, schema, table)
     spark.sql(f"DROP TABLE IF EXISTS {ident}")
-    options = {"path": location}
-    spark.catalog.createTable(
-        ident.replace("`", ""), source=format, schema=df.schema, description=comment, **options
-    )
+    try:
+        spark.catalog.createTable(name, source=format, schema=df.schema, description=comment, path=location)
+    except Exception:
+        if earlier:
+            spark.catalog.createTable(name, path=earlier[0], source=earlier[1])
+        raise
     return spark.table(ident)
 
 

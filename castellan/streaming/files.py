@@ -103,23 +103,21 @@ def upsert_current_records(
     by its batch id. Replaying a batch after a failure recomputes the same
     version from the same inputs, and a run with no new file writes nothing.
     """
-    from pyspark.sql import functions as F
+    from pyspark.errors import AnalysisException
 
     from castellan.operators.records import upsert_latest
-    from castellan.streaming.state import read_latest_version
+    from castellan.streaming.state import latest_version, read_latest_version
 
     fixed = saved_schema(spark, f"{state_dir}/schema", schema)
 
     def previous(batch_id: int) -> DataFrame | None:
         try:
-            versions = spark.read.parquet(target_dir)
-        except Exception:
+            latest = latest_version(spark, target_dir, before=batch_id)
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return None
-        earlier = versions.where(F.col("batch") < batch_id)
-        latest = earlier.agg(F.max("batch")).first()[0]
-        if latest is None:
-            return None
-        return earlier.where(F.col("batch") == latest).drop("batch")
+        return None if latest is None else spark.read.parquet(f"{target_dir}/batch={latest}")
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         merged = upsert_latest(previous(batch_id), batch, key, order_by)

@@ -11,6 +11,8 @@ rewrites the same version, which makes the output exactly once.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -22,10 +24,16 @@ _VERSION_COLUMN = "batch"
 
 
 def read_latest_version(spark: SparkSession, target_dir: str) -> DataFrame:
-    """The newest version written by a versioned streaming job."""
-    versions = spark.read.parquet(target_dir)
-    latest = versions.agg(F.max(_VERSION_COLUMN)).first()[0]
-    return versions.where(F.col(_VERSION_COLUMN) == latest).drop(_VERSION_COLUMN)
+    """The newest version written by a versioned streaming job, even if it has no rows."""
+    latest = latest_version(spark, target_dir)
+    return spark.read.parquet(f"{target_dir}/{_VERSION_COLUMN}={latest}")
+
+
+def latest_version(spark: SparkSession, target_dir: str, before: int | None = None) -> int | None:
+    """The greatest version in a folder (below ``before``), by the names of its subfolders."""
+    files = spark.read.parquet(target_dir).inputFiles()
+    found = [int(re.search(rf"/{_VERSION_COLUMN}=(\d+)/", file)[1]) for file in files]
+    return max((version for version in found if before is None or version < before), default=None)
 
 
 def _write_version(df: DataFrame, batch_id: int, target_dir: str) -> None:
