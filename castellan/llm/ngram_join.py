@@ -57,8 +57,8 @@ def shingle_set(text: str | None, words: int) -> np.ndarray:
 
 
 def bitmap(hashes: np.ndarray) -> bytes:
-    """A bit for each hash, in a power of two of at least four bits per hash."""
-    bits = np.zeros(max(256, 1 << (4 * len(hashes) - 1).bit_length()), bool)
+    """A bit for each hash, in a power of two of at least one bit per hash."""
+    bits = np.zeros(max(1024, 1 << (len(hashes) - 1).bit_length()), bool)
     bits[hashes & (len(bits) - 1)] = True
     return np.packbits(bits, bitorder="little").tobytes()
 
