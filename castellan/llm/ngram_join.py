@@ -12,10 +12,10 @@ smallest id it is linked with, directly or through others.
    bounds the overlap from above. Bitmaps are wider in bands of longer texts.
 4. What may still be similar is compared exactly, by intersecting sorted arrays.
 
-Texts known to be connected needn't be compared again. So a first turn only proposes
-enough pairs to connect what looks similar, which keeps large groups of near copies
-from proposing all their pairs; a second turn compares every remaining possible pair
-between different components. Tiles with very many texts are cut into parts.
+Texts known to be connected needn't be compared again. So the first turns only propose
+enough pairs to connect what looks similar, at first in one tile for each text, which keeps
+large groups of near copies from proposing all their pairs; the last turn compares every
+remaining possible pair between different components. Tiles with very many texts are cut into parts.
 
 Defined results for odd input: texts without words have an empty set and no links;
 shorter texts than a shingle are one shingle; rows that repeat an id and text count as
@@ -130,6 +130,10 @@ def remaining_pairs(possible: np.ndarray, groups: np.ndarray) -> Iterator[tuple[
     yield from np.argwhere(np.triu(possible & (groups[:, None] != groups))).tolist()
 
 
+#: How each turn chooses pairs, and whether its tiles bring all texts together that share a hash.
+TURNS = [(connecting_pairs, False), (connecting_pairs, False), (connecting_pairs, True), (remaining_pairs, True)]
+
+
 def proposals(tiles: DataFrame, percent: int, choose: Callable) -> DataFrame:
     """The pairs chosen in each tile: a, b."""
 
@@ -157,20 +161,28 @@ def exact_links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return with_left.join(sets.toDF("b", "right"), "b").where(linked("left", "right")).select("a", "b")
 
 
+def with_groups(texts: DataFrame, components: DataFrame) -> DataFrame:
+    """Add each text's component so far as ``group``."""
+    known = components.withColumnRenamed("component", "group")
+    return texts.join(known, "id", "left").withColumn("group", F.coalesce("group", "id"))
+
+
 def tiles_of(meetings: DataFrame, signatures: DataFrame, components: DataFrame, tile_texts: int, complete: bool) -> DataFrame:
     """Tiles of texts from two or more components: ids, sizes, groups and bitmaps.
 
-    A hash with more than ``tile_texts`` texts gets several tiles. If ``complete``, each two
-    parts of its texts meet in one; otherwise, each part meets only the first text.
+    If ``complete``, texts meet for every hash they share, and a hash with more than
+    ``tile_texts`` texts gets a tile for each two parts of them. Otherwise, each text goes to
+    the tile of one hash only, and parts of a large tile meet only its first text.
     """
-    known = components.withColumnRenamed("component", "group")
-    grouped = meetings.join(known, "id", "left").withColumn("group", F.coalesce("group", "id"))
+    grouped = with_groups(meetings, components)
     spread = materialize(
         grouped.groupBy("hash")
         .agg(F.count("*").alias("texts"), F.min("group").alias("low"), F.max("group").alias("high"), F.min("id").alias("first"))
         .where("low < high")
         .select("hash", "first", F.ceil(F.col("texts") / tile_texts).cast("int").alias("parts"))
     )
+    if not complete:
+        grouped = grouped.join(spread.select("hash"), "hash").groupBy("id", "group").agg(F.min("hash").alias("hash"))
     last = F.col("parts") - 1
     dealt = grouped.join(spread, "hash").withColumn("part", F.pmod(F.xxhash64("id"), "parts").cast("int"))
     if complete:
@@ -216,7 +228,7 @@ def near_duplicates(
     firsts = materialize(described.where("size > 0").groupBy("set_hash").agg(F.min("id").alias("first")))
     chosen = described.join(firsts.select(F.col("first").alias("id"), "set_hash"), ["id", "set_hash"])
     heads = chosen.select("id", F.explode("head").alias("hash"))
-    shared = materialize(heads.groupBy("hash").agg(F.count("*").alias("texts")).where("texts > 1"))
+    shared = materialize(heads.groupBy("hash").agg(F.count("*").alias("texts")).where("texts > 1").select("hash"))
     meetings = materialize(heads.join(shared, "hash"))
     meeting = materialize(meetings.select("id").distinct())
     signatures = materialize(described.join(meeting, "id").select("id", "size", "bitmap"))
@@ -224,16 +236,16 @@ def near_duplicates(
     spark = documents.sparkSession
     links = spark.createDataFrame([], "a long, b long")
     components = spark.createDataFrame([], "id long, component long")
-    for choose in (connecting_pairs, remaining_pairs):
-        tiles = tiles_of(meetings, signatures, components, tile_texts, complete=choose is remaining_pairs)
+    for choose, complete in TURNS:
+        tiles = tiles_of(meetings, signatures, components, tile_texts, complete)
         pairs = materialize(proposals(tiles, percent, choose))
-        paired = materialize(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct())
-        sets = materialize(texts.join(paired, "id").mapInPandas(collect_sets, "id long, set array<long>"))
+        paired = materialize(with_groups(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), components))
+        if complete:  # groups in which no text looked like one of another group are done
+            open_groups = paired.select("group").distinct()
+            meetings = materialize(with_groups(meetings, components).join(open_groups, "group", "left_semi").select("id", "hash"))
+        sets = materialize(texts.join(paired.select("id"), "id").mapInPandas(collect_sets, "id long, set array<long>"))
         links = materialize(links.union(exact_links(pairs, sets, percent)).distinct())
         components = materialize(connected_components(links))
-        # Whoever looked like no other text needn't be looked at again, unless not all parts of a tile have met.
-        again = F.col("texts") > tile_texts
-        meetings = meetings.where(again).union(meetings.where(~again).join(paired, "id", "left_semi").select(meetings.columns))
 
     of_set = described.join(firsts, "set_hash", "left").select("id", "size", F.coalesce("first", "id").alias("first"))
     joined = of_set.join(components.withColumnRenamed("id", "first"), "first", "left")
