@@ -21,6 +21,9 @@ VISIBLE_NATIONS = ("UNITED STATES", "CANADA")
 GEO_GROUP = "geo"
 HR_GROUP = "hr_admin"
 
+# A column's value and the reader's groups give a condition or a new value.
+Rule = Callable[[Column, Iterable[str]], Column]
+
 
 def filter_nation(nation: Column, groups: Iterable[str]) -> Column:
     """True for members of geo; for others only the visible nations.
@@ -40,24 +43,23 @@ def mask_address(address: Column, groups: Iterable[str]) -> Column:
     return F.lit(MASK_TEXT)
 
 
-# Rules by function name (the last part of a three-part function name).
-RULES: dict[str, Callable[[Column, Iterable[str]], Column]] = {
-    "filter_nation": filter_nation,
-    "mask_address": mask_address,
-}
-
-
-def rule_for(function_name: str) -> Callable[[Column, Iterable[str]], Column]:
-    """The rule a policy's function name refers to, found by its last name part."""
-    short = function_name.strip().split(".")[-1].lower()
-    if short not in RULES:
-        raise KeyError(f"no rule is defined for function {function_name!r}")
-    return RULES[short]
+def _quoted(name: str) -> str:
+    """A function's full name as one identifier, as session functions have no catalog or schema."""
+    return f"`{name.strip().replace('`', '').lower()}`"
 
 
 def define_function(spark: SparkSession, name: str, params: str, body: str) -> None:
     """Define a reusable SQL function for the session, e.g. ``(nation STRING)``.
 
-    Spark inlines such functions into the plans that call them.
+    Spark inlines such functions into the plans that call them. Functions for
+    policies have a three-part name and take a column's value and the reader's
+    groups, e.g. ``(nation STRING, reader_groups ARRAY<STRING>)``.
     """
-    spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {name}({params}) RETURN {body}")
+    spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {_quoted(name)}({params}) RETURN {body}")
+
+
+def defined_rule(spark: SparkSession, name: str) -> Rule | None:
+    """The rule that calls a function made with ``define_function``; None if there is none of that name."""
+    if not spark.catalog.functionExists(_quoted(name)):
+        return None
+    return lambda value, groups: F.call_function(_quoted(name), value, F.array(*[F.lit(g) for g in groups]))

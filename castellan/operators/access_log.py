@@ -46,7 +46,7 @@ def _union(frames: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
 
 
-def grant_flips(grant_events: DataFrame, group_bound: int | None = None) -> DataFrame:
+def grant_flips(grant_events: DataFrame) -> DataFrame:
     """Events that switch a grant on or off: (seq, object_id, grantee, privilege_type, sign)."""
     events = grant_events.dropDuplicates(["seq"]).select(
         "seq",
@@ -56,7 +56,7 @@ def grant_flips(grant_events: DataFrame, group_bound: int | None = None) -> Data
         (normalize_action("action") == "GRANT").alias("_on"),
     )
     ordered = running_by_key(
-        events, ["object_id", "grantee", "privilege_type"], "seq", lags=("_on",), group_bound=group_bound
+        events, ["object_id", "grantee", "privilege_type"], "seq", lags=("_on",)
     )
     return (
         ordered.withColumn("_before", F.coalesce(F.col("_on_prev"), F.lit(False)))
@@ -66,14 +66,14 @@ def grant_flips(grant_events: DataFrame, group_bound: int | None = None) -> Data
     )
 
 
-def _switches(deltas: DataFrame, keys: list[str], value: str, group_bound: int | None) -> DataFrame:
+def _switches(deltas: DataFrame, keys: list[str], value: str) -> DataFrame:
     """Where the number of active sources per ``keys`` crosses between 0 and 1.
 
     ``deltas`` has keys, seq and ``value`` (+1 or -1 per source change).
     Returns keys, seq and ``_switch`` (+1 on, -1 off).
     """
     summed = deltas.groupBy(*keys, "seq").agg(F.sum(value).alias("_d"))
-    running = running_by_key(summed, keys, "seq", sums=("_d",), group_bound=group_bound).withColumn(
+    running = running_by_key(summed, keys, "seq", sums=("_d",)).withColumn(
         "_was", F.col("_d_run") - F.col("_d")
     )
     on, was = F.col("_d_run") > 0, F.col("_was") > 0
@@ -84,7 +84,6 @@ def access_change_log(grant_events: DataFrame, states: DataFrame, principals: Da
                       memberships: DataFrame) -> DataFrame:
     """(seq, gained, lost) for every grant event that changes the readable (user, table) pairs."""
     # Every per-key timeline below has at most one row per event, plus one for ownership.
-    bound = grant_events.count() + 1
     users = materialize(users_of(principals))
     cover = materialize(grantee_users(users, memberships))
     all_users = users.agg(F.count(F.lit(1))).scalar()
@@ -97,7 +96,7 @@ def access_change_log(grant_events: DataFrame, states: DataFrame, principals: Da
         .select("object_id", "cat_key", "sch_key", "owner")
         .join(schema_keys, ["cat_key", "sch_key"], "left_semi")
     )
-    flips = materialize(grant_flips(grant_events, bound).where(F.col("privilege_type").isin(*_BITS)))
+    flips = materialize(grant_flips(grant_events).where(F.col("privilege_type").isin(*_BITS)))
     bit = F.create_map(*[x for k, v in _BITS.items() for x in (F.lit(k), F.lit(v))])[F.col("privilege_type")]
 
     # Source changes at schema level: grants on catalogs reach every schema of the catalog.
@@ -123,12 +122,12 @@ def access_change_log(grant_events: DataFrame, states: DataFrame, principals: Da
         .select("cat_key", "sch_key", "user", "bit", "seq", "sign"),
         owner_bits.select("cat_key", "sch_key", "user", "bit", "seq", "sign"),
     ])
-    pattern_steps = _switches(user_sources, ["cat_key", "sch_key", "user", "bit"], "sign", bound).select(
+    pattern_steps = _switches(user_sources, ["cat_key", "sch_key", "user", "bit"], "sign").select(
         "cat_key", "sch_key", "user", "seq", (F.col("bit") * F.col("_switch")).alias("_dp"),
         F.lit(0).alias("_dm"),
     )
     everyone_steps = _switches(
-        container.where(F.col("grantee") == EVERYONE), ["cat_key", "sch_key", "bit"], "sign", bound
+        container.where(F.col("grantee") == EVERYONE), ["cat_key", "sch_key", "bit"], "sign"
     ).select("cat_key", "sch_key", "seq", (F.col("bit") * F.col("_switch")).alias("_de"))
 
     # Table level: direct SELECT per (table, user), and SELECT to everyone per table.
@@ -145,7 +144,7 @@ def access_change_log(grant_events: DataFrame, states: DataFrame, principals: Da
         .join(users, "user", "left_semi")
         .withColumns({"seq": F.lit(_STATIC).cast("bigint"), "sign": F.lit(1)}),
     ])
-    direct_steps = _switches(direct_sources, ["object_id", "user"], "sign", bound)
+    direct_steps = _switches(direct_sources, ["object_id", "user"], "sign")
     direct_users = direct_steps.select("object_id", "user").distinct()
     per_pair = _union([
         direct_steps.select("object_id", "user", "seq", F.col("_switch").alias("_dd"), F.lit(0).alias("_do")),
@@ -157,7 +156,7 @@ def access_change_log(grant_events: DataFrame, states: DataFrame, principals: Da
         return ((direct > 0) & (opened <= 0)).cast("int")
 
     counted = (
-        running_by_key(per_pair, ["object_id", "user"], "seq", sums=("_dd", "_do"), group_bound=bound)
+        running_by_key(per_pair, ["object_id", "user"], "seq", sums=("_dd", "_do"))
         .withColumn("_i", reads_directly(F.col("_dd_run"), F.col("_do_run")))
         .withColumn(
             "_di",
@@ -180,7 +179,7 @@ def access_change_log(grant_events: DataFrame, states: DataFrame, principals: Da
     )
     states_u = (
         running_by_key(
-            per_user, ["cat_key", "sch_key", "user"], "seq", sums=("_dp", "_dm"), group_bound=bound
+            per_user, ["cat_key", "sch_key", "user"], "seq", sums=("_dp", "_dm")
         )
         .withColumnsRenamed({"_dp_run": "_p", "_dm_run": "_m"})
         .withColumn("_p0", F.col("_p") - F.col("_dp"))
@@ -207,7 +206,7 @@ def access_change_log(grant_events: DataFrame, states: DataFrame, principals: Da
     )
     table_counts = tables.groupBy("cat_key", "sch_key").agg(F.count(F.lit(1)).alias("_tables"))
     running = running_by_key(
-        timeline, ["cat_key", "sch_key"], "seq", sums=tuple(zero), group_bound=bound
+        timeline, ["cat_key", "sch_key"], "seq", sums=tuple(zero)
     ).join(
         table_counts, ["cat_key", "sch_key"]
     )

@@ -111,7 +111,7 @@ def curate_comments(reviews: DataFrame, states: DataFrame, drafts: DataFrame) ->
 
 
 def comment_alter_events(curated: DataFrame, states: DataFrame, events: DataFrame) -> DataFrame:
-    """ALTER events carrying each live table's state with its curated comments."""
+    """ALTER events carrying the state of each live table whose comments change, with its curated comments."""
     start = events.agg(F.coalesce(F.max("seq"), F.lit(0)).alias("_s")).scalar()
     table_comments = curated.where(F.col("column_name").isNull()).select(
         "object_id", F.col("comment").alias("_table_comment")
@@ -129,7 +129,8 @@ def comment_alter_events(curated: DataFrame, states: DataFrame, events: DataFram
             F.element_at(F.col("_cc"), F.lower(c["name"])).alias("comment"),
         ),
     )
-    numbered = number_rows(tables, ["object_id"], "_n")
+    same = F.col("_table_comment").eqNullSafe(F.col("comment")) & updated.eqNullSafe(F.col("columns"))
+    numbered = number_rows(tables.where(~same), ["object_id"], "_n")
     return numbered.select(
         *[
             (start + F.col("_n")).cast("bigint").alias("seq") if c == "seq"

@@ -333,7 +333,7 @@ def column_changes(events: DataFrame) -> DataFrame:
         .dropDuplicates(["seq"])
     )
     ordered = running_by_key(
-        distinct_events, ["object_id"], "seq", lags=("seq", "columns"), group_bound=events.count()
+        distinct_events, ["object_id"], "seq", lags=("seq", "columns")
     )
     replaces = ordered.where(
         (normalize_action("action") == "REPLACE") & F.col("seq_prev").isNotNull()

@@ -18,10 +18,6 @@ from pyspark.sql import functions as F
 from castellan.session import materialize
 
 
-# Rows one task sorts comfortably; groups known to be smaller use a plain window.
-SINGLE_TASK_ROWS = 2_000_000
-
-
 def running_by_key(
     df: DataFrame,
     keys: list[str],
@@ -29,24 +25,12 @@ def running_by_key(
     sums: tuple[str, ...] = (),
     lags: tuple[str, ...] = (),
     partitions: int | None = None,
-    group_bound: int | None = None,
 ) -> DataFrame:
     """Add ``<c>_run`` (sum of ``c`` up to this row) and ``<c>_prev`` (``c`` of the previous row).
 
     Rows are ordered by ``order`` within each combination of ``keys`` (nulls in
     keys compare equal). ``order`` must not repeat within a key.
-    ``group_bound`` is an upper bound on the rows of any one key, when the
-    caller knows one (e.g. the number of events); at or below
-    ``SINGLE_TASK_ROWS`` a plain window is used, otherwise hot keys are split.
     """
-    if group_bound is not None and group_bound <= SINGLE_TASK_ROWS:
-        by_key = Window.partitionBy(*keys).orderBy(order)
-        upto = by_key.rowsBetween(Window.unboundedPreceding, 0)
-        return df.select(
-            "*",
-            *[F.sum(c).over(upto).alias(f"{c}_run") for c in sums],
-            *[F.lag(c).over(by_key).alias(f"{c}_prev") for c in lags],
-        )
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     key = F.struct(*[F.col(k) for k in keys])

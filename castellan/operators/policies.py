@@ -14,13 +14,13 @@ adds on a masked column sees the masked value.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from castellan.functions.names import EVERYONE
-from castellan.functions.rules import MASK_TEXT, filter_nation, mask_address, rule_for
+from castellan.functions.rules import MASK_TEXT, Rule, defined_rule, filter_nation, mask_address
 from castellan.operators import access, tags as tag_ops
 
 
@@ -41,6 +41,15 @@ class GovernanceState:
     tags: DataFrame  # tags in force (see tags.current_tags)
     policies: DataFrame  # schema policies
     memberships: DataFrame  # group_name, member_name
+    rules: dict[str, Rule] = field(default_factory=dict)  # by full function name in lower case
+
+
+def policy_rule(state: GovernanceState, function_name: str) -> Rule:
+    """The rule of a policy's function: one of the state's own, or a function defined in the session."""
+    rule = state.rules.get(function_name.strip().lower()) or defined_rule(state.policies.sparkSession, function_name)
+    if rule is None:
+        raise PolicyError(f"no rule is defined for function {function_name!r}")
+    return rule
 
 
 def reader_groups(memberships: DataFrame, reader: str) -> list[str]:
@@ -113,7 +122,7 @@ def governed_read(df: DataFrame, object_id: str, reader: str, state: GovernanceS
         if column is None:
             raise PolicyError(f"policy {b['policy_name']} binds missing column {b['column_name']}")
         target = filters if b["kind"].strip().upper() == "ROW FILTER" else masks
-        target.append((column, rule_for(b["function_name"])))
+        target.append((column, policy_rule(state, b["function_name"])))
 
     for column, rule in filters:
         df = row_filter(df, rule, [column], groups)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from castellan.functions.render import as_text
+from castellan.session import materialize
 
 
 def _union_all(frames: list[DataFrame]) -> DataFrame:
@@ -213,12 +214,16 @@ QUARANTINE_RULES = ("bad_quantity", "null_measure", "orphan_order", "orphan_supp
 
 
 def flag_invalid_lines(lines: DataFrame, orders: DataFrame, suppliers: DataFrame) -> DataFrame:
-    """Every line item with ``reasons``: the sorted names of the rules it fails (maybe empty)."""
-    known_orders = (
+    """Every line item with ``reasons``: the sorted names of the rules it fails (maybe empty).
+
+    Known keys are stored before the joins, as Spark splits a hot key only where
+    nothing but a shuffle lies between a join and its inputs.
+    """
+    known_orders = materialize(
         orders.select(F.col("o_orderkey").alias("l_orderkey")).where("l_orderkey IS NOT NULL")
         .distinct().withColumn("_has_order", F.lit(True))
     )
-    known_suppliers = (
+    known_suppliers = materialize(
         suppliers.select(F.col("s_suppkey").alias("l_suppkey")).where("l_suppkey IS NOT NULL")
         .distinct().withColumn("_has_supplier", F.lit(True))
     )

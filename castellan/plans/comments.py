@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from castellan.operators import comments
 from castellan.operators.policies import apply_address_mask
 from castellan.plans.estate import OBJECT_STATE_CTE, states
+from castellan.session import materialize
+from castellan.sources.event_logs import add_events, whole_log
 from castellan.sources.landing import read_table
 
 # Customer columns whose values drafts never show.
@@ -44,18 +46,21 @@ def draft_comments(spark: SparkSession, root: str) -> DataFrame:
 
 
 def curate_comments(spark: SparkSession, root: str) -> DataFrame:
-    """Reviewed comments for every live table and column, with drafts from names and types."""
+    """Reviewed comments for every live table and column; changed ones go to the object log as ALTER events."""
     st = states(spark, root)
-    return comments.curate_comments(
-        read_table(spark, root, "comment_reviews"), st, comments.template_drafts(st)
-    )
+    curated = materialize(_curated(spark, root, st))
+    add_events(comments.comment_alter_events(curated, st, whole_log(spark, root, "object_events")), "object_events")
+    return curated
+
+
+def _curated(spark: SparkSession, root: str, st: DataFrame) -> DataFrame:
+    return comments.curate_comments(read_table(spark, root, "comment_reviews"), st, comments.template_drafts(st))
 
 
 def curated_comment_events(spark: SparkSession, root: str) -> DataFrame:
     """ALTER events that write the curated comments back to the object log."""
     st = states(spark, root)
-    curated = curate_comments(spark, root)
-    return comments.comment_alter_events(curated, st, read_table(spark, root, "object_events"))
+    return comments.comment_alter_events(_curated(spark, root, st), st, read_table(spark, root, "object_events"))
 
 
 def learned_comment_drafts(spark: SparkSession, root: str) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from castellan.operators import estate, lineage
+from castellan.sources.event_logs import add_events, whole_log
 from castellan.sources.landing import read_table
 
 # DuckDB: the latest event of every object, with its first creation time.
@@ -193,7 +194,7 @@ def dropped_tables(spark: SparkSession, root: str) -> DataFrame:
 def restore_table(spark: SparkSession, root: str, catalog: str | None = None,
                   schema: str | None = None, name: str | None = None,
                   object_id: str | None = None) -> DataFrame:
-    """Restore a dropped table; by default the restorable table dropped last."""
+    """Restore a dropped table, by default the restorable one dropped last, by adding a RESTORE event to the object log."""
     if (name or object_id) and not (catalog and schema):
         raise ValueError("a table to restore needs its catalog and schema beside its name or id")
     events = read_table(spark, root, "object_events")
@@ -211,6 +212,7 @@ def restore_table(spark: SparkSession, root: str, catalog: str | None = None,
     candidate = estate.restore_candidate(st, catalog, schema, name=name, object_id=object_id)
     if candidate.isEmpty():
         raise ValueError(f"nothing to restore as {catalog}.{schema}.{name or object_id}")
+    add_events(estate.restore_event(candidate, whole_log(spark, root, "object_events")), "object_events")
     return estate.restored_object(candidate)
 
 

@@ -17,9 +17,16 @@ def _tag_inputs(spark: SparkSession, root: str):
     return tags.current_tags(read_table(spark, root, "tag_events")), states(spark, root)
 
 
-def learned_sensitive_column_tagger(spark: SparkSession, root: str) -> DataFrame:
-    """Proposed personal-data labels for untagged columns of live tables."""
-    return learned.propose_sensitive_labels(*_tag_inputs(spark, root))
+def learned_sensitive_column_tagger(spark: SparkSession, root: str, catalog: str = "governance",
+                                    schema: str = "proposals", warehouse: str | None = None) -> DataFrame:
+    """Store proposed personal-data labels for untagged columns of live tables, for review.
+
+    Proposals never become tags in force by themselves.
+    """
+    return create_or_replace_table(
+        learned.propose_sensitive_labels(*_tag_inputs(spark, root)), catalog, schema, "sensitive_column_proposals",
+        root=warehouse,
+    )
 
 
 def tagger_held_out_accuracy(spark: SparkSession, root: str) -> DataFrame:
@@ -27,15 +34,6 @@ def tagger_held_out_accuracy(spark: SparkSession, root: str) -> DataFrame:
     return learned.held_out_accuracy(*_tag_inputs(spark, root))
 
 
-def store_tag_proposals(spark: SparkSession, root: str, catalog: str = "governance",
-                        schema: str = "proposals", warehouse: str | None = None) -> DataFrame:
-    """Store the proposals as a review table; they never become tags in force by themselves."""
-    return create_or_replace_table(
-        learned_sensitive_column_tagger(spark, root), catalog, schema, "sensitive_column_proposals",
-        root=warehouse,
-    )
-
-
 def learned_arrival_forecast(spark: SparkSession, root: str, as_of: datetime | None = None) -> DataFrame:
     """When each landed table's next file is due, from its own arrival rhythm."""
     as_of = as_of or latest_arrival(spark, root)

@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from castellan.operators import classify, monitoring, quality, records
+from castellan.session import materialize
+from castellan.sources.event_logs import add_events, whole_log
 from castellan.sources.landing import ARRIVING_TABLES, LANDED_KEYS, read_table
 from castellan.sources.tables import create_or_replace_table
 
@@ -133,25 +135,22 @@ def quarantine_invalid_lines(
     warehouse: str | None = None,
 ) -> DataFrame:
     """Store valid line items and quarantined ones (with reasons); return the quarantined."""
-    flagged = quality.flag_invalid_lines(
-        read_table(spark, root, "landed_lines"),
-        read_table(spark, root, "landed_orders"),
-        read_table(spark, root, "landed_suppliers"),
-    ).persist()
-    try:
-        create_or_replace_table(
-            flagged.where(F.size("reasons") == 0).drop("reasons"), catalog, schema, "lineitem_valid",
-            root=warehouse,
+    flagged = materialize(
+        quality.flag_invalid_lines(
+            read_table(spark, root, "landed_lines"),
+            read_table(spark, root, "landed_orders"),
+            read_table(spark, root, "landed_suppliers"),
         )
-        stored = create_or_replace_table(
-            flagged.where(F.size("reasons") > 0).select(
-                "l_orderkey", "l_linenumber", "l_suppkey", "l_quantity", "l_extendedprice", "reasons"
-            ),
-            catalog, schema, "lineitem_quarantine", root=warehouse,
-        )
-    finally:
-        flagged.unpersist()
-    return stored
+    )
+    create_or_replace_table(
+        flagged.where(F.size("reasons") == 0).drop("reasons"), catalog, schema, "lineitem_valid", root=warehouse
+    )
+    return create_or_replace_table(
+        flagged.where(F.size("reasons") > 0).select(
+            "l_orderkey", "l_linenumber", "l_suppkey", "l_quantity", "l_extendedprice", "reasons"
+        ),
+        catalog, schema, "lineitem_quarantine", root=warehouse,
+    )
 
 
 def current_customers(spark: SparkSession, root: str, catalog: str = "main", schema: str = "sales",
@@ -194,18 +193,10 @@ def sampled_column_classification(spark: SparkSession, root: str, fraction: floa
 
 
 def auto_protect(spark: SparkSession, root: str, object_id: str = "customers") -> DataFrame:
-    """uc_pii tags for the columns of landed customers that classification flags."""
-    return classify.protection_tags(
-        classify.classify_columns(read_table(spark, root, "landed_customers")), object_id
-    )
-
-
-def auto_protect_into(spark: SparkSession, root: str, tag_log_table: str,
-                      object_id: str = "customers") -> DataFrame:
-    """Append the protection tags as SET events to a stored tag log and return them."""
-    tags = auto_protect(spark, root, object_id)
-    events = classify.tag_set_events(tags, spark.table(tag_log_table))
-    events.write.insertInto(tag_log_table)
+    """Tag the columns of landed customers that classification flags, by adding SET events to the tag log."""
+    found = classify.classify_columns(read_table(spark, root, "landed_customers"))
+    tags = materialize(classify.protection_tags(found, object_id))
+    add_events(classify.tag_set_events(tags, whole_log(spark, root, "tag_events")), "tag_events")
     return tags
 
 

@@ -75,6 +75,16 @@ def create_or_replace_table(
     return spark.table(ident)
 
 
+def append_rows(df: DataFrame, catalog: str, schema: str, table: str, root: str | None = None) -> DataFrame:
+    """Add rows to a stored table, which is made when there is none yet. Returns the stored table."""
+    spark = df.sparkSession
+    ident = table_identifier(catalog, schema, table)
+    if not spark.catalog.tableExists(ident.replace("`", "")):
+        return create_or_replace_table(df, catalog, schema, table, root=root)
+    df.select(*spark.table(ident).columns).write.insertInto(ident)
+    return spark.table(ident)
+
+
 def table_scan(spark: SparkSession, name: str, catalog: str | None = None,
                schema: str | None = None) -> DataFrame:
     """Read a stored table by three-part name, or by bare name within catalog.schema."""

@@ -1,6 +1,8 @@
 import pytest
 
+from castellan.operators.estate import live_tables, object_states
 from castellan.plans import comments
+from castellan.sources.landing import read_table
 from tests.oracle import assert_same, duck
 
 
@@ -29,8 +31,16 @@ def test_drafts_hide_sensitive_values(spark, odd_dir):
 def test_alter_events_carry_curated_comments(spark, sf0001):
     events = comments.curated_comment_events(spark, sf0001)
     curated = comments.curate_comments(spark, sf0001)
-    assert events.count() == curated.where("column_name IS NULL").count()
-    assert events.select("seq").distinct().count() == events.count()
+    live = live_tables(object_states(read_table(spark, sf0001, "object_events"))).select("object_id", "comment", "columns")
+    before = {(r.object_id, None): r.comment for r in live.collect()}
+    before |= {(r.object_id, c.name): c.comment for r in live.collect() for c in r["columns"] or []}
+    after = {(r.object_id, r.column_name): r.comment for r in curated.collect()}
+    changed = {key[0] for key in before if before[key] != after[key]}
+    written = events.collect()
+    assert sorted(r.object_id for r in written) == sorted(changed)
+    assert all(r.comment == after[r.object_id, None] for r in written)
+    assert all(c.comment == after[r.object_id, c.name] for r in written for c in r["columns"])
+    assert len({r.seq for r in written}) == len(written)
 
 
 def test_learned_drafts_reuse_human_text(spark):

@@ -1,6 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from castellan.functions import rules
 from castellan.functions.rules import MASK_TEXT
 from castellan.operators import estate, grants, policies, tags
 from castellan.plans import governance
@@ -100,7 +101,8 @@ def _state(spark):
         "group_name string, member_name string",
     )
     return policies.GovernanceState(
-        st, grants.current_grants(grant_events), tags.current_tags(tag_events), pol, members
+        st, grants.current_grants(grant_events), tags.current_tags(tag_events), pol, members,
+        {"demo.sales.filter_nation": rules.filter_nation, "demo.sales.mask_address": rules.mask_address},
     )
 
 
@@ -161,6 +163,22 @@ def test_conflicting_masks_fail_the_read(spark):
         policies.governed_read(customers, "t2", "ana@x", state)
 
 
+def test_policies_call_functions_defined_in_the_session(spark):
+    state = _state(spark)
+    state.rules = {}
+    # A rule and rows made up for this test.
+    rules.define_function(
+        spark, "demo.sales.filter_nation", "nation STRING, reader_groups ARRAY<STRING>",
+        "array_contains(reader_groups, 'geo') OR nation = 'KELDOR'",
+    )
+    suppliers = spark.createDataFrame([(1, "CANADA"), (2, "KELDOR"), (3, None)], "s_suppkey long, n_name string")
+    assert [r.s_suppkey for r in policies.governed_read(suppliers, "t1", "ana@x", state).collect()] == [2]
+    assert policies.governed_read(suppliers, "t1", "gil@x", state).count() == 3
+    customers = spark.createDataFrame([(1, "1 Elm Street")], "c_custkey long, c_address string")
+    with pytest.raises(policies.PolicyError, match="mask_address"):
+        policies.governed_read(customers, "t2", "ana@x", state)
+
+
 def test_sql_rule_functions_match_column_rules(spark):
     from castellan.functions.rules import define_function, filter_nation, mask_address
 

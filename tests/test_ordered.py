@@ -25,12 +25,3 @@ def test_running_by_key_equals_windows(spark, keys, parts):
         F.lag("v").over(w).alias("v_prev"),
     )
     assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, want.collect()), key=repr)
-
-
-def test_plain_and_split_paths_agree(spark):
-    # Made-up events with one hot key.
-    rows = [("hot" if i % 3 else f"k{i % 7}", i, i % 4 - 1, f"v{i}") for i in range(300)]
-    df = spark.createDataFrame(rows, "k string, seq long, d int, v string")
-    split = running_by_key(df, ["k"], "seq", sums=("d",), lags=("v",), partitions=6)
-    plain = running_by_key(df, ["k"], "seq", sums=("d",), lags=("v",), group_bound=300)
-    assert sorted(map(tuple, split.collect())) == sorted(map(tuple, plain.collect()))
