@@ -10,8 +10,16 @@ machine-local temporary folder.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+#: Lets Spark delete a query's shuffle files as soon as the query has ended.
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+#: For each open block of ``temporary_stages``, the folders to delete at its end.
+_open_blocks: list[list[str]] = []
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -43,14 +51,45 @@ def warehouse_root(spark: SparkSession) -> str:
     return f"{shared_root(spark)}/castellan/warehouse"
 
 
-def materialize(df):
+def materialize(df: DataFrame) -> DataFrame:
     """Write ``df`` once as Parquet under the shared folder and read it back.
 
-    Used for small intermediate results that a plan reads many times: Spark
-    computes them once, the read-back scan carries real sizes for join
-    planning, and a lost executor never forces recomputing them.
+    Used for intermediate results that a plan reads many times: Spark computes
+    them once, the read-back scan carries real sizes for join planning, and a
+    lost executor never forces recomputing them. The shuffle files behind the
+    stage go as soon as it is written, as nothing reads them again.
     """
+    return _store(df, _open_blocks[-1:])
+
+
+def _store(df: DataFrame, blocks: list[list[str]]) -> DataFrame:
     spark = df.sparkSession
     path = job_folder(spark, "stage")
-    df.write.mode("errorifexists").parquet(path)
+    for block in blocks:
+        block.append(path)
+    before = spark.conf.get(SHUFFLE_CLEANUP)
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.mode("errorifexists").parquet(path)
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
     return spark.read.parquet(path)
+
+
+@contextmanager
+def temporary_stages(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Delete the stages that ``materialize`` stores inside the block when it ends.
+
+    Yields a function that stores a result which is still needed after the block.
+    """
+    own: list[str] = []
+    outer = _open_blocks[-1:]
+    _open_blocks.append(own)
+    try:
+        yield lambda df: _store(df, outer)
+    finally:
+        _open_blocks.pop()
+        context = spark.sparkContext
+        for folder in own:
+            path = context._jvm.org.apache.hadoop.fs.Path(folder)
+            path.getFileSystem(context._jsc.hadoopConfiguration()).delete(path, True)
