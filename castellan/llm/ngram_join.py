@@ -35,7 +35,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from castellan.llm.components import connected_components
-from castellan.session import materialize
+from castellan.session import materialize, temporary_stages
 
 #: Odd multipliers that spread word hashes over 64 bits.
 WORD_STEP, LAST_STEP = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93)
@@ -53,7 +53,8 @@ def shingle_set(text: str | None, words: int) -> np.ndarray:
     for i in range(size):
         mixed = mixed * WORD_STEP + hashes[i : i + runs]
     mixed = (mixed ^ (mixed >> np.uint64(32))) * LAST_STEP
-    return np.unique((mixed ^ (mixed >> np.uint64(32))).view(np.int64))
+    ordered = np.sort((mixed ^ (mixed >> np.uint64(32))).view(np.int64))
+    return ordered[np.append(True, ordered[1:] != ordered[:-1])]
 
 
 def bitmap(hashes: np.ndarray) -> bytes:
@@ -221,34 +222,37 @@ def near_duplicates(
         for batch in batches:
             yield pd.DataFrame({"id": batch["id"], "set": [shingle_set(value, shingle_words) for value in batch["text"]]})
 
-    texts = documents.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text")).dropna(subset="id")
-    described = materialize(
-        texts.mapInPandas(describe, "id long, size long, set_hash binary, head array<long>, bitmap binary")
-    )
-    firsts = materialize(described.where("size > 0").groupBy("set_hash").agg(F.min("id").alias("first")))
-    chosen = described.join(firsts.select(F.col("first").alias("id"), "set_hash"), ["id", "set_hash"])
-    heads = chosen.select("id", F.explode("head").alias("hash"))
-    shared = materialize(heads.groupBy("hash").agg(F.count("*").alias("texts")).where("texts > 1").select("hash"))
-    meetings = materialize(heads.join(shared, "hash"))
-    meeting = materialize(meetings.select("id").distinct())
-    signatures = materialize(described.join(meeting, "id").select("id", "size", "bitmap"))
-
     spark = documents.sparkSession
-    links = spark.createDataFrame([], "a long, b long")
-    components = spark.createDataFrame([], "id long, component long")
-    for choose, complete in TURNS:
-        tiles = tiles_of(meetings, signatures, components, tile_texts, complete)
-        pairs = materialize(proposals(tiles, percent, choose))
-        paired = materialize(with_groups(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), components))
-        if complete:  # groups in which no text looked like one of another group are done
-            open_groups = paired.select("group").distinct()
-            meetings = materialize(with_groups(meetings, components).join(open_groups, "group", "left_semi").select("id", "hash"))
-        sets = materialize(texts.join(paired.select("id"), "id").mapInPandas(collect_sets, "id long, set array<long>"))
-        links = materialize(links.union(exact_links(pairs, sets, percent)).distinct())
-        components = materialize(connected_components(links))
-
-    of_set = described.join(firsts, "set_hash", "left").select("id", "size", F.coalesce("first", "id").alias("first"))
-    joined = of_set.join(components.withColumnRenamed("id", "first"), "first", "left")
-    return joined.select(
-        F.col("id").alias(key), F.col("size").alias("n_shingles"), F.coalesce("component", "first").alias("component_id")
-    )
+    with temporary_stages(spark) as keep:
+        texts = documents.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text")).dropna(subset="id")
+        described = materialize(
+            texts.mapInPandas(describe, "id long, size long, set_hash binary, head array<long>, bitmap binary")
+        )
+        firsts = materialize(described.where("size > 0").groupBy("set_hash").agg(F.min("id").alias("first")))
+        chosen = described.join(firsts.select(F.col("first").alias("id"), "set_hash"), ["id", "set_hash"])
+        heads = chosen.select("id", F.explode("head").alias("hash"))
+        shared = materialize(heads.groupBy("hash").agg(F.count("*").alias("texts")).where("texts > 1").select("hash"))
+        meetings = materialize(heads.join(shared, "hash"))
+        meeting = materialize(meetings.select("id").distinct())
+        signatures = materialize(described.join(meeting, "id").select("id", "size", "bitmap"))
+
+        links = spark.createDataFrame([], "a long, b long")
+        components = spark.createDataFrame([], "id long, component long")
+        for choose, complete in TURNS:
+            tiles = tiles_of(meetings, signatures, components, tile_texts, complete)
+            pairs = materialize(proposals(tiles, percent, choose))
+            paired = materialize(with_groups(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), components))
+            if complete:  # groups in which no text looked like one of another group are done
+                open_groups = paired.select("group").distinct()
+                meetings = materialize(with_groups(meetings, components).join(open_groups, "group", "left_semi").select("id", "hash"))
+            sets = materialize(texts.join(paired.select("id"), "id").mapInPandas(collect_sets, "id long, set array<long>"))
+            links = materialize(links.union(exact_links(pairs, sets, percent)).distinct())
+            components = materialize(connected_components(links))
+
+        of_set = described.join(firsts, "set_hash", "left").select("id", "size", F.coalesce("first", "id").alias("first"))
+        joined = of_set.join(components.withColumnRenamed("id", "first"), "first", "left")
+        return keep(
+            joined.select(
+                F.col("id").alias(key), F.col("size").alias("n_shingles"), F.coalesce("component", "first").alias("component_id")
+            )
+        )

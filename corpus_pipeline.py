@@ -15,7 +15,7 @@ from __future__ import annotations
 from castellan.llm import line_dedup, mixing, ngram_join, packing, quality_rules
 from castellan.llm.jobs import table, word_tokenizer
 from castellan.llm.texts import packed, word_count
-from castellan.session import materialize
+from castellan.session import materialize, temporary_stages
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -68,5 +68,6 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all steps to the documents table and return the packed pieces."""
     docs = table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        with temporary_stages(spark) as keep:
+            docs = keep(stage(spark, docs, sf_dir))
     return docs
