@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 
 from castellan.functions.names import EVERYONE, normalize_action, normalize_privilege
 from castellan.operators.estate import TABLE_KINDS, live_objects
+from castellan.operators.ordered import running_by_key
+from castellan.session import materialize
 
 # Privileges and the kinds of descendant objects a grant on a container reaches.
 PRIVILEGE_REACH: dict[str, tuple[str, ...]] = {
@@ -69,24 +71,17 @@ def _ancestor_keys(objects: DataFrame) -> DataFrame:
     return catalog_level.unionByName(schema_level)
 
 
-def inherited_privileges(grants: DataFrame, states: DataFrame) -> DataFrame:
-    """Every (object, grantee, privilege, inherited_from) a grant in force reaches.
+def _container_grants(grants: DataFrame, live: DataFrame, *carried: str) -> DataFrame:
+    """Grants on live catalogs and schemas, once per kind of object they reach.
 
-    ``inherited_from`` is null for the object named by the grant, else the
-    granting catalog's name or the granting schema's catalog.schema name.
+    Columns a_level, a_cat, a_sch and kind meet those of ``_ancestor_keys``.
     """
-    live = live_objects(states)
-    on_live = grants.join(
-        live.select("object_id", "kind", "cat_key", "sch_key", "catalog_name", "object_name"),
-        "object_id",
-    )
-    direct = on_live.select(
-        "object_id", "grantee", "privilege_type", F.lit(None).cast("string").alias("inherited_from")
+    containers = live.where(F.col("kind").isin("CATALOG", "SCHEMA")).select(
+        "object_id", "kind", "cat_key", "sch_key", "catalog_name", "object_name"
     )
     # At most a dozen (privilege, kind) rows: a literal table, safe to broadcast.
     reach = F.broadcast(_reach_table(grants.sparkSession))
-    containers = on_live.where(F.col("kind").isin("CATALOG", "SCHEMA")).join(reach, "privilege_type")
-    granting = containers.select(
+    return grants.join(containers, "object_id").join(reach, "privilege_type").select(
         "grantee",
         "privilege_type",
         F.col("target_kind").alias("kind"),
@@ -96,11 +91,103 @@ def inherited_privileges(grants: DataFrame, states: DataFrame) -> DataFrame:
         F.when(F.col("kind") == "CATALOG", F.col("object_name"))
         .otherwise(F.concat_ws(".", "catalog_name", "object_name"))
         .alias("inherited_from"),
+        *carried,
+    )
+
+
+def _reached_below(grants: DataFrame, live: DataFrame, *carried: str) -> DataFrame:
+    """What grants on live catalogs and schemas give on the live objects inside them."""
+    return _container_grants(grants, live, *carried).join(
+        _ancestor_keys(live), ["a_level", "a_cat", "a_sch", "kind"]
+    ).select("object_id", "grantee", "privilege_type", "inherited_from", *carried)
+
+
+def inherited_privileges(grants: DataFrame, states: DataFrame) -> DataFrame:
+    """Every (object, grantee, privilege, inherited_from) a grant in force reaches.
+
+    ``inherited_from`` is null for the object named by the grant, else the
+    granting catalog's name or the granting schema's catalog.schema name.
+    """
+    live = live_objects(states)
+    direct = grants.join(live.select("object_id"), "object_id").select(
+        "object_id", "grantee", "privilege_type", F.lit(None).cast("string").alias("inherited_from")
+    )
+    return direct.unionByName(_reached_below(grants, live))
+
+
+def grant_periods(grant_events: DataFrame) -> DataFrame:
+    """When each (object, grantee, privilege) was granted and revoked again.
+
+    A period opens with a grant while none is open and ends with the next event
+    that isn't a grant; ``revoked_seq`` and ``revoked_at`` are null while it lasts.
+    """
+    triple = ["object_id", "grantee", "privilege_type"]
+    events = grant_events.dropDuplicates(["seq"]).select(
+        "seq", "event_time", "object_id", "grantee",
+        normalize_privilege("privilege_type").alias("privilege_type"),
+        F.coalesce(normalize_action("action") == "GRANT", F.lit(False)).alias("on"),
+    )
+    switches = (
+        running_by_key(events, triple, "seq", lags=("on",))
+        .where(F.col("on") != F.coalesce("on_prev", F.lit(False)))
+        .select(*triple, "seq", "event_time", "on", F.col("on").cast("int").alias("opened"))
+    )
+    # The end of a period has as many openings before it as its own opening counts.
+    moment = F.struct("seq", "event_time")
+    periods = running_by_key(switches, triple, "seq", sums=("opened",)).groupBy(*triple, "opened_run").agg(
+        F.max(F.when(F.col("on"), moment)).alias("granted"), F.max(F.when(~F.col("on"), moment)).alias("revoked")
+    )
+    return periods.select(
+        *triple,
+        F.col("granted.seq").alias("granted_seq"), F.col("granted.event_time").alias("granted_at"),
+        F.col("revoked.seq").alias("revoked_seq"), F.col("revoked.event_time").alias("revoked_at"),
+    )
+
+
+def grant_history(grant_events: DataFrame, states: DataFrame) -> DataFrame:
+    """The periods in which privileges were held, on the objects granted on and those they reach.
+
+    The rows with ``granted_seq <= s`` and ``revoked_seq`` null or above ``s`` are
+    the privileges held right after event ``s``, with objects as they are now.
+    """
+    periods = materialize(grant_periods(grant_events))
+    times = ["granted_seq", "granted_at", "revoked_seq", "revoked_at"]
+    direct = periods.withColumn("inherited_from", F.lit(None).cast("string"))
+    reached = _reached_below(periods, live_objects(states), *times)
+    return direct.unionByName(reached).select("object_id", "grantee", "privilege_type", "inherited_from", *times)
+
+
+def redundant_grants(grants: DataFrame, states: DataFrame, memberships: DataFrame) -> DataFrame:
+    """Grants on live objects that another grant covers, each with the grants covering it.
+
+    Another grant covers one if it gives the same privilege, on the object or a
+    container of it, to the same grantee, to everyone, or to a group of the grantee.
+    Each grant looks upwards to its object's two containers, so that a grant on a
+    catalog is never spread over all objects inside.
+    """
+    live = live_objects(states)
+    held = materialize(grants.select("object_id", "grantee", "privilege_type").join(live.select("object_id"), "object_id"))
+    groups = memberships.select(F.col("member_name").alias("grantee"), F.col("group_name").alias("covering_grantee"))
+    narrow = held.where(F.col("grantee") != EVERYONE)
+    wider = (
+        held.withColumn("covering_grantee", F.col("grantee"))
+        .unionByName(narrow.withColumn("covering_grantee", F.lit(EVERYONE)))
+        .unionByName(narrow.join(groups.distinct(), "grantee"))
+    )
+    covering = held.withColumnRenamed("grantee", "covering_grantee")
+    on_object = (
+        wider.where("covering_grantee != grantee")
+        .join(covering, ["object_id", "privilege_type", "covering_grantee"])
+        .withColumn("covering_object_id", F.col("object_id"))
     )
-    reached = granting.join(_ancestor_keys(live), ["a_level", "a_cat", "a_sch", "kind"]).select(
-        "object_id", "grantee", "privilege_type", "inherited_from"
+    above = _container_grants(
+        held.withColumn("covering_object_id", F.col("object_id")), live, "covering_object_id"
+    ).withColumnRenamed("grantee", "covering_grantee")
+    on_container = wider.join(_ancestor_keys(live), "object_id").join(
+        above, ["a_level", "a_cat", "a_sch", "kind", "privilege_type", "covering_grantee"]
     )
-    return direct.unionByName(reached)
+    columns = ["object_id", "grantee", "privilege_type", "covering_object_id", "covering_grantee"]
+    return on_object.select(*columns).unionByName(on_container.select(*columns)).distinct()
 
 
 def table_privileges(privileges: DataFrame, states: DataFrame, catalog: str, schema: str) -> DataFrame:

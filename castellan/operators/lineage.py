@@ -43,27 +43,19 @@ def lineage_edges(states: DataFrame) -> DataFrame:
     return named.join(resolver, "_name").select("src", "dst").distinct()
 
 
-def lineage_closure(states: DataFrame) -> DataFrame:
-    """(object_id, upstream_id, depth) for every live table and everything upstream of it."""
-    spark = states.sparkSession
-    ensure_checkpoint_dir(spark)
-    edges = lineage_edges(states).checkpoint(eager=True)
-    starts = states.where(F.col("live") & F.col("kind").isin(*TABLE_KINDS)).select(
-        F.col("object_id").alias("src")
-    )
-    frontier = (
-        edges.join(starts, "src", "left_semi")
-        .select(F.col("src").alias("object_id"), F.col("dst").alias("upstream_id"))
-        .withColumn("depth", F.lit(1))
-        .checkpoint(eager=True)
-    )
+def reachable(edges: DataFrame, starts: DataFrame) -> DataFrame:
+    """(src, dst, depth): all that each ``src`` of ``starts`` reaches along ``edges`` of src and dst."""
+    ensure_checkpoint_dir(edges.sparkSession)
+    edges = edges.checkpoint(eager=True)
+    frontier = edges.join(starts, "src", "left_semi").withColumn("depth", F.lit(1)).checkpoint(eager=True)
     reached = frontier
+    onwards = edges.toDF("dst", "next")
     while True:
         step = (
-            frontier.join(edges, frontier["upstream_id"] == edges["src"])
-            .select("object_id", F.col("dst").alias("upstream_id"), (F.col("depth") + 1).alias("depth"))
+            frontier.join(onwards, "dst")
+            .select("src", F.col("next").alias("dst"), (F.col("depth") + 1).alias("depth"))
             .distinct()
-            .join(reached, ["object_id", "upstream_id"], "left_anti")
+            .join(reached, ["src", "dst"], "left_anti")
             .checkpoint(eager=True)
         )
         if step.isEmpty():
@@ -73,6 +65,44 @@ def lineage_closure(states: DataFrame) -> DataFrame:
     return reached
 
 
+def lineage_closure(states: DataFrame) -> DataFrame:
+    """(object_id, upstream_id, depth) for every live table and everything upstream of it."""
+    starts = states.where(F.col("live") & F.col("kind").isin(*TABLE_KINDS)).select(F.col("object_id").alias("src"))
+    return reachable(lineage_edges(states), starts).toDF("object_id", "upstream_id", "depth")
+
+
+def untagged_copies(states: DataFrame, tags: DataFrame, tag_keys: tuple[str, ...] = ("uc_pii", "uc_geo")) -> DataFrame:
+    """Columns of live tables that lack a tag which a column they copy carries.
+
+    A column copies the same-named column of each table its own was built from,
+    at any depth. The walk starts at the tagged columns and goes downstream, so
+    columns without tagged ancestors cost nothing.
+    """
+    columns = states.where(F.col("kind").isin(*TABLE_KINDS)).select(
+        "object_id", "live", F.explode("columns.name").alias("column_name")
+    ).withColumn("name_key", F.lower("column_name"))
+    names = columns.select("object_id", "name_key").distinct()
+    edges = (
+        lineage_edges(states)
+        .join(names.withColumnRenamed("object_id", "src"), "src")
+        .join(names.withColumnRenamed("object_id", "dst"), ["dst", "name_key"])
+        .select(F.struct(F.col("dst").alias("id"), "name_key").alias("src"), F.struct(F.col("src").alias("id"), "name_key").alias("dst"))
+    )
+    tagged = tags.where(F.col("tag_key").isin(*tag_keys) & F.col("column_name").isNotNull()).select(
+        F.struct(F.col("object_id").alias("id"), F.lower("column_name").alias("name_key")).alias("src"), "tag_key", "tag_value"
+    ).distinct()
+    copies = reachable(edges, tagged.select("src")).where("src.id != dst.id").join(tagged, "src").select(
+        F.col("dst.id").alias("object_id"), F.col("dst.name_key").alias("name_key"),
+        F.col("src.id").alias("upstream_id"), "tag_key", "tag_value", "depth",
+    )
+    own = tagged.select(F.col("src.id").alias("object_id"), F.col("src.name_key").alias("name_key"), "tag_key")
+    return (
+        copies.join(own, ["object_id", "name_key", "tag_key"], "left_anti")
+        .join(columns.where("live"), ["object_id", "name_key"])
+        .select("object_id", "column_name", "upstream_id", "tag_key", "tag_value", "depth")
+    )
+
+
 def lineage_report(states: DataFrame, closure: DataFrame) -> DataFrame:
     """The closure with the upstream object's three-part name."""
     names = states.select(

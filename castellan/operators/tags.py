@@ -131,6 +131,38 @@ def policy_bindings(policies: DataFrame, tags: DataFrame, states: DataFrame) ->
     )
 
 
+def policy_function_drift(bindings: DataFrame, states: DataFrame, function_events: DataFrame) -> DataFrame:
+    """Bindings whose function takes another type than the bound column has.
+
+    Types are compared without regard to case and white space. A function
+    without parameters fits no column; one that doesn't exist or whose
+    parameters are unknown is left out.
+    """
+
+    def plain(type_name: str):
+        return F.regexp_replace(F.lower(type_name), r"\s", "")
+
+    functions = live_objects(states).where(F.col("kind") == "FUNCTION").groupBy(
+        F.lower(F.concat_ws(".", "catalog_name", "schema_name", "object_name")).alias("function_key")
+    ).agg(F.max_by("object_id", "seq").alias("function_id"))
+    parameters = function_events.groupBy(F.col("object_id").alias("function_id")).agg(
+        F.max_by(F.struct("parameters"), "seq").alias("latest")
+    )
+    arguments = functions.join(parameters, "function_id").select(
+        "function_key", F.get("latest.parameters", F.lit(0))["type"].alias("argument_type")
+    )
+    types = live_tables(states).select("object_id", F.explode("columns").alias("column")).select(
+        "object_id", F.col("column.name").alias("column_name"), F.col("column.type").alias("column_type")
+    )
+    return (
+        bindings.withColumn("function_key", F.lower(F.trim("function_name")))
+        .join(arguments, "function_key")
+        .join(types, ["object_id", "column_name"])
+        .where(~plain("column_type").eqNullSafe(plain("argument_type")))
+        .select("object_id", "column_name", "policy_name", "kind", "function_name", "column_type", "argument_type")
+    )
+
+
 def unprotected_sensitive_columns(policies: DataFrame, tags: DataFrame, states: DataFrame) -> DataFrame:
     """Columns tagged as personal data that no column mask policy of their schema covers."""
     sensitive = tagged_columns(tags.where(F.col("tag_key") == "uc_pii"), states)

@@ -49,6 +49,50 @@ CURRENT_GRANTS_SQL = GRANT_CTES + "SELECT * FROM g"
 # Reference SQL (DuckDB): grants extended to the objects they reach.
 INHERITED_PRIVILEGES_SQL = GRANT_CTES + "SELECT * FROM inh"
 
+# Reference SQL (DuckDB): periods of privileges, with the objects they reach.
+GRANT_HISTORY_SQL = GRANT_CTES + """
+, events AS (
+  SELECT DISTINCT ON (seq) seq, event_time, object_id, grantee, upper(trim(action)) = 'GRANT' AS is_on,
+         regexp_replace(upper(trim(privilege_type)), ' ', '_', 'g') AS privilege_type
+  FROM grant_events
+), marked AS (
+  SELECT *, is_on <> coalesce(lag(is_on) OVER w, false) AS switches
+  FROM events WINDOW w AS (PARTITION BY object_id, grantee, privilege_type ORDER BY seq)
+), paired AS (
+  SELECT *, lead(seq) OVER w AS revoked_seq, lead(event_time) OVER w AS revoked_at
+  FROM marked WHERE switches WINDOW w AS (PARTITION BY object_id, grantee, privilege_type ORDER BY seq)
+), periods AS (
+  SELECT object_id, grantee, privilege_type, seq AS granted_seq, event_time AS granted_at, revoked_seq, revoked_at
+  FROM paired WHERE is_on
+)
+SELECT object_id, grantee, privilege_type, NULL::VARCHAR AS inherited_from, granted_seq, granted_at, revoked_seq, revoked_at
+FROM periods
+UNION ALL
+SELECT d.object_id, p.grantee, p.privilege_type,
+       CASE WHEN a.kind = 'CATALOG' THEN a.object_name ELSE a.catalog_name || '.' || a.object_name END,
+       p.granted_seq, p.granted_at, p.revoked_seq, p.revoked_at
+FROM periods p JOIN live a ON a.object_id = p.object_id JOIN reach r ON r.priv = p.privilege_type
+JOIN live d ON d.ck = a.ck AND d.kind = r.rkind
+WHERE a.kind = 'CATALOG' OR (a.kind = 'SCHEMA' AND d.sk = a.sk AND d.kind <> 'SCHEMA')
+"""
+
+# Reference SQL (DuckDB): grants covered by wider ones, by comparing all grants that reach an object.
+REDUNDANT_GRANTS_SQL = GRANT_CTES + """
+, reaching AS (
+  SELECT g.object_id, g.object_id AS from_id, g.grantee, g.privilege_type FROM g JOIN live USING (object_id)
+  UNION ALL
+  SELECT d.object_id, a.object_id, g.grantee, g.privilege_type
+  FROM g JOIN live a USING (object_id) JOIN reach r ON r.priv = g.privilege_type
+  JOIN live d ON d.ck = a.ck AND d.kind = r.rkind
+  WHERE a.kind = 'CATALOG' OR (a.kind = 'SCHEMA' AND d.sk = a.sk AND d.kind <> 'SCHEMA')
+)
+SELECT DISTINCT o.object_id, o.grantee, o.privilege_type, w.from_id AS covering_object_id, w.grantee AS covering_grantee
+FROM reaching o JOIN reaching w USING (object_id, privilege_type)
+WHERE o.from_id = o.object_id AND (w.from_id, w.grantee) <> (o.from_id, o.grantee)
+  AND (w.grantee = o.grantee OR (o.grantee <> 'account users' AND (w.grantee = 'account users'
+       OR (w.grantee, o.grantee) IN (SELECT (group_name, member_name) FROM group_members))))
+"""
+
 # Reference SQL (DuckDB): SELECT grants lacking schema or catalog use.
 INEFFECTIVE_GRANTS_SQL = GRANT_CTES + """
 , sel AS (SELECT i.*, t.ck, t.sk FROM inh i JOIN live t ON t.object_id = i.object_id
@@ -164,6 +208,16 @@ def inherited_privileges(spark: SparkSession, root: str) -> DataFrame:
     return grants.inherited_privileges(g, st)
 
 
+def grant_history(spark: SparkSession, root: str) -> DataFrame:
+    """The periods in which each privilege was held, for audits as of any grant event."""
+    return grants.grant_history(read_table(spark, root, "grant_events"), states(spark, root))
+
+
+def redundant_grants(spark: SparkSession, root: str) -> DataFrame:
+    """Grants that can be revoked without anyone losing a privilege."""
+    return grants.redundant_grants(*_grants_and_states(spark, root), read_table(spark, root, "group_members"))
+
+
 def table_privileges(spark: SparkSession, root: str, catalog: str | None = None,
                      schema: str | None = None) -> DataFrame:
     """Privilege audit of the tables of one schema (default: the busiest schema)."""

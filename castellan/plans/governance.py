@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from castellan.functions.rules import MASK_TEXT
-from castellan.operators import policies, tags
+from castellan.operators import lineage, policies, tags
 from castellan.plans.estate import OBJECT_STATE_CTE, states
 from castellan.sources.landing import read_table
 from castellan.sources.tables import create_or_replace_table
@@ -73,6 +73,45 @@ SELECT object_id, column_name, policy_name, kind, function_name, to_principal,
 FROM b
 """
 
+# Reference SQL (DuckDB): policy functions that take another type than the column they are bound to.
+POLICY_FUNCTION_DRIFT_SQL = POLICY_BINDINGS_SQL.replace("SELECT object_id, column_name, policy_name, kind, function_name, to_principal,", ", bound AS (SELECT *,") + """
+), functions AS (
+  SELECT lower(concat_ws('.', catalog_name, schema_name, object_name)) AS f, arg_max(object_id, seq) AS function_id
+  FROM state WHERE live AND kind = 'FUNCTION' GROUP BY 1
+), latest AS (SELECT DISTINCT ON (object_id) object_id AS function_id, parameters FROM function_events ORDER BY object_id, seq DESC),
+checked AS (
+  SELECT b.object_id, b.column_name, b.policy_name, b.kind, b.function_name, c.type AS column_type,
+         l.parameters[1].type AS argument_type
+  FROM bound b JOIN functions ON f = lower(trim(b.function_name)) JOIN latest l USING (function_id)
+  JOIN lt ON lt.object_id = b.object_id, unnest(lt.columns) AS u(c) WHERE c.name = b.column_name
+)
+SELECT * FROM checked WHERE regexp_replace(lower(column_type), '\\s', '', 'g')
+  IS DISTINCT FROM regexp_replace(lower(argument_type), '\\s', '', 'g')
+"""
+
+# Reference SQL (DuckDB): columns without the tag that a column they copy carries.
+UNTAGGED_COPIES_SQL = TAG_CTES.replace("WITH ", "WITH RECURSIVE ", 1) + """
+, named AS (
+  SELECT *, lower(concat_ws('.', catalog_name, schema_name, object_name)) AS n FROM state WHERE kind IN ('TABLE', 'VIEW')
+), resolved AS (SELECT DISTINCT ON (n) n, object_id FROM named ORDER BY n, live DESC, seq DESC),
+columns_of AS (SELECT object_id, live, c.name AS column_name, lower(c.name) AS k FROM named, unnest(columns) AS u(c)),
+edges AS (
+  SELECT DISTINCT s.object_id AS src, r.object_id AS dst FROM (SELECT object_id, unnest(sources) AS source FROM named) s
+  JOIN resolved r ON r.n = lower(s.source)
+), steps AS (
+  SELECT DISTINCT e.src, e.dst, a.k FROM edges e JOIN columns_of a ON a.object_id = e.src
+  JOIN columns_of b ON b.object_id = e.dst AND b.k = a.k
+), walk AS (
+  SELECT src, dst, k, 1 AS depth FROM steps
+  UNION
+  SELECT w.src, s.dst, w.k, w.depth + 1 FROM walk w JOIN steps s ON s.src = w.dst AND s.k = w.k WHERE w.depth < 60
+), copies AS (SELECT src, dst, k, min(depth) AS depth FROM walk WHERE src <> dst GROUP BY ALL)
+SELECT DISTINCT x.object_id, x.column_name, c.dst AS upstream_id, t.tag_key, t.tag_value, c.depth
+FROM copies c JOIN columns_of x ON x.object_id = c.src AND x.k = c.k AND x.live
+JOIN tg t ON t.object_id = c.dst AND lower(t.column_name) = c.k AND t.tag_key IN ('uc_pii', 'uc_geo')
+WHERE NOT EXISTS (SELECT 1 FROM tg o WHERE o.object_id = c.src AND lower(o.column_name) = c.k AND o.tag_key = t.tag_key)
+"""
+
 # Reference SQL (DuckDB): personal-data columns no mask policy protects.
 UNPROTECTED_SENSITIVE_SQL = TAG_CTES + """
 SELECT object_id, catalog_name, schema_name, object_name, column_name, tag_value FROM tc
@@ -161,6 +200,19 @@ def policy_bindings(spark: SparkSession, root: str) -> DataFrame:
     return tags.policy_bindings(read_table(spark, root, "access_policies"), *_tag_inputs(spark, root))
 
 
+def policy_function_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Policy functions whose argument type no longer matches the columns they are bound to."""
+    return tags.policy_function_drift(
+        policy_bindings(spark, root), states(spark, root), read_table(spark, root, "function_events")
+    )
+
+
+def untagged_copies(spark: SparkSession, root: str) -> DataFrame:
+    """Columns copied from tagged columns that masks and filters miss for want of the tag."""
+    in_force, objects = _tag_inputs(spark, root)
+    return lineage.untagged_copies(objects, in_force)
+
+
 def unprotected_sensitive_columns(spark: SparkSession, root: str) -> DataFrame:
     """Personal-data columns no column mask policy of their schema covers."""
     return tags.unprotected_sensitive_columns(
