@@ -7,10 +7,11 @@ from castellan.plans import comments, learned
 from castellan.plans import estate as estate_jobs
 from castellan.plans import quality
 from castellan.sources.event_logs import whole_log
+from castellan.sources.landing import read_table
 
 
 def test_restored_table_is_live_with_its_id(spark, sf001):
-    before = estate.object_states(whole_log(spark, sf001, "object_events"))
+    before = estate.object_states(read_table(spark, sf001, "object_events"))
     restored = estate_jobs.restore_table(spark, sf001).first()
     same = F.col("object_id") == restored["object_id"]
     assert estate.live_tables(before).where(same).isEmpty()
