@@ -183,6 +183,12 @@ def _grants_and_states(spark: SparkSession, root: str):
     return grants.current_grants(read_table(spark, root, "grant_events")), states(spark, root)
 
 
+def _within(objects: DataFrame, catalog: str, schema: str | None = None) -> DataFrame:
+    """The catalog and what lies in it, or in one schema of it, so that only grants on these are expanded."""
+    inside = objects.where(F.col("cat_key") == catalog.lower())
+    return inside if schema is None else inside.where((F.col("kind") == "CATALOG") | (F.col("sch_key") == schema.lower()))
+
+
 def most_granted_user(spark: SparkSession, root: str) -> str:
     """The active user named in the most grant events; ties go to the smaller name."""
     users = read_table(spark, root, "principals").where(
@@ -224,6 +230,7 @@ def table_privileges(spark: SparkSession, root: str, catalog: str | None = None,
     g, st = _grants_and_states(spark, root)
     if catalog is None or schema is None:
         catalog, schema = busiest_schema(st)
+    st = _within(st, catalog, schema)
     return grants.table_privileges(grants.inherited_privileges(g, st), st, catalog, schema)
 
 
@@ -233,6 +240,7 @@ def schema_privileges(spark: SparkSession, root: str, catalog: str | None = None
     g, st = _grants_and_states(spark, root)
     if catalog is None:
         catalog, _ = busiest_schema(st)
+    st = _within(st, catalog, schema)
     return grants.schema_privileges(grants.inherited_privileges(g, st), st, catalog, schema)
 
 
@@ -241,6 +249,7 @@ def show_grants(spark: SparkSession, root: str, catalog: str | None = None) -> D
     g, st = _grants_and_states(spark, root)
     if catalog is None:
         catalog, _ = busiest_schema(st)
+    st = _within(st, catalog)
     return grants.show_grants(grants.inherited_privileges(g, st), st, catalog)
 
 

@@ -4,6 +4,7 @@ import pytest
 
 from castellan.operators import grants
 from castellan.plans import access, governance
+from castellan.plans.estate import busiest_schema, states
 from tests.oracle import assert_same
 
 
@@ -36,3 +37,15 @@ def test_periods_open_once_and_end_at_the_next_revoke(spark):
     assert sorted(map(tuple, periods), key=lambda p: p[2]) == [
         ("ann", "SELECT", 2, 4), ("ann", "SELECT", 6, None), ("bob", "USE_SCHEMA", 7, None),
     ]
+
+
+def test_audits_of_one_place_list_all_that_reaches_it(spark, sf001):
+    objects = states(spark, sf001)
+    reach = grants.inherited_privileges(access.current_grants(spark, sf001), objects)
+    catalog, schema = busiest_schema(objects)
+    for listed, whole in [
+        (access.table_privileges(spark, sf001), grants.table_privileges(reach, objects, catalog, schema)),
+        (access.schema_privileges(spark, sf001), grants.schema_privileges(reach, objects, catalog)),
+        (access.show_grants(spark, sf001), grants.show_grants(reach, objects, catalog)),
+    ]:
+        assert sorted(map(repr, listed.collect())) == sorted(map(repr, whole.collect())) != []
