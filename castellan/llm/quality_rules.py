@@ -6,9 +6,15 @@ those of the same language and source that passed the fixed ones: its share of
 symbols, repeated lines and repeated words and its mean word length must not
 lie far outside the middle half of the group's values.
 
-The quartiles come from quantile sketches, one per rule, language and source.
-Sketches merge, so a group with few texts takes the thresholds of its language,
-and a small language those of all texts, without reading anything again.
+The quartiles come from quantile sketches, one per rule, language and source. A
+group of few texts says little about what is usual there, so a few texts typical
+of its language join it, and texts typical of the whole table join each language.
+They hardly move a large group's limits. In a small one they keep an outlier from
+setting its own limits, while a few clean texts that are alike in being unusual
+still stretch the limits to themselves. Word length is a trait of the language, so
+no language's limits take in the word lengths of others. All limits are wider the
+fewer texts they rest on. A lone text can't show whether its source is unusual or
+the text is bad: it is judged by its language.
 
 Defined results for odd input: a null or empty text has no words and fails;
 null languages and sources are groups of their own; repeated rows get equal
@@ -27,7 +33,7 @@ from castellan.llm.texts import SPACE, bind, packed, with_results
 from castellan.session import materialize
 
 BASE = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
-#: Rule: how far beyond a quartile a value may lie, whatever the group's spread.
+#: Rule: how far beyond a quartile a value may lie at least, whatever the group's spread.
 SLACK = {"symbols_per_word": 0.1, "dup_line_share": 0.4, "repeat_share": 0.35, "word_length": 1.0}
 
 
@@ -100,42 +106,49 @@ def rule_values() -> dict[str, Column]:
     }
 
 
-def thresholds(measured: DataFrame, lang: str = "lang", source: str = "source", min_texts: int = 100) -> DataFrame:
-    """Per language and source, the quartiles of each rule: ``<rule>_quartiles``.
+def thresholds(measured: DataFrame, lang: str = "lang", source: str = "source", typical_texts: int = 4) -> DataFrame:
+    """Per language and source, the quartiles of each rule, ``<rule>_quartiles``, and how many ``texts`` they rest on.
 
-    Groups with fewer than ``min_texts`` texts past the fixed rules use wider groups' quartiles.
+    ``typical_texts`` texts that stand for the wider group count among each group's own.
     """
     sketches = materialize(
         measured.groupBy(F.col(lang).alias("of_lang"), F.col(source).alias("of_source")).agg(
-            F.count_if(~F.col("base_failed")).alias("texts"),
             *[
                 F.kll_sketch_agg_double(F.when(~F.col("base_failed"), value.cast("double"))).alias(rule)
                 for rule, value in rule_values().items()
-            ],
+            ]
         )
     )
 
-    def merged(groups: GroupedData) -> DataFrame:
-        return groups.agg(
-            F.sum("texts").alias("wider_texts"), *[F.kll_merge_agg_double(rule).alias(f"wider_{rule}") for rule in SLACK]
-        )
+    def quantiles(rule: str, shares: list[float]) -> Column:
+        some = F.kll_sketch_get_n_double(rule) > 0
+        return F.when(some, F.kll_sketch_get_quantile_double(F.col(rule), F.array(*[F.lit(share) for share in shares])))
 
-    def widened(groups: DataFrame) -> DataFrame:
-        few = F.col("texts") < min_texts
-        return groups.select(
-            "of_lang", "of_source",
-            F.when(few, F.col("wider_texts")).otherwise(F.col("texts")).alias("texts"),
-            *[F.when(few, F.col(f"wider_{rule}")).otherwise(F.col(rule)).alias(rule) for rule in SLACK],
+    def merged(groups: GroupedData) -> DataFrame:
+        return groups.agg(*[F.kll_merge_agg_double(rule).alias(rule) for rule in SLACK])
+
+    def typical(groups: DataFrame, *keys: str) -> DataFrame:
+        """Sketches of evenly spaced quantiles: ``typical_<rule>``."""
+        shares = [(i + 0.5) / typical_texts for i in range(typical_texts)]
+        spaced = groups.select(*keys, *[quantiles(rule, shares).alias(rule) for rule in SLACK])
+        texts = spaced.select(*keys, F.explode_outer(F.arrays_zip(*SLACK)).alias("text"))
+        return texts.groupBy(*keys).agg(*[F.kll_sketch_agg_double(f"text.{rule}").alias(f"typical_{rule}") for rule in SLACK])
+
+    overall = typical(merged(sketches.groupBy())).first()  # one row of sketches of a few values
+    languages = merged(sketches.groupBy(F.col("of_lang").alias("wider_lang"))).select(
+        "wider_lang", "word_length",
+        *[F.kll_sketch_merge_double(rule, F.lit(overall[f"typical_{rule}"])).alias(rule) for rule in SLACK if rule != "word_length"],
+    )
+    joined = sketches.join(typical(languages, "wider_lang"), F.col("of_lang").eqNullSafe(F.col("wider_lang")))
+    complete = joined.select(
+        "of_lang", "of_source", *[F.kll_sketch_merge_double(rule, f"typical_{rule}").alias(rule) for rule in SLACK]
+    )
+    return materialize(
+        complete.select(
+            "of_lang", "of_source", F.kll_sketch_get_n_double("word_length").alias("texts"),
+            *[quantiles(rule, [0.25, 0.75]).alias(f"{rule}_quartiles") for rule in SLACK],
         )
-
-    languages = merged(sketches.groupBy(F.col("of_lang").alias("wider_lang")))
-    by_language = widened(sketches.join(languages, F.col("of_lang").eqNullSafe(F.col("wider_lang"))))
-    overall = merged(sketches.groupBy()).first()  # one row of sketches of a few kilobytes
-    complete = widened(by_language.select("*", *[F.lit(value).alias(name) for name, value in overall.asDict().items()]))
-    quartiles = lambda rule: F.when(
-        F.col("texts") > 0, F.kll_sketch_get_quantile_double(F.col(rule), F.array(F.lit(0.25), F.lit(0.75)))
     )
-    return materialize(complete.select("of_lang", "of_source", *[quartiles(rule).alias(f"{rule}_quartiles") for rule in SLACK]))
 
 
 def judge(measured: DataFrame, limits: DataFrame, lang: str = "lang", source: str = "source", spreads: float = 3.0) -> DataFrame:
@@ -145,7 +158,8 @@ def judge(measured: DataFrame, limits: DataFrame, lang: str = "lang", source: st
 
     def within(rule: str, value: Column) -> Column:
         low, high = F.get(f"{rule}_quartiles", F.lit(0)), F.get(f"{rule}_quartiles", F.lit(1))
-        room = F.greatest(spreads * (high - low), F.lit(SLACK[rule]))
+        unsure = 1 / F.sqrt("texts")  # a quartile's standard error, in spreads
+        room = F.greatest(spreads * (high - low), F.lit(SLACK[rule])) * (1 + unsure)
         return F.coalesce(value.between(low - room, high + room), F.lit(True))
 
     passed = reduce(lambda a, b: a & b, (within(rule, value) for rule, value in rule_values().items()))

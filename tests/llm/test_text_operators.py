@@ -54,6 +54,21 @@ def test_quality_rules_drop_only_outliers(spark):
     assert [r["doc_id"] for r in judged.where("not kept").collect()] == [1000]
 
 
+def test_clean_texts_of_small_groups_are_kept(spark):
+    def texts(n, lang, source, letters, mark=""):
+        # Made-up words of about the given length.
+        words = lambda i: (f"{w + 100 * i:0{letters + (w + i) % 3}}{mark}" for w in range(80))
+        return [(" ".join(words(i)), lang, source) for i in range(n)]
+
+    clean = (texts(800, "en", "web", 5) + texts(99, "fi", "web", 11) + texts(100, "et", "web", 11) + texts(1, "hu", "web", 12)
+             + texts(9, "en", "code", 5, "|") + texts(1, "en", "diary", 5))
+    noisy = texts(1, "en", "forum", 5, "###") + texts(1, "et", "forum", 11, "###")
+    rows = [(*row, True) for row in clean] + [(*row, False) for row in noisy]
+    measured = quality_rules.measure(spark.createDataFrame(rows, "text string, lang string, source string, clean boolean"))
+    judged = quality_rules.judge(measured, quality_rules.thresholds(measured))
+    assert judged.where("kept != clean").groupBy("lang", "source").count().collect() == []
+
+
 def test_shared_lines_match_sql(spark, sf001):
     assert_same(jobs.shared_line_removal(spark, sf001), sf001, jobs.SHARED_LINES_SQL)
 
