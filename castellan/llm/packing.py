@@ -7,7 +7,8 @@ that any packing of a group needs. A group that meets its bound is settled,
 except for its emptiest sequence; a group with a gap gives up every sequence that
 has room left. Given-up sequences are dealt anew to fewer groups, so documents
 change places between groups, and packed again; a group keeps its former
-sequences unless the new packing needs fewer.
+sequences unless the new packing needs fewer. This goes on until one group is left
+or a turn neither saves a sequence nor settles a piece.
 
 Defined results for odd input: a null or empty text is only its end mark; repeated
 rows are packed as often as they occur; an empty table gives an empty result;
@@ -18,6 +19,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from functools import lru_cache, reduce
+from itertools import count
 from math import ceil
 from pathlib import Path
 
@@ -142,12 +144,12 @@ def repacking(capacity: int, turn: int) -> Callable[[tuple, pd.DataFrame], pd.Da
     """``repack`` for a group of one turn, with sequence ids that no other group uses."""
 
     def pack_group(name: tuple, group: pd.DataFrame) -> pd.DataFrame:
-        return repack(group.drop(columns="group"), capacity, (turn << 56) + (int(name[0]) << 24))
+        return repack(group.drop(columns="group"), capacity, (turn << 48) + (int(name[0]) << 24))
 
     return pack_group
 
 
-def pack(pieces: DataFrame, capacity: int = 2048, group_size: int = 50_000, rounds: int = 4) -> DataFrame:
+def pack(pieces: DataFrame, capacity: int = 2048, group_size: int = 50_000) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` (tokens before the piece in its sequence) to pieces with a ``length``."""
     placed = materialize(pieces.withColumn("row_id", F.monotonically_increasing_id()))
     full = F.col("length") >= capacity
@@ -156,17 +158,25 @@ def pack(pieces: DataFrame, capacity: int = 2048, group_size: int = 50_000, roun
         "row_id", "length", F.lit(None).cast("long").alias("sequence_id"), F.lit(None).cast("long").alias("offset")
     )
     schema = "row_id long, length long, sequence_id long, offset long, given_up boolean"
-    for turn in range(rounds):
-        groups = max(1, ceil(waiting.count() / group_size))
+    pieces, sequences = waiting.count(), None
+    for turn in count():
+        groups = max(1, ceil(pieces / group_size))
 
         # Whole sequences move together, so that a group can tell whether it needs fewer.
         together = F.coalesce("sequence_id", "row_id")
         dealt = waiting.withColumn("group", F.pmod(F.xxhash64(together, F.lit(turn)), groups))
         packed_groups = materialize(dealt.groupBy("group").applyInPandas(repacking(capacity, turn), schema))
-        last = groups == 1 or turn == rounds - 1
+        first = F.col("offset") == 0  # one piece of each sequence
+        after = packed_groups.agg(
+            F.count_if(first).alias("sequences"),
+            F.count_if("given_up").alias("pieces_left"),
+            F.count_if(first & F.col("given_up")).alias("sequences_left"),
+        ).first()
+        last = groups == 1 or (after["sequences"], after["pieces_left"]) == (sequences, pieces)
         done = packed_groups if last else packed_groups.where(~F.col("given_up"))
         settled.append(done.select("row_id", "sequence_id", "offset"))
         if last:
             break
         waiting = packed_groups.where("given_up").drop("given_up")
+        pieces, sequences = after["pieces_left"], after["sequences_left"]
     return placed.join(reduce(DataFrame.unionByName, settled), "row_id").drop("row_id")

@@ -93,6 +93,14 @@ def test_packing_in_several_groups_and_of_odd_rows(spark):
     assert packing.pack(packing.token_pieces(odd, jobs.word_tokenizer())).agg(F.min("length"), F.count("*")).first() == (1, 4)
 
 
+def test_packing_goes_on_while_it_saves_sequences(spark):
+    lengths = [200 + i * 104729 % 301 for i in range(600)]
+    pieces = spark.range(0, 600, 1, 1).select((200 + F.col("id") * 104729 % 301).alias("length"))
+    sequences = packing.pack(pieces, capacity=1000, group_size=30).select("sequence_id").distinct().count()
+    in_one_group = packing.best_fit_decreasing(np.array(lengths), 1000)[0].max() + 1
+    assert sequences <= in_one_group + 2
+
+
 def test_dual_feasible_bound_beats_the_sum():
     assert packing.fewest_bins(np.array([60] * 10), 100) == 10
     assert packing.fewest_bins(np.array([34] * 10), 100) == 5
