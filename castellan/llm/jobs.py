@@ -11,7 +11,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from castellan.llm import line_dedup, mixing, ngram_join, packing, quality_rules, sharding, toxicity, vector_search, warc
+from castellan.llm import (
+    language_id, lexical_search, line_dedup, mixing, ngram_join, packing, quality_rules, sharding, toxicity, vector_search, warc, whitening,
+)
 from castellan.llm.texts import word_count
 from castellan.session import job_folder, materialize
 
@@ -125,3 +127,45 @@ def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
     """Every document's group of texts that share 85 percent of their four-word runs, directly or through others."""
     return ngram_join.near_duplicates(table(spark, root, "documents"), shingle_words=4, percent=85)
+
+
+def predicted_languages(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's language, by a model that never saw the held-out quarter."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    documents = table(spark, root, "documents").select("doc_id", "text", "lang", held_out.alias("held_out"))
+    model = language_id.fit(documents.where("NOT held_out"))
+    return language_id.predict(documents.select("doc_id", "held_out", "text"), model).drop("text")
+
+
+def whitened_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The four leading whitened components of every embedding."""
+    return whitening.whiten(table(spark, root, "embeddings"))
+
+
+#: What best_matching_documents returns.
+BEST_MATCHES_SQL = r"""
+WITH words AS (
+    SELECT doc_id, unnest(regexp_extract_all(text, '[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+')) AS word FROM documents
+), counts AS (
+    SELECT doc_id, translate(word, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS term, count(*) AS tf FROM words GROUP BY ALL
+), sizes AS (
+    SELECT doc_id, sum(tf)::BIGINT AS n FROM counts GROUP BY ALL
+), corpus AS (
+    SELECT count(*) AS texts, sum(n)::BIGINT AS terms FROM sizes
+), weights AS (
+    SELECT term, floor(1000 * ln((2 * texts + 2)::DOUBLE / (2 * count(*) + 1)))::BIGINT AS w FROM counts, corpus GROUP BY term, texts
+), asked AS (
+    SELECT DISTINCT item_id, translate(word, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS term
+    FROM (SELECT item_id, unnest(regexp_extract_all(text, '[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+')) AS word FROM benchmark)
+), scores AS (
+    SELECT item_id, doc_id, sum(w * ((1000000000 * tf) // (1000 * tf + 8 * (10 + (90 * n * texts) // terms))))::BIGINT AS score
+    FROM asked JOIN weights USING (term) JOIN counts USING (term) JOIN sizes USING (doc_id), corpus GROUP BY ALL
+)
+SELECT item_id, row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id)::INT AS rank, doc_id, score
+FROM scores WHERE score > 0 QUALIFY rank <= 10
+"""
+
+
+def best_matching_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The ten documents that match every benchmark item best, by weighted words in common."""
+    return lexical_search.best_matches(table(spark, root, "documents"), table(spark, root, "benchmark"))
