@@ -26,7 +26,8 @@ def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
     """Every document's toxicity score, by a model that never saw the held-out fifth's labels."""
     documents = table(spark, root, "documents").select("doc_id", "text")
     labels = table(spark, root, "labels").select("doc_id", "toxic").where(~toxicity.held_out("doc_id"))
-    model = toxicity.fit(documents.join(labels, "doc_id"))
+    chosen = materialize(toxicity.balanced_sample(labels))  # so that only their texts have to be fetched
+    model = toxicity.fit(documents.join(chosen, "doc_id"))
     return toxicity.score(documents, model).select("doc_id", toxicity.held_out("doc_id").alias("held_out"), "score", "predicted")
 
 

@@ -33,6 +33,8 @@ from castellan.session import materialize
 NGRAM_LENGTHS = (3, 4, 5)
 #: Words whose scores a task remembers; beyond it, the memory starts afresh.
 REMEMBERED_WORDS = 1_000_000
+#: Characters of a word looked at together; only text without spaces has longer ones.
+LONGEST_WORD = 1_000
 
 
 @dataclass(frozen=True)
@@ -50,7 +52,13 @@ def word_ngrams(word: str) -> set[str]:
 
 
 def distinct_words(text: str | None) -> set[str]:
-    return set((text or "").lower().split())
+    """A text's words in lower case; a longer one than ``LONGEST_WORD`` counts as several that overlap."""
+    words = set((text or "").lower().split())
+    if long := [word for word in words if len(word) > LONGEST_WORD]:
+        words.difference_update(long)
+        step = LONGEST_WORD - NGRAM_LENGTHS[-1] + 1
+        words.update(word[i : i + LONGEST_WORD] for word in long for i in range(0, len(word), step))
+    return words
 
 
 class WordScores(dict):
@@ -67,6 +75,13 @@ class WordScores(dict):
         return part
 
 
+def balanced_sample(labels: DataFrame, label: str = "toxic", per_class: int = 5_000, seed: int = 17) -> DataFrame:
+    """About ``per_class`` rows of either class (label 1 and 0), chosen at random; all of them if there are fewer."""
+    known = labels.where(F.col(label).isin(0, 1))
+    sizes = {r["label"]: r["count"] for r in known.groupBy(F.col(label).alias("label")).count().collect()}
+    return known.sampleBy(label, {k: min(1.0, per_class / n) for k, n in sizes.items()}, seed)
+
+
 def fit(
     texts: DataFrame,
     text: str = "text",
@@ -80,22 +95,17 @@ def fit(
 ) -> ToxicityModel:
     """Learn a model from labelled texts (label 1: toxic, 0: not; others are left out).
 
-    At most about ``sample_per_class`` texts of each class are used, chosen at random.
+    At most about ``sample_per_class`` texts of each class are used, chosen at random. To spare
+    reading all texts, pass only those whose labels ``balanced_sample`` has drawn.
     ``min_texts`` is the least number of sampled texts that must hold an n-gram,
     ``min_ratio`` the least absolute log-count ratio of a feature, and ``min_errors`` how many
     of its standard errors that ratio must be, so that chance finds in few texts don't count.
     """
-    labelled = texts.where(F.col(label).isin(0, 1)).select(
-        F.col(text).alias("text"), F.col(label).cast("int").alias("label")
-    )
-    sizes = {r["label"]: r["count"] for r in labelled.groupBy("label").count().collect()}
-    if len(sizes) < 2:
-        share = 1.0 if 1 in sizes else 0.0
-        return ToxicityModel({}, 30.0 if share else -30.0)
-    shares = {k: min(1.0, sample_per_class / n) for k, n in sizes.items()}
-    sample = materialize(
-        labelled.sampleBy("label", shares, seed)
-    )
+    labelled = texts.select(F.col(text).alias("text"), F.col(label).cast("int").alias("label"))
+    sample = materialize(balanced_sample(labelled, "label", sample_per_class, seed))
+    counts = {r["label"]: r["count"] for r in sample.groupBy("label").count().collect()}
+    if len(counts) < 2:
+        return ToxicityModel({}, 30.0 if 1 in counts else -30.0)
 
     def document_ngrams(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -103,9 +113,8 @@ def fit(
                 grams = set().union(*map(word_ngrams, distinct_words(value)))
                 yield pd.DataFrame({"ngram": list(grams), "toxic": toxic})
 
-    counts = {r["label"]: r["count"] for r in sample.groupBy("label").count().collect()}
     toxic, other = F.sum("toxic") + 1, F.sum(1 - F.col("toxic")) + 1
-    ratio_of_shares = (toxic / (counts.get(1, 0) + 2)) / (other / (counts.get(0, 0) + 2))
+    ratio_of_shares = (toxic / (counts[1] + 2)) / (other / (counts[0] + 2))
     ratios = (
         sample.mapInPandas(document_ngrams, "ngram string, toxic int")
         .groupBy("ngram")
