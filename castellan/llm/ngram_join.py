@@ -9,7 +9,7 @@ smallest id it is linked with, directly or through others.
    so texts meet in a tile for each such hash. No similar pair is missed.
 3. In a tile, texts are compared within bands of similar size by bitmaps of their
    hashes: each bit that only one text has set is a hash the other lacks, which
-   bounds the overlap from above. Bitmaps are wider in bands of longer texts.
+   bounds the overlap from above. Bitmaps are wider in bands of longer texts and in the last turn.
 4. What may still be similar is compared exactly, by intersecting sorted arrays.
 
 Texts known to be connected needn't be compared again. So the first turns only propose
@@ -57,9 +57,9 @@ def shingle_set(text: str | None, words: int) -> np.ndarray:
     return ordered[np.append(True, ordered[1:] != ordered[:-1])]
 
 
-def bitmap(hashes: np.ndarray) -> bytes:
-    """A bit for each hash, in a power of two of at least one bit per hash."""
-    bits = np.zeros(max(1024, 1 << (len(hashes) - 1).bit_length()), bool)
+def bitmap(hashes: np.ndarray, bits_per_hash: int = 1) -> bytes:
+    """A bit for each hash, in a power of two of at least ``bits_per_hash`` bits for each."""
+    bits = np.zeros(max(1024, 1 << (bits_per_hash * len(hashes) - 1).bit_length()), bool)
     bits[hashes & (len(bits) - 1)] = True
     return np.packbits(bits, bitorder="little").tobytes()
 
@@ -131,18 +131,26 @@ def remaining_pairs(possible: np.ndarray, groups: np.ndarray) -> Iterator[tuple[
     yield from np.argwhere(np.triu(possible & (groups[:, None] != groups))).tolist()
 
 
-#: How each turn chooses pairs, and whether its tiles bring all texts together that share a hash.
-TURNS = [(connecting_pairs, False), (connecting_pairs, False), (connecting_pairs, True), (remaining_pairs, True)]
+#: How each turn chooses pairs, whether its tiles bring all texts together that share a hash, and the
+#: bits per hash of its bitmaps. The last turn names every pair that may be similar, so its bitmaps
+#: have the room to tell nearly all others apart; few texts are left for it.
+TURNS = [(connecting_pairs, False, 1), (connecting_pairs, False, 1), (connecting_pairs, True, 1), (remaining_pairs, True, 8)]
 
 
 def proposals(tiles: DataFrame, percent: int, choose: Callable) -> DataFrame:
-    """The pairs chosen in each tile: a, b."""
+    """The pairs chosen in each tile: a, b.
+
+    Near copies meet in many tiles. Where the texts' hashes are given as ``met``, a pair
+    counts only in the tile of the smallest hash that both have.
+    """
 
     def propose(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             pairs = []
-            for ids, sizes, groups, bitmaps in batch[["ids", "sizes", "groups", "bitmaps"]].itertuples(index=False):
-                pairs += [(ids[a], ids[b]) for a, b in choose(possible_pairs(sizes, bitmaps, percent), groups)]
+            for hash_, ids, sizes, groups, bitmaps, mets in batch[["hash", "ids", "sizes", "groups", "bitmaps", "mets"]].itertuples(index=False):
+                smaller = [frozenset(met[met < hash_].tolist()) for met in mets]
+                chosen = choose(possible_pairs(sizes, bitmaps, percent), groups)
+                pairs += [(ids[a], ids[b]) for a, b in chosen if smaller[a].isdisjoint(smaller[b])]
             yield pd.DataFrame(pairs, columns=["a", "b"])
 
     pairs = tiles.mapInPandas(propose, "a long, b long")
@@ -169,7 +177,7 @@ def with_groups(texts: DataFrame, components: DataFrame) -> DataFrame:
 
 
 def tiles_of(meetings: DataFrame, signatures: DataFrame, components: DataFrame, tile_texts: int, complete: bool) -> DataFrame:
-    """Tiles of texts from two or more components: ids, sizes, groups and bitmaps.
+    """Tiles of texts from two or more components: hash, ids, sizes, groups, bitmaps and mets.
 
     If ``complete``, texts meet for every hash they share, and a hash with more than
     ``tile_texts`` texts gets a tile for each two parts of them. Otherwise, each text goes to
@@ -194,12 +202,13 @@ def tiles_of(meetings: DataFrame, signatures: DataFrame, components: DataFrame,
     placed = dealt.select("hash", F.explode(every).alias("tile"), "id", "group")
     members = placed.groupBy("hash", "tile").agg(F.array_sort(F.collect_set(F.struct("id", "group"))).alias("members"))
     # Near copies meet for many hashes; one tile for the same texts is enough.
-    distinct = materialize(members.select("members").distinct().withColumn("tile", F.monotonically_increasing_id()))
+    distinct = members.groupBy("members").agg(F.min("hash").alias("hash"))
+    distinct = materialize(distinct.withColumn("tile", F.monotonically_increasing_id()))
     return (
-        distinct.select("tile", F.inline("members"))
+        distinct.select("tile", "hash", F.inline("members"))
         .join(signatures, "id")
-        .groupBy("tile")
-        .agg(*[F.collect_list(c).alias(f"{c}s") for c in ("id", "size", "group", "bitmap")])
+        .groupBy("tile", "hash")
+        .agg(*[F.collect_list(c).alias(f"{c}s") for c in ("id", "size", "group", "bitmap", "met")])
     )
 
 
@@ -222,6 +231,14 @@ def near_duplicates(
         for batch in batches:
             yield pd.DataFrame({"id": batch["id"], "set": [shingle_set(value, shingle_words) for value in batch["text"]]})
 
+    def widen(bits_per_hash: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+        def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            for batch in batches:
+                sets = [shingle_set(value, shingle_words) for value in batch["text"]]
+                yield pd.DataFrame({"id": batch["id"], "size": [len(s) for s in sets], "bitmap": [bitmap(s, bits_per_hash) for s in sets]})
+
+        return sign
+
     spark = documents.sparkSession
     with temporary_stages(spark) as keep:
         texts = documents.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text")).dropna(subset="id")
@@ -234,11 +251,15 @@ def near_duplicates(
         shared = materialize(heads.groupBy("hash").agg(F.count("*").alias("texts")).where("texts > 1").select("hash"))
         meetings = materialize(heads.join(shared, "hash"))
         meeting = materialize(meetings.select("id").distinct())
-        signatures = materialize(described.join(meeting, "id").select("id", "size", "bitmap"))
+        signatures = materialize(described.join(meeting, "id").select("id", "size", "bitmap", F.array().cast("array<long>").alias("met")))
 
         links = spark.createDataFrame([], "a long, b long")
         components = spark.createDataFrame([], "id long, component long")
-        for choose, complete in TURNS:
+        for choose, complete, bits_per_hash in TURNS:
+            if bits_per_hash > 1:
+                met = materialize(meetings.groupBy("id").agg(F.collect_set("hash").alias("met")))
+                wide = texts.join(met.select("id"), "id").mapInPandas(widen(bits_per_hash), "id long, size long, bitmap binary")
+                signatures = materialize(wide.join(met, "id"))
             tiles = tiles_of(meetings, signatures, components, tile_texts, complete)
             pairs = materialize(proposals(tiles, percent, choose))
             paired = materialize(with_groups(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), components))

@@ -3,6 +3,7 @@
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 from castellan.llm import jobs, line_dedup, ngram_join, quality_rules, toxicity
 from pyspark.sql import functions as F
@@ -96,6 +97,21 @@ def test_toxicity_of_odd_rows(spark):
     assert scored == {i: int(i == 8) for i in range(len(ODD_TEXTS))}
 
 
+def test_toxicity_scores_are_sums_over_ngrams(spark):
+    weights = {" ba": 0.7, "bad": 1.1, "ad ": -0.4, "badly": 0.9, "zzz": 0.3}
+    texts = ["Bad badly BAD", "", None, "nothing", "z" * 5_000, "sad\tbaddie"]
+    model = toxicity.ToxicityModel(weights, -1.0)
+    found = toxicity.score(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), model).collect()
+    for row in found:
+        if row["doc_id"] != 4:
+            words = {f" {word} " for word in (texts[row["doc_id"]] or "").lower().split()}
+            margin = sum(weight for gram, weight in weights.items() for word in words if gram in word) - 1
+            assert row["score"] == pytest.approx(1 / (1 + np.exp(-margin)))
+    assert max(map(len, toxicity.distinct_words("ab" * 100_000))) == toxicity.LONGEST_WORD
+    unlabelled = spark.createDataFrame([(1, "x", None)], "doc_id long, text string, toxic int")
+    assert toxicity.fit(unlabelled).weights == toxicity.fit(unlabelled.limit(0)).weights == {}
+
+
 def components_by_hand(texts, words, percent):
     """Union of all pairs that are similar enough."""
     sets = {}
@@ -126,3 +142,18 @@ def test_near_duplicates_match_all_pairs(spark, tile_texts):
     found = ngram_join.near_duplicates(documents, shingle_words=4, percent=85, tile_texts=tile_texts)
     assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in found.collect()} == components_by_hand(texts, 4, 85)
     assert ngram_join.near_duplicates(documents.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("size", [300, 1000, 1030, 5000])
+def test_wide_bitmaps_pass_similar_sets_only(size):
+    """Of sets that share 80 percent, almost no pair is proposed at a limit of 85; of those that share 86, all are."""
+    draw = np.random.default_rng(size)
+    fresh = lambda n: draw.integers(-(2**62), 2**62, n)
+
+    def proposed(percent):
+        common = 2 * percent * size // (100 + percent)  # shared by each two sets of this size
+        shared = fresh(common)
+        sets = [np.sort(np.append(shared, fresh(size - common))) for _ in range(40)]
+        return ngram_join.possible_pairs(np.full(40, size), [ngram_join.bitmap(s, 8) for s in sets], 85).sum() - 40
+
+    assert proposed(80) <= 40 * 39 // 100 and proposed(86) == 40 * 39
