@@ -58,6 +58,15 @@ def define_function(spark: SparkSession, name: str, params: str, body: str) -> N
     spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {_quoted(name)}({params}) RETURN {body}")
 
 
+def define_mask(spark: SparkSession, name: str, text: str, exempt_group: str = HR_GROUP) -> None:
+    """Define a mask for policies under a three-part name: ``text`` for readers outside ``exempt_group``."""
+    quoted = text.replace("\\", "\\\\").replace("'", "\\'")
+    define_function(
+        spark, name, "value STRING, reader_groups ARRAY<STRING>",
+        f"IF(array_contains(reader_groups, '{exempt_group}'), value, '{quoted}')",
+    )
+
+
 def defined_rule(spark: SparkSession, name: str) -> Rule | None:
     """The rule that calls a function made with ``define_function``; None if there is none of that name."""
     if not spark.catalog.functionExists(_quoted(name)):

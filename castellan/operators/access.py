@@ -13,6 +13,8 @@ That keeps the work proportional to the grants, not to users times tables.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -108,16 +110,21 @@ def read_basis(grants: DataFrame, states: DataFrame) -> tuple[DataFrame, DataFra
     return objects, on_objects
 
 
-def table_reader_counts(grants: DataFrame, states: DataFrame, principals: DataFrame,
-                        memberships: DataFrame) -> DataFrame:
-    """For every live table: how many users can read it, and whether everyone can.
+@dataclass(frozen=True)
+class ReadSources:
+    """Where reading comes from, with catalog use, schema use and schema-wide SELECT as bits 1, 2 and 4."""
 
-    Per schema, each explicitly covered user gets three bits (catalog use,
-    schema use, schema-wide SELECT) from grants on the catalog and schema and
-    from ownership; grants to everyone become per-schema flags. Table-level
-    SELECT (direct grants and table owners) is added per table only for users
-    the schema level does not already count.
-    """
+    users: DataFrame  # user
+    cover: DataFrame  # grantee, user: whom a grant covers, everyone excluded
+    tables: DataFrame  # object_id, cat_key, sch_key of live tables
+    pairs: DataFrame  # cat_key, sch_key, user, _b: bits held by name, through groups or as an owner
+    everyone: DataFrame  # cat_key, sch_key, _e: bits held by everyone
+    table_everyone: DataFrame  # object_id, _e_t: tables with SELECT for everyone
+    direct_users: DataFrame  # object_id, user, cat_key, sch_key: SELECT on single tables
+
+
+def read_sources(grants: DataFrame, states: DataFrame, principals: DataFrame, memberships: DataFrame) -> ReadSources:
+    """The bits of every schema and explicitly covered user, and what is granted on single tables."""
     users = materialize(users_of(principals))
     cover = materialize(grantee_users(users, memberships))
     objects, on_objects = read_basis(grants, states)
@@ -160,6 +167,41 @@ def table_reader_counts(grants: DataFrame, states: DataFrame, principals: DataFr
         .groupBy("cat_key", "sch_key", "user")
         .agg(F.bit_or("_bit").alias("_b"))
     )
+    table_direct = on_objects.where(
+        (F.col("level") == "TABLE") & (F.col("privilege_type") == "SELECT")
+    ).select("object_id", "grantee")
+    table_everyone = (
+        table_direct.where(F.col("grantee") == EVERYONE).select("object_id").distinct()
+        .withColumn("_e_t", F.lit(True))
+    )
+    direct_users = (
+        table_direct.join(cover, "grantee").select("object_id", "user")
+        .unionByName(tables.select("object_id", F.col("_owner").alias("user")).join(users, "user", "left_semi"))
+        .distinct()
+        .join(tables.select("object_id", "cat_key", "sch_key"), "object_id")
+    )
+    return ReadSources(users, cover, tables, pairs, everyone, table_everyone, direct_users)
+
+
+def table_reader_counts(grants: DataFrame, states: DataFrame, principals: DataFrame,
+                        memberships: DataFrame) -> DataFrame:
+    """For every live table: how many users can read it, and whether everyone can.
+
+    Per schema, each explicitly covered user gets three bits (catalog use,
+    schema use, schema-wide SELECT) from grants on the catalog and schema and
+    from ownership; grants to everyone become per-schema flags. Table-level
+    SELECT (direct grants and table owners) is added per table only for users
+    the schema level does not already count.
+    """
+    return reader_counts(read_sources(grants, states, principals, memberships))
+
+
+def reader_counts(sources: ReadSources, among: DataFrame | None = None) -> DataFrame:
+    """The readers of every live table; with ``among`` (a column ``user``), only those listed there count."""
+    users, tables, pairs, everyone = sources.users, sources.tables, sources.pairs, sources.everyone
+    table_everyone, direct_users = sources.table_everyone, sources.direct_users
+    if among is not None:
+        users, pairs, direct_users = (df.join(among, "user", "left_semi") for df in (users, pairs, direct_users))
     all_users = users.agg(F.count(F.lit(1)).alias("_n")).scalar()
 
     e = F.coalesce(F.col("_e"), F.lit(0))
@@ -175,19 +217,6 @@ def table_reader_counts(grants: DataFrame, states: DataFrame, principals: DataFr
     )
     schema_stats = everyone.join(per_schema, ["cat_key", "sch_key"], "full_outer")
 
-    table_direct = on_objects.where(
-        (F.col("level") == "TABLE") & (F.col("privilege_type") == "SELECT")
-    ).select("object_id", "grantee")
-    table_everyone = (
-        table_direct.where(F.col("grantee") == EVERYONE).select("object_id").distinct()
-        .withColumn("_e_t", F.lit(True))
-    )
-    direct_users = (
-        table_direct.join(cover, "grantee").select("object_id", "user")
-        .unionByName(tables.select("object_id", F.col("_owner").alias("user")).join(users, "user", "left_semi"))
-        .distinct()
-        .join(tables.select("object_id", "cat_key", "sch_key"), "object_id")
-    )
     extra = (
         direct_users.join(pairs, ["cat_key", "sch_key", "user"], "left")
         .join(everyone, ["cat_key", "sch_key"], "left")
@@ -218,6 +247,20 @@ def table_reader_counts(grants: DataFrame, states: DataFrame, principals: DataFr
     )
 
 
+def readers_among(pairs: DataFrame, sources: ReadSources) -> DataFrame:
+    """Those of the (object_id, user) ``pairs`` in which the user can read the table."""
+    joined = (
+        pairs.join(sources.tables.select("object_id", "cat_key", "sch_key"), "object_id")
+        .join(sources.pairs, ["cat_key", "sch_key", "user"], "left")
+        .join(sources.everyone, ["cat_key", "sch_key"], "left")
+        .join(sources.table_everyone, "object_id", "left")
+        .join(sources.direct_users.select("object_id", "user", F.lit(True).alias("_direct")), ["object_id", "user"], "left")
+    )
+    bits = F.coalesce("_e", F.lit(0)).bitwiseOR(F.coalesce("_b", F.lit(0)))
+    selects = (bits.bitwiseAND(F.lit(4)) != 0) | F.coalesce("_e_t", "_direct", F.lit(False))
+    return joined.where((bits.bitwiseAND(F.lit(3)) == 3) & selects).select("object_id", "user")
+
+
 def user_access(grants: DataFrame, states: DataFrame, memberships: DataFrame, login: str,
                 object_ids: list[str] | None = None) -> DataFrame:
     """For one login: every live table where it holds some prerequisite, and what is missing.

@@ -109,7 +109,11 @@ def governed_read(df: DataFrame, object_id: str, reader: str, state: GovernanceS
         missing = check[0]["missing"] if check else "USE_CATALOG"
         raise AccessDenied(f"{reader} cannot read {object_id}: missing {missing}")
 
-    groups = reader_groups(state.memberships, reader)
+    return under_policies(df, object_id, reader, reader_groups(state.memberships, reader), state)
+
+
+def under_policies(df: DataFrame, object_id: str, reader: str, groups: list[str], state: GovernanceState) -> DataFrame:
+    """``df`` with the row filters and masks that apply to a reader of its table who is in ``groups``."""
     bindings = read_bindings(state, object_id, reader, groups)
     bad = [b for b in bindings if b["status"] != "ok"]
     if bad:

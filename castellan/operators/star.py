@@ -170,3 +170,23 @@ def referential_integrity_report(
         .unionByName(_reference_check("order_customer", orders, "o_custkey", customers, "c_custkey"))
         .unionByName(_reference_check("line_supplier", lines, "l_suppkey", suppliers, "s_suppkey"))
     )
+
+
+def sales_by_nation(fact: DataFrame, suppliers: DataFrame, nations: DataFrame) -> DataFrame:
+    """Sales rows, quantity and amount per supplier nation and month.
+
+    ``suppliers`` has one record per supplier the reader may see; sales of others don't
+    count, so that a row filter on suppliers also holds for the fact built from them. The
+    fact is added up per supplier and month first, which leaves little to join.
+    """
+    month = F.trunc("date_key", "month").alias("month")
+    monthly = fact.groupBy("supplier_key", month).agg(
+        F.count("*").alias("sales_rows"), F.sum("quantity").alias("quantity"), F.sum("sales_amount").alias("sales_amount")
+    )
+    visible = suppliers.select(F.col("s_suppkey").alias("supplier_key"), F.col("s_nationkey").alias("n_nationkey"))
+    named = monthly.join(visible, "supplier_key").join(nations.select("n_nationkey", F.col("n_name").alias("nation")), "n_nationkey", "left")
+    return named.groupBy("nation", "month").agg(
+        F.sum("sales_rows").alias("sales_rows"),
+        F.sum("quantity").cast("decimal(25,2)").alias("quantity"),
+        F.sum("sales_amount").cast("decimal(25,2)").alias("sales_amount"),
+    )

@@ -8,7 +8,7 @@ from castellan.operators import comments
 from castellan.operators.policies import apply_address_mask
 from castellan.plans.estate import OBJECT_STATE_CTE, states
 from castellan.session import materialize
-from castellan.sources.event_logs import add_events, whole_log
+from castellan.sources.event_logs import add_events, new_log, whole_log
 from castellan.sources.landing import read_table
 
 # Customer columns whose values drafts never show.
@@ -45,11 +45,12 @@ def draft_comments(spark: SparkSession, root: str) -> DataFrame:
     return comments.draft_comments(masked, SENSITIVE_CUSTOMER_COLUMNS)
 
 
-def curate_comments(spark: SparkSession, root: str) -> DataFrame:
-    """Reviewed comments for every live table and column; changed ones go to the object log as ALTER events."""
-    st = states(spark, root)
+def curate_comments(spark: SparkSession, root: str, log: str | None = None) -> DataFrame:
+    """Reviewed comments for every live table and column; changed ones go to ``log`` as ALTER events."""
+    log = log or new_log()
+    st = states(spark, root, log)
     curated = materialize(_curated(spark, root, st))
-    add_events(comments.comment_alter_events(curated, st, whole_log(spark, root, "object_events")), "object_events")
+    add_events(comments.comment_alter_events(curated, st, whole_log(spark, root, "object_events", log)), "object_events", log)
     return curated
 
 

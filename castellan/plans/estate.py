@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from castellan.operators import estate, lineage
-from castellan.sources.event_logs import add_events, whole_log
+from castellan.session import materialize
+from castellan.sources.event_logs import add_events, new_log, whole_log
 from castellan.sources.landing import read_table
 
 # DuckDB: the latest event of every object, with its first creation time.
@@ -136,9 +137,9 @@ FROM u
 """
 
 
-def states(spark: SparkSession, root: str) -> DataFrame:
+def states(spark: SparkSession, root: str, log: str | None = None) -> DataFrame:
     """The folded state of every object in the object log under ``root``."""
-    return estate.object_states(read_table(spark, root, "object_events"))
+    return estate.object_states(whole_log(spark, root, "object_events", log))
 
 
 def busiest_schema(object_states: DataFrame) -> tuple[str, str]:
@@ -155,49 +156,50 @@ def busiest_schema(object_states: DataFrame) -> tuple[str, str]:
     return row["cat_key"], row["sch_key"]
 
 
-def catalog_inventory(spark: SparkSession, root: str) -> DataFrame:
+def catalog_inventory(spark: SparkSession, root: str, log: str | None = None) -> DataFrame:
     """Live catalogs with owners and comments, sorted by name."""
-    return estate.catalog_inventory(states(spark, root))
+    return estate.catalog_inventory(states(spark, root, log))
 
 
-def schema_inventory(spark: SparkSession, root: str) -> DataFrame:
+def schema_inventory(spark: SparkSession, root: str, log: str | None = None) -> DataFrame:
     """Live schemas with owner, comment, creation and last change."""
-    return estate.schema_inventory(states(spark, root))
+    return estate.schema_inventory(states(spark, root, log))
 
 
 def table_inventory(spark: SparkSession, root: str, catalog: str | None = None,
-                    schema: str | None = None) -> DataFrame:
+                    schema: str | None = None, log: str | None = None) -> DataFrame:
     """Live tables and views of one schema, or of all schemas."""
-    return estate.table_inventory(states(spark, root), catalog, schema)
+    return estate.table_inventory(states(spark, root, log), catalog, schema)
 
 
 def find_tables(spark: SparkSession, root: str, catalog: str | None = None,
-                schema: str | None = None, pattern: str = "*") -> DataFrame:
+                schema: str | None = None, pattern: str = "*", log: str | None = None) -> DataFrame:
     """Live tables of a schema matching a listing pattern (default: busiest schema, '*')."""
-    st = states(spark, root)
+    st = states(spark, root, log)
     if catalog is None or schema is None:
         catalog, schema = busiest_schema(st)
     return estate.find_tables(st, catalog, schema, pattern)
 
 
-def table_details(spark: SparkSession, root: str) -> DataFrame:
+def table_details(spark: SparkSession, root: str, log: str | None = None) -> DataFrame:
     """Columns and properties of every live table, one row per entry."""
-    return estate.table_details(states(spark, root))
+    return estate.table_details(states(spark, root, log))
 
 
-def dropped_tables(spark: SparkSession, root: str) -> DataFrame:
+def dropped_tables(spark: SparkSession, root: str, log: str | None = None) -> DataFrame:
     """Drop history of tables and views with restorability."""
-    events = read_table(spark, root, "object_events")
+    events = whole_log(spark, root, "object_events", log)
     return estate.dropped_tables(events, estate.object_states(events))
 
 
 def restore_table(spark: SparkSession, root: str, catalog: str | None = None,
                   schema: str | None = None, name: str | None = None,
-                  object_id: str | None = None) -> DataFrame:
-    """Restore a dropped table, by default the restorable one dropped last, by adding a RESTORE event to the object log."""
+                  object_id: str | None = None, log: str | None = None) -> DataFrame:
+    """Restore a dropped table, by default the restorable one dropped last, by adding a RESTORE event to ``log``."""
     if (name or object_id) and not (catalog and schema):
         raise ValueError("a table to restore needs its catalog and schema beside its name or id")
-    events = read_table(spark, root, "object_events")
+    log = log or new_log()
+    events = whole_log(spark, root, "object_events", log)
     st = estate.object_states(events)
     if catalog is None or schema is None or (name is None and object_id is None):
         last = (
@@ -212,23 +214,24 @@ def restore_table(spark: SparkSession, root: str, catalog: str | None = None,
     candidate = estate.restore_candidate(st, catalog, schema, name=name, object_id=object_id)
     if candidate.isEmpty():
         raise ValueError(f"nothing to restore as {catalog}.{schema}.{name or object_id}")
-    add_events(estate.restore_event(candidate, whole_log(spark, root, "object_events")), "object_events")
-    return estate.restored_object(candidate)
+    restored = materialize(estate.restored_object(candidate))  # before the event makes it live
+    add_events(estate.restore_event(candidate, events), "object_events", log)
+    return restored
 
 
-def comment_coverage(spark: SparkSession, root: str) -> DataFrame:
+def comment_coverage(spark: SparkSession, root: str, log: str | None = None) -> DataFrame:
     """Documented tables and columns per schema."""
-    return estate.comment_coverage(states(spark, root))
+    return estate.comment_coverage(states(spark, root, log))
 
 
-def ownership_report(spark: SparkSession, root: str) -> DataFrame:
+def ownership_report(spark: SparkSession, root: str, log: str | None = None) -> DataFrame:
     """Live objects whose owner is unknown or inactive."""
-    return estate.ownership_report(states(spark, root), read_table(spark, root, "principals"))
+    return estate.ownership_report(states(spark, root, log), read_table(spark, root, "principals"))
 
 
-def column_changes(spark: SparkSession, root: str) -> DataFrame:
+def column_changes(spark: SparkSession, root: str, log: str | None = None) -> DataFrame:
     """Columns added, removed or retyped at every replace."""
-    return estate.column_changes(read_table(spark, root, "object_events"))
+    return estate.column_changes(whole_log(spark, root, "object_events", log))
 
 
 def user_catalog_names(spark: SparkSession, root: str) -> DataFrame:
@@ -236,20 +239,20 @@ def user_catalog_names(spark: SparkSession, root: str) -> DataFrame:
     return estate.user_catalog_names(read_table(spark, root, "principals"))
 
 
-def workspace_setup_check(spark: SparkSession, root: str) -> DataFrame:
+def workspace_setup_check(spark: SparkSession, root: str, log: str | None = None) -> DataFrame:
     """Whether each active user has a personal catalog, sales schema and tracking volume."""
-    return estate.workspace_setup_check(states(spark, root), read_table(spark, root, "principals"))
+    return estate.workspace_setup_check(states(spark, root, log), read_table(spark, root, "principals"))
 
 
-def lineage_closure(spark: SparkSession, root: str) -> DataFrame:
+def lineage_closure(spark: SparkSession, root: str, log: str | None = None) -> DataFrame:
     """Every upstream table of every live table, with the shortest depth."""
-    st = states(spark, root)
+    st = states(spark, root, log)
     return lineage.lineage_report(st, lineage.lineage_closure(st))
 
 
-def drop_impact(spark: SparkSession, root: str) -> DataFrame:
+def drop_impact(spark: SparkSession, root: str, log: str | None = None) -> DataFrame:
     """Live tables that depend, at any depth, on each dropped table."""
-    st = states(spark, root)
+    st = states(spark, root, log)
     return lineage.drop_impact(st, lineage.lineage_closure(st))
 
 

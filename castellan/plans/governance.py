@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from castellan.functions.rules import MASK_TEXT
 from castellan.operators import lineage, policies, tags
 from castellan.plans.estate import OBJECT_STATE_CTE, states
+from castellan.sources.event_logs import whole_log
 from castellan.sources.landing import read_table
 from castellan.sources.tables import create_or_replace_table
 
@@ -152,8 +153,8 @@ def mask_address_sql(in_hr_admin: bool) -> str:
     return f"SELECT * REPLACE ('{MASK_TEXT}' AS c_address) FROM landed_customers"
 
 
-def _tag_inputs(spark: SparkSession, root: str):
-    return tags.current_tags(read_table(spark, root, "tag_events")), states(spark, root)
+def _tag_inputs(spark: SparkSession, root: str, log: str | None = None):
+    return tags.current_tags(whole_log(spark, root, "tag_events", log)), states(spark, root, log)
 
 
 def plain_reader(spark: SparkSession, root: str) -> str:
@@ -173,50 +174,50 @@ def plain_reader(spark: SparkSession, root: str) -> str:
     return row["r"]
 
 
-def current_tags(spark: SparkSession, root: str) -> DataFrame:
+def current_tags(spark: SparkSession, root: str, log: str | None = None) -> DataFrame:
     """Tags in force on tables and columns."""
-    return tags.current_tags(read_table(spark, root, "tag_events"))
+    return tags.current_tags(whole_log(spark, root, "tag_events", log))
 
 
-def dangling_tags(spark: SparkSession, root: str) -> DataFrame:
+def dangling_tags(spark: SparkSession, root: str, log: str | None = None) -> DataFrame:
     """Tags in force on unknown or dropped objects or on missing columns."""
-    return tags.dangling_tags(*_tag_inputs(spark, root))
+    return tags.dangling_tags(*_tag_inputs(spark, root, log))
 
 
-def match_has_tag(spark: SparkSession, root: str) -> DataFrame:
+def match_has_tag(spark: SparkSession, root: str, log: str | None = None) -> DataFrame:
     """Columns matched by policies that name a tag key only."""
-    return tags.match_has_tag(read_table(spark, root, "access_policies"), *_tag_inputs(spark, root))
+    return tags.match_has_tag(whole_log(spark, root, "access_policies", log), *_tag_inputs(spark, root, log))
 
 
-def match_has_tag_value(spark: SparkSession, root: str) -> DataFrame:
+def match_has_tag_value(spark: SparkSession, root: str, log: str | None = None) -> DataFrame:
     """Columns matched by policies that name a tag key and value."""
     return tags.match_has_tag_value(
-        read_table(spark, root, "access_policies"), *_tag_inputs(spark, root)
+        whole_log(spark, root, "access_policies", log), *_tag_inputs(spark, root, log)
     )
 
 
-def policy_bindings(spark: SparkSession, root: str) -> DataFrame:
+def policy_bindings(spark: SparkSession, root: str, log: str | None = None) -> DataFrame:
     """Policy-to-column bindings with conflict and missing-function status."""
-    return tags.policy_bindings(read_table(spark, root, "access_policies"), *_tag_inputs(spark, root))
+    return tags.policy_bindings(whole_log(spark, root, "access_policies", log), *_tag_inputs(spark, root, log))
 
 
-def policy_function_drift(spark: SparkSession, root: str) -> DataFrame:
+def policy_function_drift(spark: SparkSession, root: str, log: str | None = None) -> DataFrame:
     """Policy functions whose argument type no longer matches the columns they are bound to."""
     return tags.policy_function_drift(
-        policy_bindings(spark, root), states(spark, root), read_table(spark, root, "function_events")
+        policy_bindings(spark, root, log), states(spark, root, log), read_table(spark, root, "function_events")
     )
 
 
-def untagged_copies(spark: SparkSession, root: str) -> DataFrame:
+def untagged_copies(spark: SparkSession, root: str, log: str | None = None) -> DataFrame:
     """Columns copied from tagged columns that masks and filters miss for want of the tag."""
-    in_force, objects = _tag_inputs(spark, root)
+    in_force, objects = _tag_inputs(spark, root, log)
     return lineage.untagged_copies(objects, in_force)
 
 
-def unprotected_sensitive_columns(spark: SparkSession, root: str) -> DataFrame:
+def unprotected_sensitive_columns(spark: SparkSession, root: str, log: str | None = None) -> DataFrame:
     """Personal-data columns no column mask policy of their schema covers."""
     return tags.unprotected_sensitive_columns(
-        read_table(spark, root, "access_policies"), *_tag_inputs(spark, root)
+        whole_log(spark, root, "access_policies", log), *_tag_inputs(spark, root, log)
     )
 
 
@@ -283,13 +284,13 @@ def publish_governed_copies(
     return result
 
 
-def schema_drift_alerts(spark: SparkSession, root: str) -> DataFrame:
+def schema_drift_alerts(spark: SparkSession, root: str, log: str | None = None) -> DataFrame:
     """Removed or retyped columns of live tables that still carry tags in force."""
     from castellan.operators import estate as estate_ops
 
-    changes = estate_ops.column_changes(read_table(spark, root, "object_events"))
+    changes = estate_ops.column_changes(whole_log(spark, root, "object_events", log))
     return tags.schema_drift_alerts(
-        changes, *_tag_inputs(spark, root), read_table(spark, root, "access_policies")
+        changes, *_tag_inputs(spark, root, log), whole_log(spark, root, "access_policies", log)
     )
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from castellan.sources.landing import read_table
+from castellan.sources.landing import read_mixed_files, read_table
 from castellan.sources.tables import create_or_replace_table, table_format
 
 # Landed tables and the table each is stored as.
@@ -58,6 +58,13 @@ def create_or_replace_nations(
     )
 
 
+def load_mixed_folder(
+    spark: SparkSession, folder: str, catalog: str, schema: str, table: str, columns: str | None = None, warehouse: str | None = None,
+) -> DataFrame:
+    """Store the files of a landing folder, whatever their formats, as one table that replaces any earlier one."""
+    return create_or_replace_table(read_mixed_files(spark, folder, columns), catalog, schema, table, root=warehouse)
+
+
 def store_in_second_format(
     spark: SparkSession, root: str, catalog: str = "main", schema: str = "sales",
     table: str = "suppliers_orc", warehouse: str | None = None,

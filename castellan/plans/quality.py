@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from castellan.operators import classify, monitoring, quality, records
+from castellan.operators.tags import current_tags
 from castellan.session import materialize
-from castellan.sources.event_logs import add_events, whole_log
+from castellan.sources.event_logs import add_events, new_log, whole_log
 from castellan.sources.landing import ARRIVING_TABLES, LANDED_KEYS, read_table
 from castellan.sources.tables import create_or_replace_table
 
@@ -192,11 +193,20 @@ def sampled_column_classification(spark: SparkSession, root: str, fraction: floa
     return classify.sampled_classification(read_table(spark, root, "landed_customers"), fraction)
 
 
-def auto_protect(spark: SparkSession, root: str, object_id: str = "customers") -> DataFrame:
-    """Tag the columns of landed customers that classification flags, by adding SET events to the tag log."""
+def add_tags(spark: SparkSession, root: str, tags: DataFrame, log: str) -> None:
+    """Set those tags that are not in force yet."""
+    events = whole_log(spark, root, "tag_events", log)
+    missing = materialize(classify.missing_tags(tags, current_tags(events)))
+    if not missing.isEmpty():
+        add_events(classify.tag_set_events(missing, events), "tag_events", log)
+
+
+def auto_protect(spark: SparkSession, root: str, object_id: str = "customers", log: str | None = None) -> DataFrame:
+    """Tag the columns of landed customers that classification flags; tags not in force yet go to ``log`` as SET events."""
+    log = log or new_log()
     found = classify.classify_columns(read_table(spark, root, "landed_customers"))
     tags = materialize(classify.protection_tags(found, object_id))
-    add_events(classify.tag_set_events(tags, whole_log(spark, root, "tag_events")), "tag_events")
+    add_tags(spark, root, tags, log)
     return tags
 
 

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from castellan.operators import star
+from castellan.operators import policies, records, star
+from castellan.plans.governance import plain_reader
 from castellan.sources.landing import read_table
 from castellan.sources.tables import create_or_replace_table
 
@@ -118,3 +119,33 @@ def referential_integrity_report(spark: SparkSession, root: str) -> DataFrame:
         read_table(spark, root, "landed_customers"),
         read_table(spark, root, "landed_suppliers"),
     )
+
+
+def governed_sales_sql(in_geo: bool) -> str:
+    """Reference SQL (DuckDB): sales per supplier nation and month as a reader in or outside geo may see them."""
+    visible = "" if in_geo else "WHERE n_name IN ('UNITED STATES', 'CANADA')"
+    return f"""
+WITH fact AS ({SALES_FACT_SQL}),
+latest AS (SELECT * FROM landed_suppliers QUALIFY row_number() OVER (PARTITION BY s_suppkey
+  ORDER BY file_time DESC, source_file DESC, s_nationkey DESC NULLS LAST, n_name DESC NULLS LAST) = 1),
+visible AS (SELECT s_suppkey, s_nationkey FROM latest {visible})
+SELECT n.n_name AS nation, CAST(date_trunc('month', date_key) AS DATE) AS month, count(*) AS sales_rows,
+       CAST(sum(quantity) AS DECIMAL(25,2)) AS quantity, CAST(sum(sales_amount) AS DECIMAL(25,2)) AS sales_amount
+FROM fact JOIN visible ON supplier_key = s_suppkey LEFT JOIN landed_nations n ON n_nationkey = s_nationkey
+GROUP BY ALL
+"""
+
+
+# Reference SQL (DuckDB): what the default reader, who is outside geo, may see.
+GOVERNED_SALES_SQL = governed_sales_sql(False)
+
+
+def governed_sales_report(spark: SparkSession, root: str, reader: str | None = None, warehouse: str | None = None) -> DataFrame:
+    """Sales per supplier nation and month from the stored fact, without suppliers that are hidden from the reader."""
+    fact = build_sales_fact(spark, root, warehouse=warehouse)
+    groups = policies.reader_groups(read_table(spark, root, "group_members"), reader or plain_reader(spark, root))
+    latest = records.latest_versions(
+        read_table(spark, root, "landed_suppliers").select("s_suppkey", "s_nationkey", "n_name", "file_time", "source_file"),
+        "s_suppkey", ("file_time", "source_file", "s_nationkey", "n_name"),
+    )
+    return star.sales_by_nation(fact, policies.apply_nation_filter(latest, groups), read_table(spark, root, "landed_nations"))
