@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from castellan.operators import classify, monitoring, quality, records
 from castellan.operators.tags import current_tags
-from castellan.session import materialize
+from castellan.session import materialize, warehouse_root
 from castellan.sources.event_logs import add_events, new_log, whole_log
 from castellan.sources.landing import ARRIVING_TABLES, LANDED_KEYS, read_table
 from castellan.sources.tables import create_or_replace_table
@@ -154,18 +155,21 @@ def quarantine_invalid_lines(
     )
 
 
-def current_customers(spark: SparkSession, root: str, catalog: str = "main", schema: str = "sales",
-                      warehouse: str | None = None) -> DataFrame:
-    """Upsert the latest customer versions into the current customers table."""
-    current = records.latest_versions(read_table(spark, root, "landed_customers"), "c_custkey")
-    return create_or_replace_table(current, catalog, schema, "customers_current", root=warehouse)
+def current_customers(spark: SparkSession, root: str, table_folder: str | None = None) -> DataFrame:
+    """Merge customer files that have not been loaded yet into the current customers, and return those."""
+    return _current_records(spark, root, "landed_customers", "c_custkey", table_folder)
 
 
-def current_suppliers(spark: SparkSession, root: str, catalog: str = "main", schema: str = "sales",
-                      warehouse: str | None = None) -> DataFrame:
-    """Upsert the latest supplier versions into the current suppliers table."""
-    current = records.latest_versions(read_table(spark, root, "landed_suppliers"), "s_suppkey")
-    return create_or_replace_table(current, catalog, schema, "suppliers_current", root=warehouse)
+def current_suppliers(spark: SparkSession, root: str, table_folder: str | None = None) -> DataFrame:
+    """Merge supplier files that have not been loaded yet into the current suppliers, and return those."""
+    return _current_records(spark, root, "landed_suppliers", "s_suppkey", table_folder)
+
+
+def _current_records(spark: SparkSession, root: str, name: str, key: str, table_folder: str | None) -> DataFrame:
+    """Keep the latest version per key in ``table_folder``, by default one for each root folder and landed table."""
+    estate = hashlib.sha256(root.rstrip("/").encode()).hexdigest()[:16]
+    folder = (table_folder or f"{warehouse_root(spark)}/current/{estate}/{name}").rstrip("/")
+    return records.merge_new_files(read_table(spark, root, name), key, folder)
 
 
 def table_freshness(spark: SparkSession, root: str, as_of: datetime | None = None) -> DataFrame:

@@ -1,12 +1,12 @@
 """Governance state kept current as events stream in.
 
-Grant and tag events are folded with a streaming aggregation whose state holds
-one entry per (object, principal, privilege) or (object, column, key): the
-event with the greatest ``seq`` so far. Repeated events change nothing and a
-late event with a smaller ``seq`` loses, so arrival order does not matter.
-Each micro-batch writes the full set in force as a new version of the output
-table, in a folder named by its batch id; replaying a batch after a restart
-rewrites the same version, which makes the output exactly once.
+Of the grant and tag events, the one with the greatest ``seq`` decides for each (object,
+principal, privilege) or (object, column, key). These deciding events are kept in a table
+of buckets: a micro-batch rewrites only the buckets of keys it has events for. Repeated
+events change nothing and a late event with a smaller ``seq`` loses, so arrival order
+does not matter, and a batch that is replayed after a restart writes the same version.
+
+Freshness is small: each micro-batch writes it whole, as the version named by its batch id.
 """
 
 from __future__ import annotations
@@ -19,6 +19,7 @@ from pyspark.sql.types import StructType
 
 from castellan.functions.names import normalize_action, normalize_privilege
 from castellan.operators import monitoring
+from castellan.sources.buckets import read_buckets, upsert
 
 _VERSION_COLUMN = "batch"
 
@@ -60,39 +61,52 @@ def _events(spark: SparkSession, events_dir: str, schema: StructType) -> DataFra
     )
 
 
+def _keep_latest_events(events: DataFrame, keys: list[str], target_dir: str, checkpoint: str) -> DataFrame:
+    """Keep the deciding event of every key in ``target_dir`` as events arrive; returns those events.
+
+    Revoking events stay too, so that an older grant which arrives late can't win.
+    """
+    carried = [c for c in events.columns if c not in keys]
+
+    def fold(df: DataFrame) -> DataFrame:
+        latest = df.groupBy(*keys).agg(F.max_by(F.struct(*carried), "seq").alias("latest"))
+        return latest.select(*keys, "latest.*").select(*df.columns)
+
+    def each_batch(batch: DataFrame, batch_id: int) -> None:
+        upsert(batch, target_dir, keys, batch_id, fold)
+
+    query = (
+        events.writeStream.outputMode("append")
+        .foreachBatch(each_batch)
+        .option("checkpointLocation", checkpoint)
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
+    return read_buckets(events.sparkSession, target_dir, events.schema)
+
+
 def stream_current_grants(spark: SparkSession, events_dir: str, schema: StructType,
                           target_dir: str, checkpoint: str) -> DataFrame:
-    """Keep the grants in force current as grant events arrive; returns the latest version."""
-    folded = _events(spark, events_dir, schema).groupBy(
-        "object_id", "grantee", normalize_privilege("privilege_type").alias("privilege_type")
-    ).agg(
-        F.max_by(
-            F.struct(normalize_action("action").alias("act"), "seq", "event_time"), "seq"
-        ).alias("_d")
+    """Keep the grants in force current as grant events arrive, and return them."""
+    events = _events(spark, events_dir, schema).select(
+        "object_id", "grantee", normalize_privilege("privilege_type").alias("privilege_type"),
+        normalize_action("action").alias("action"), "seq", "event_time",
     )
-    _run(
-        folded, target_dir, checkpoint,
-        lambda df: df.where(F.col("_d.act") == "GRANT").select(
-            "object_id", "grantee", "privilege_type",
-            F.col("_d.seq").alias("granted_seq"), F.col("_d.event_time").alias("granted_at"),
-        ),
+    latest = _keep_latest_events(events, ["object_id", "grantee", "privilege_type"], target_dir, checkpoint)
+    return latest.where(F.col("action") == "GRANT").select(
+        "object_id", "grantee", "privilege_type", F.col("seq").alias("granted_seq"), F.col("event_time").alias("granted_at")
     )
-    return read_latest_version(spark, target_dir)
 
 
 def stream_current_tags(spark: SparkSession, events_dir: str, schema: StructType,
                         target_dir: str, checkpoint: str) -> DataFrame:
-    """Keep the tags in force current as tag events arrive; returns the latest version."""
-    folded = _events(spark, events_dir, schema).groupBy("object_id", "column_name", "tag_key").agg(
-        F.max_by(F.struct(normalize_action("action").alias("act"), "tag_value"), "seq").alias("_d")
+    """Keep the tags in force current as tag events arrive, and return them."""
+    events = _events(spark, events_dir, schema).select(
+        "object_id", "column_name", "tag_key", normalize_action("action").alias("action"), "tag_value", "seq"
     )
-    _run(
-        folded, target_dir, checkpoint,
-        lambda df: df.where(F.col("_d.act") == "SET").select(
-            "object_id", "column_name", "tag_key", F.col("_d.tag_value").alias("tag_value")
-        ),
-    )
-    return read_latest_version(spark, target_dir)
+    latest = _keep_latest_events(events, ["object_id", "column_name", "tag_key"], target_dir, checkpoint)
+    return latest.where(F.col("action") == "SET").select("object_id", "column_name", "tag_key", "tag_value")
 
 
 def stream_freshness(spark: SparkSession, landing_dirs: dict[str, str], schema: StructType,
