@@ -50,6 +50,7 @@ def shard_plan(spark: SparkSession, root: str, shards: int = 8) -> DataFrame:
             sharding.virtual_slot(text).alias("virtual_slot"),
         )
     )
+    records = sharding.relieve_slots(records, shards, "doc_id", ["text_crc32", "size"])
     folder = job_folder(spark, "slot-map")
     sharding.store_map(sharding.edited_map(sharding.slot_sizes(records), shards), folder)
     dealt = sharding.deal(records, sharding.stored_map(spark, folder), "doc_id")

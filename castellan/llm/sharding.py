@@ -4,8 +4,8 @@ A record's text decides its virtual slot, one of a few thousand that never
 change, so equal texts stay together. Bytes are summed per slot, and a stored,
 versioned map says which shard holds each slot. Rebalancing edits the map: slots
 stay where they are unless their shard is over its share, so little data moves.
-A slot heavier than a whole shard's share (a text with very many copies) is
-spread over all shards by the records' keys.
+A text whose copies outweigh a whole shard can't stay in one: its records go to
+slots by their keys instead, while other texts of its slot stay together.
 
 Defined results for odd input: a null text counts as empty, and all null texts
 share a slot; repeated rows are dealt like any others; an empty table gives an
@@ -15,6 +15,7 @@ empty result; other columns aren't read.
 from __future__ import annotations
 
 import heapq
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -31,6 +32,29 @@ def slot_sizes(records: DataFrame) -> DataFrame:
     return records.groupBy("virtual_slot").agg(F.sum("size").alias("bytes"))
 
 
+def relieve_slots(records: DataFrame, shards: int, key: str, text: list[str]) -> DataFrame:
+    """Change ``virtual_slot`` for records of slots that outweigh a shard.
+
+    ``text`` names columns that are equal for equal texts. A text that is too heavy by
+    itself is dealt by ``key``; the others of its slot get new slots, each text one.
+    """
+    total = F.sum("bytes").over(Window.partitionBy())  # over a row per slot, a few thousand at most
+    full = slot_sizes(records).withColumn("share", total / shards).where(F.col("bytes") > F.col("share")).collect()
+    if not full:
+        return records  # at most one slot per shard can outweigh it
+    crowded = F.col("virtual_slot").isin([r["virtual_slot"] for r in full])
+    copies = records.where(crowded).groupBy("virtual_slot", *text).agg(F.sum("size").alias("bytes"))
+    heavy = copies.where(F.col("bytes") > full[0]["share"]).collect()  # as few as the full slots
+    is_heavy = F.lit(False)
+    for found in heavy:
+        is_heavy |= reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.lit(found[c])) for c in ("virtual_slot", *text)])
+    by_text = F.pmod(F.xxhash64(F.lit("relieved"), "virtual_slot", *text), SLOTS)
+    by_key = F.pmod(F.xxhash64(F.lit("relieved"), key), SLOTS)
+    return records.withColumn(
+        "virtual_slot", F.when(is_heavy, by_key).when(crowded, by_text).otherwise(F.col("virtual_slot")).cast("int")
+    )
+
+
 def edited_map(sizes: DataFrame, shards: int, previous: DataFrame | None = None) -> DataFrame:
     """The next version of the slot-to-shard map: version, virtual_slot, shards (several for a spread slot).
 

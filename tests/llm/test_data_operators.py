@@ -41,6 +41,21 @@ def test_a_text_heavier_than_a_shard_is_spread(spark):
     assert max(r["count"] for r in dealt.groupBy("shard").count().collect()) < 300
 
 
+def test_only_the_text_that_outweighs_a_shard_is_torn(spark):
+    heavy = "same"
+    slot = sharding.virtual_slot(F.col("text"))
+    names = spark.range(60_000).select(F.concat(F.lit("t"), "id").alias("text"))
+    neighbours = [r["text"] for r in names.where(slot == sharding.virtual_slot(F.lit(heavy))).limit(5).collect()]
+    texts = [(i, heavy) for i in range(3000)] + [(3000 + i, neighbours[i % 5]) for i in range(15)] + [(4000 + i, f"other {i // 2}") for i in range(2000)]
+    table = spark.createDataFrame(texts, "doc_id long, text string").select("*", F.lit(None).cast("string").alias("size"))
+    folder = job_folder(spark, "test-shards")
+    table.write.parquet(f"{folder}/documents.parquet")
+    dealt = jobs.shard_plan(spark, folder).join(table.select("doc_id", "text"), "doc_id")
+    torn = dealt.groupBy("text").agg(F.countDistinct("shard").alias("shards")).where("shards > 1").collect()
+    loads = [r["bytes"] for r in dealt.groupBy("shard").agg(F.sum("size").alias("bytes")).collect()]
+    assert neighbours and [r["text"] for r in torn] == [heavy] and max(loads) < 1.15 * min(loads)
+
+
 def test_mix_fills_targets(spark):
     rows = [(i, source, size) for i, (source, size) in enumerate(
         [("a", 10)] * 300 + [("b", 10)] * 10 + [("c", 7)] * 100 + [(None, 10)] * 50 + [("z", 0)] * 3)]
