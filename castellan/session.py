@@ -12,14 +12,20 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
 #: Lets Spark delete a query's shuffle files as soon as the query has ended.
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
-#: For each open block of ``temporary_stages``, the folders to delete at its end.
-_open_blocks: list[list[str]] = []
+#: For each open block of ``temporary_stages``, the folders to delete at its end. Every thread has its own blocks.
+_open_blocks: ContextVar[tuple[list[str], ...]] = ContextVar("open_blocks", default=())
+
+#: Writes that rely on ``SHUFFLE_CLEANUP`` now, per session, and the setting to put back after the last one.
+_cleaning: dict[int, tuple[int, str]] = {}
+_cleaning_lock = Lock()
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -59,20 +65,35 @@ def materialize(df: DataFrame) -> DataFrame:
     lost executor never forces recomputing them. The shuffle files behind the
     stage go as soon as it is written, as nothing reads them again.
     """
-    return _store(df, _open_blocks[-1:])
+    return _store(df, _open_blocks.get()[-1:])
+
+
+@contextmanager
+def _shuffle_cleanup(spark: SparkSession) -> Iterator[None]:
+    """Turn the setting on for as long as any thread needs it."""
+    session = id(spark)
+    with _cleaning_lock:
+        writes, before = _cleaning.get(session, (0, spark.conf.get(SHUFFLE_CLEANUP)))
+        _cleaning[session] = writes + 1, before
+        spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        with _cleaning_lock:
+            writes, before = _cleaning.pop(session)
+            if writes > 1:
+                _cleaning[session] = writes - 1, before
+            else:
+                spark.conf.set(SHUFFLE_CLEANUP, before)
 
 
-def _store(df: DataFrame, blocks: list[list[str]]) -> DataFrame:
+def _store(df: DataFrame, blocks: tuple[list[str], ...]) -> DataFrame:
     spark = df.sparkSession
     path = job_folder(spark, "stage")
     for block in blocks:
         block.append(path)
-    before = spark.conf.get(SHUFFLE_CLEANUP)
-    spark.conf.set(SHUFFLE_CLEANUP, "true")
-    try:
+    with _shuffle_cleanup(spark):
         df.write.mode("errorifexists").parquet(path)
-    finally:
-        spark.conf.set(SHUFFLE_CLEANUP, before)
     return spark.read.parquet(path)
 
 
@@ -83,12 +104,12 @@ def temporary_stages(spark: SparkSession) -> Iterator[Callable[[DataFrame], Data
     Yields a function that stores a result which is still needed after the block.
     """
     own: list[str] = []
-    outer = _open_blocks[-1:]
-    _open_blocks.append(own)
+    blocks = _open_blocks.get()
+    opened = _open_blocks.set((*blocks, own))
     try:
-        yield lambda df: _store(df, outer)
+        yield lambda df: _store(df, blocks[-1:])
     finally:
-        _open_blocks.pop()
+        _open_blocks.reset(opened)
         context = spark.sparkContext
         for folder in own:
             path = context._jvm.org.apache.hadoop.fs.Path(folder)

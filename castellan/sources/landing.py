@@ -44,7 +44,7 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
-def format_for(path: str, default: str = "parquet") -> str:
+def format_for(path: str, default: str | None = "parquet") -> str | None:
     """Guess a file format from a path's extension."""
     lowered = path.lower().rstrip("/")
     for ext, fmt in _EXTENSION_FORMATS.items():
@@ -62,10 +62,15 @@ def read_files(
     """Read a folder (or file) as one relation, as a table-loading statement does.
 
     The format is taken from the argument, else from the path's extension, else
-    Parquet. Columnar formats merge the schemas of their files; text formats
+    from the files' first bytes; files of several formats are read together. Columnar formats merge the schemas of their files; text formats
     read a header and infer types unless a schema is given.
     """
-    fmt = format or format_for(path)
+    fmt = format or format_for(path, None)
+    if fmt is None:
+        found = formats_in_folder(spark, path)
+        if len(found) != 1:
+            return read_mixed_files(spark, path, schema)
+        fmt = next(iter(found))
     reader = spark.read.format(fmt)
     if schema is not None:
         reader = reader.schema(schema)
