@@ -18,6 +18,7 @@ from castellan.functions.names import (
     normalize_action,
     personal_catalog_name,
 )
+from castellan.operators.star import number_rows
 
 TABLE_KINDS = ("TABLE", "VIEW")
 
@@ -267,6 +268,67 @@ def restore_event(candidate: DataFrame, events: DataFrame, restored_at: Column |
     )
 
 
+def broken_upstreams(states: DataFrame, impact: DataFrame) -> DataFrame:
+    """The state of every dropped table that live ones depend on, and how many ``dependents`` it has.
+
+    ``impact`` has one row per dropped table (``dropped_id``) and live dependent.
+    """
+    counts = impact.groupBy(F.col("dropped_id").alias("object_id")).agg(F.count("*").alias("dependents"))
+    return states.join(counts, "object_id")
+
+
+def numbered_events(rows: DataFrame, events: DataFrame, action: str) -> DataFrame:
+    """One ``action`` event per row, numbered after the greatest seq of ``events``; columns that ``rows`` lacks are null."""
+    start = events.agg(F.coalesce(F.max("seq"), F.lit(0)).alias("_last")).scalar()
+    stated = {"seq": start + F.col("_place"), "event_time": F.localtimestamp(), "action": F.lit(action)}
+    numbered = number_rows(rows, ["object_id"], "_place")
+    return numbered.select(*[
+        (stated[f.name] if f.name in stated else F.col(f.name) if f.name in rows.columns else F.lit(None)).cast(f.dataType).alias(f.name)
+        for f in events.schema.fields
+    ])
+
+
+#: What lies in every personal catalog: kind, schema, name and comment, the outer object first.
+WORKSPACE = (
+    ("SCHEMA", "sales", "sales", "Sales schema to review customers and orders."),
+    ("VOLUME", "sales", "tracking", "Volume for checkpoint files and schema tracking"),
+)
+
+
+def missing_workspace_objects(states: DataFrame, principals: DataFrame) -> DataFrame:
+    """The catalogs, schemas and volumes that active users' workspaces lack.
+
+    What lies in a missing object is missing too. If several users expect the same catalog,
+    the first of them in byte order is to own it.
+    """
+    wanted = principals.where((F.upper(F.trim("principal_type")) == "USER") & F.col("active")).groupBy(
+        personal_catalog_name("principal_name").alias("catalog_name")
+    ).agg(F.min("principal_name").alias("owner"))
+    live = live_objects(states)
+    parts = live.where(F.col("kind") == "CATALOG").select(F.col("obj_key").alias("catalog_name"), F.lit("CATALOG").alias("kind"))
+    for kind, schema, name, _ in WORKSPACE:
+        found = live.where((F.col("kind") == kind) & (F.col("sch_key") == schema) & (F.col("obj_key") == name))
+        parts = parts.unionByName(found.select(F.col("cat_key").alias("catalog_name"), "kind"))
+    held = parts.groupBy("catalog_name").agg(F.collect_set("kind").alias("held"))
+    complete = F.array_contains("held", "CATALOG")
+    objects = [F.struct(
+        F.lit("CATALOG").alias("object_type"), F.lit(None).cast("string").alias("schema_name"), F.col("catalog_name").alias("object_name"),
+        F.lit(None).cast("string").alias("comment"), F.coalesce(complete, F.lit(False)).alias("exists"),
+    )]
+    for kind, schema, name, comment in WORKSPACE:
+        complete = complete & F.array_contains("held", kind)
+        objects.append(F.struct(
+            F.lit(kind).alias("object_type"), F.lit(schema).alias("schema_name"), F.lit(name).alias("object_name"),
+            F.lit(comment).alias("comment"), F.coalesce(complete, F.lit(False)).alias("exists"),
+        ))
+    return (
+        wanted.join(held, "catalog_name", "left")
+        .select("catalog_name", "owner", F.explode(F.array(*objects)).alias("o"))
+        .where(~F.col("o.exists"))
+        .select("o.object_type", "catalog_name", "o.schema_name", "o.object_name", "owner", "o.comment")
+    )
+
+
 def _has_text(col: str | Column) -> Column:
     c = F.col(col) if isinstance(col, str) else col
     return c.isNotNull() & (F.length(F.trim(c)) > 0)

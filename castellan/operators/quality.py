@@ -15,6 +15,7 @@ from pyspark.sql.types import StringType
 
 from castellan.functions.render import as_text
 from castellan.session import materialize
+from castellan.sources.landing import with_stored_file
 
 
 def _union_all(frames: list[DataFrame]) -> DataFrame:
@@ -198,8 +199,11 @@ def volume_inventory(arrivals: DataFrame) -> DataFrame:
 
 
 def file_lineage(df: DataFrame, table_name: str, key: str) -> DataFrame:
-    """Per landing file of one table: rows, distinct non-null keys, earliest arrival."""
-    per_key = df.groupBy("source_file", key).agg(
+    """Per landing file of one table: rows, distinct non-null keys, earliest arrival.
+
+    Tables that don't name their rows' files are reported by the files they are stored in.
+    """
+    per_key = with_stored_file(df).groupBy("source_file", key).agg(
         F.count(F.lit(1)).alias("_rows"), F.min("file_time").alias("_t")
     )
     return per_key.groupBy("source_file").agg(

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from castellan.operators import access, grants
 from castellan.plans.estate import OBJECT_STATE_CTE, busiest_schema, states
+from castellan.sources.event_logs import whole_log
 from castellan.sources.landing import read_table
 
 # DuckDB CTEs: grants in force, live objects with name keys, and inherited reach.
@@ -203,9 +204,9 @@ def most_granted_user(spark: SparkSession, root: str) -> str:
     return row["grantee"]
 
 
-def current_grants(spark: SparkSession, root: str, as_of: int | None = None) -> DataFrame:
+def current_grants(spark: SparkSession, root: str, as_of: int | None = None, log: str | None = None) -> DataFrame:
     """Grants in force from the grant log, optionally as of event ``as_of``."""
-    return grants.current_grants(read_table(spark, root, "grant_events"), as_of)
+    return grants.current_grants(whole_log(spark, root, "grant_events", log), as_of)
 
 
 def inherited_privileges(spark: SparkSession, root: str) -> DataFrame:

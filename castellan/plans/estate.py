@@ -219,6 +219,61 @@ def restore_table(spark: SparkSession, root: str, catalog: str | None = None,
     return restored
 
 
+def restore_broken_upstreams(spark: SparkSession, root: str, log: str | None = None) -> DataFrame:
+    """Restore every dropped table that live tables were built from, at any depth, by adding RESTORE events to ``log``."""
+    log = log or new_log()
+    events = whole_log(spark, root, "object_events", log)
+    st = materialize(estate.object_states(events))
+    broken = materialize(estate.broken_upstreams(st, lineage.drop_impact(st, lineage.lineage_closure(st))))
+    if not broken.isEmpty():
+        add_events(estate.numbered_events(broken, events, "RESTORE"), "object_events", log)
+    return broken.select("object_id", "catalog_name", "schema_name", F.col("object_name").alias("table_name"), "table_type", "dependents")
+
+
+def provision_workspaces(spark: SparkSession, root: str, log: str | None = None) -> DataFrame:
+    """Create what active users' workspaces lack: a personal catalog, its sales schema and a tracking volume.
+
+    Owners may use and browse their new catalogs. These grants are added first: if a run
+    fails after them, the next one creates the objects anew, with grants of their own.
+    """
+    log = log or new_log()
+    events, granted = (whole_log(spark, root, name, log) for name in ("object_events", "grant_events"))
+    missing = estate.missing_workspace_objects(estate.object_states(events), read_table(spark, root, "principals"))
+    missing = materialize(missing.withColumn("object_id", F.uuid()))  # the ids must not change from here on
+    if not missing.isEmpty():
+        rights = missing.where("object_type = 'CATALOG'").select(
+            "object_id", F.col("owner").alias("grantee"), F.col("owner").alias("granted_by"),
+            F.explode(F.array(F.lit("USE_CATALOG"), F.lit("BROWSE"))).alias("privilege_type"),
+        )
+        if not rights.isEmpty():
+            add_events(estate.numbered_events(rights, granted, "GRANT"), "grant_events", log)
+        add_events(estate.numbered_events(missing, events, "CREATE"), "object_events", log)
+    return missing.select("object_type", "catalog_name", "schema_name", "object_name", "owner", "comment")
+
+
+# Reference SQL (DuckDB): what active users' workspaces lack.
+MISSING_WORKSPACE_SQL = f"""
+WITH checked AS ({WORKSPACE_SETUP_SQL}),
+per_catalog AS (SELECT catalog_name, min(principal_name) AS owner, bool_or(has_catalog) AS c,
+  bool_or(has_sales_schema) AS s, bool_or(has_sales_schema AND has_tracking_volume) AS v FROM checked GROUP BY catalog_name)
+SELECT 'CATALOG' AS object_type, catalog_name, NULL AS schema_name, catalog_name AS object_name, owner, NULL AS comment
+FROM per_catalog WHERE NOT c
+UNION ALL SELECT 'SCHEMA', catalog_name, 'sales', 'sales', owner, 'Sales schema to review customers and orders.' FROM per_catalog WHERE NOT s
+UNION ALL SELECT 'VOLUME', catalog_name, 'sales', 'tracking', owner, 'Volume for checkpoint files and schema tracking' FROM per_catalog WHERE NOT v
+"""
+
+# Reference SQL (DuckDB): dropped tables that live ones were built from, at any depth.
+BROKEN_UPSTREAMS_SQL = OBJECT_STATE_CTE.replace("WITH st", "WITH RECURSIVE st", 1) + """
+, tables AS (SELECT *, lower(concat_ws('.', catalog_name, schema_name, object_name)) AS name FROM state WHERE kind IN ('TABLE', 'VIEW')),
+named AS (SELECT name, object_id AS dst FROM tables QUALIFY row_number() OVER (PARTITION BY name ORDER BY live DESC, seq DESC) = 1),
+edges AS (SELECT DISTINCT src, dst FROM (SELECT object_id AS src, lower(unnest(sources)) AS name FROM tables) JOIN named USING (name)),
+reach AS (SELECT src, dst FROM edges WHERE src IN (SELECT object_id FROM tables WHERE live)
+  UNION SELECT r.src, e.dst FROM reach r JOIN edges e ON r.dst = e.src)
+SELECT object_id, catalog_name, schema_name, object_name AS table_name, table_type, count(*) AS dependents
+FROM reach JOIN tables ON dst = object_id WHERE NOT live GROUP BY ALL
+"""
+
+
 def comment_coverage(spark: SparkSession, root: str, log: str | None = None) -> DataFrame:
     """Documented tables and columns per schema."""
     return estate.comment_coverage(states(spark, root, log))

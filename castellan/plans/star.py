@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from castellan.operators import policies, records, star
+from castellan.operators import impact, policies, records, star
 from castellan.plans.governance import plain_reader
-from castellan.sources.landing import read_table
+from castellan.sources.landing import read_table, with_stored_folder
 from castellan.sources.tables import create_or_replace_table
 
 # Reference SQL (DuckDB) for the sales fact over the landed tables.
@@ -149,3 +149,13 @@ def governed_sales_report(spark: SparkSession, root: str, reader: str | None = N
         "s_suppkey", ("file_time", "source_file", "s_nationkey", "n_name"),
     )
     return star.sales_by_nation(fact, policies.apply_nation_filter(latest, groups), read_table(spark, root, "landed_nations"))
+
+
+def landing_file_impact(spark: SparkSession, root: str, lines_folder: str) -> DataFrame:
+    """What each landing file fed into the sales fact; line items lie in one folder per delivery under ``lines_folder``."""
+    return impact.landing_file_impact(
+        with_stored_folder(spark.read.parquet(lines_folder)),
+        read_table(spark, root, "landed_orders"),
+        read_table(spark, root, "landed_customers"),
+        read_table(spark, root, "landed_suppliers"),
+    )

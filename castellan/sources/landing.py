@@ -11,6 +11,7 @@ from __future__ import annotations
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 # Landed tables and the key columns that identify one record in each.
@@ -44,6 +45,17 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
+def with_stored_file(df: DataFrame) -> DataFrame:
+    """Add ``source_file`` and ``file_time`` from the file each row is stored in, where the table has no such columns."""
+    stored = {"source_file": F.col("_metadata.file_path"), "file_time": F.col("_metadata.file_modification_time").cast("timestamp_ntz")}
+    return df.withColumns({name: column for name, column in stored.items() if name not in df.columns})
+
+
+def with_stored_folder(df: DataFrame) -> DataFrame:
+    """Set ``source_file`` to the name of the folder each row is stored in; of a folder KEY=NAME, to NAME."""
+    return df.withColumn("source_file", F.regexp_extract("_metadata.file_path", r"([^/=]+)/[^/]+$", 1))
+
+
 def format_for(path: str, default: str | None = "parquet") -> str | None:
     """Guess a file format from a path's extension."""
     lowered = path.lower().rstrip("/")
