@@ -95,33 +95,52 @@ def reach(first: np.ndarray, second: np.ndarray, counts: np.ndarray, wanted: flo
     return inf
 
 
-def nearest_in_block(centroids: Centroids, neighbours: int) -> Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame]:
-    """Each query's nearest vectors of one block, among those within the query's reach."""
-
-    def search(queries: pd.DataFrame, block: pd.DataFrame) -> pd.DataFrame:
-        found = []
-        if len(queries) and len(block):
-            vectors, ids = np.stack(block["vector"]), block["key"].to_numpy()
-            asked = np.stack(queries["vector"])
-            to_first, to_second = centroids.distances(asked)
-            near = squared_distances(asked, vectors)
-            for i, (query, limit) in enumerate(zip(queries["key"], queries["reach"])):
-                visited = to_first[i, block["first"]] + to_second[i, block["second"]] <= limit * (1 + 1e-9)
-                places = np.flatnonzero(visited & (ids != query))
-                if len(places) > neighbours:  # keep ties: rounding must not decide between them
-                    last = np.partition(near[i, places], neighbours - 1)[neighbours - 1]
-                    places = places[near[i, places] <= last + 1e-9 * (1 + last)]
-                scores = np.sqrt(((vectors[places] - asked[i]) ** 2).sum(1))
-                best = np.lexsort((ids[places], scores))[:neighbours]
-                found.append(pd.DataFrame({"query_id": query, "vec_id": ids[places][best], "score": scores[best]}))
-        return pd.concat(found) if found else pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
-
-    return search
+def nearest_in_blocks(
+    centroids: Centroids, neighbours: int, query_rows: int
+) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+    """Each query's nearest vectors of every block it is sent to, among those within the query's reach.
+
+    Rows come block by block, the block's vectors (without a reach) before its queries. Only
+    the vectors of one block are held; the queries pass by, ``query_rows`` at a time.
+    """
+
+    def search(queries: pd.DataFrame, block: pd.DataFrame, vectors: np.ndarray) -> pd.DataFrame:
+        found, ids, asked = [], block["key"].to_numpy(), np.stack(queries["vector"])
+        to_first, to_second = centroids.distances(asked)
+        near = squared_distances(asked, vectors)
+        for i, (query, limit) in enumerate(zip(queries["key"], queries["reach"])):
+            visited = to_first[i, block["first"]] + to_second[i, block["second"]] <= limit * (1 + 1e-9)
+            places = np.flatnonzero(visited & (ids != query))
+            if len(places) > neighbours:  # keep ties: rounding must not decide between them
+                last = np.partition(near[i, places], neighbours - 1)[neighbours - 1]
+                places = places[near[i, places] <= last + 1e-9 * (1 + last)]
+            scores = np.sqrt(((vectors[places] - asked[i]) ** 2).sum(1))
+            best = np.lexsort((ids[places], scores))[:neighbours]
+            found.append(pd.DataFrame({"query_id": query, "vec_id": ids[places][best], "score": scores[best]}))
+        return pd.concat(found)
+
+    def search_all(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        current, held, block, vectors = None, [], None, None
+        for batch in batches:
+            for number, rows in batch.groupby("block"):
+                if number != current:
+                    current, held, block = number, [], None
+                is_query = rows["reach"].notna()
+                if not is_query.all():
+                    held.append(rows[~is_query])
+                queries = rows[is_query]
+                if len(queries) and held and block is None:
+                    block = pd.concat(held)
+                    vectors = np.stack(block["vector"])
+                for start in range(0, len(queries) if held else 0, query_rows):
+                    yield search(queries[start:start + query_rows], block, vectors)
+
+    return search_all
 
 
 def nearest(
     df: DataFrame, every: int, key: str = "vec_id", vector: str = "embedding", neighbours: int = 10,
-    visited_share: float = 0.6, block_rows: int = 10_000, query_rows: int = 2_000,
+    visited_share: float = 0.6, block_rows: int = 50_000, query_rows: int = 200,
 ) -> DataFrame:
     """The nearest other vectors of every row whose id is divisible by ``every``: query_id, rank, vec_id, score."""
     spark = df.sparkSession
@@ -143,6 +162,7 @@ def nearest(
     for cell in indexed.groupBy("first", "second").count().collect():  # a row per cell at most
         counts[cell["first"], cell["second"]] = cell["count"]
     parts = [ceil(rows / block_rows) for rows in counts.sum(1)]
+    starts = [sum(parts[:i]) for i in range(len(parts))]  # the number of each first centroid's first block
     wanted = max(visited_share * total, 10 * neighbours)
 
     def send(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -152,22 +172,23 @@ def nearest(
                 to_first, to_second = centroids.distances(np.stack(batch["vector"]))
                 limits = [reach(a, b, counts, wanted) for a, b in zip(to_first, to_second)]
                 blocks = [
-                    [[i, part] for i in np.flatnonzero(a + b.min() <= limit).tolist() for part in range(parts[i])]
+                    [starts[i] + part for i in np.flatnonzero(a + b.min() <= limit).tolist() for part in range(parts[i])]
                     for a, b, limit in zip(to_first, to_second, limits)
                 ]
                 yield batch.assign(reach=limits, block=blocks).explode("block").dropna(subset="block")
 
     asked = indexed.select("key", "vector").where(F.col("key") % every == 0)
-    query_parts = max(1, ceil(asked.count() / query_rows))
-    sent = asked.mapInPandas(send, "key long, vector array<double>, reach double, block array<int>").withColumn(
-        "query_part", F.pmod(F.hash("key"), query_parts)
-    )
-    part_of = F.pmod(F.xxhash64("key"), F.element_at(F.array(*[F.lit(max(1, n)) for n in parts]), F.col("first") + 1)).cast("int")
-    blocks = indexed.withColumn("block", F.array("first", part_of)).withColumn(
-        "query_part", F.explode(F.sequence(F.lit(0), F.lit(query_parts - 1)))
-    )
-    found = sent.groupBy("block", "query_part").cogroup(blocks.groupBy("block", "query_part")).applyInPandas(
-        nearest_in_block(centroids, neighbours), schema
+    sent = asked.mapInPandas(send, "key long, vector array<double>, reach double, block int")
+    of_centroid = lambda numbers: F.element_at(F.array(*map(F.lit, numbers)), F.col("first") + 1)
+    part = F.pmod(F.xxhash64("key"), of_centroid([max(1, n) for n in parts]))
+    blocks = indexed.withColumn("block", (of_centroid(starts) + part).cast("int"))
+    # Every vector is shuffled once, however many queries there are.
+    found = (
+        blocks.unionByName(sent, allowMissingColumns=True)
+        .fillna(0, ["first", "second"])
+        .repartition("block")
+        .sortWithinPartitions("block", F.col("reach").isNotNull())
+        .mapInPandas(nearest_in_blocks(centroids, neighbours, query_rows), schema)
     )
     order = Window.partitionBy("query_id").orderBy("score", "vec_id")
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= neighbours).select("query_id", "rank", "vec_id", "score")

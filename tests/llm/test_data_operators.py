@@ -174,3 +174,17 @@ def test_nearest_vectors(spark):
         hits += len(set(best) & {r[1] for r in mine})
     assert hits >= 180 and {r["query_id"] for r in found} == set(range(0, 2000, 100))
     assert [r["vec_id"] for r in sorted(found, key=lambda r: r["rank"]) if r["query_id"] == 300] == list(range(301, 311))
+
+
+def test_neighbours_do_not_depend_on_blocks_and_batches(spark):
+    points = np.random.default_rng(6).normal(size=(1500, 8))
+    vectors = spark.createDataFrame([(i, p.tolist()) for i, p in enumerate(points)], "vec_id long, embedding array<double>")
+    usual = sorted(vector_search.nearest(vectors, every=10).collect())
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "7")
+    try:
+        assert sorted(vector_search.nearest(vectors, every=10, block_rows=5, query_rows=3).collect()) == usual
+    finally:
+        spark.conf.set(setting, before)
+    assert vector_search.nearest(vectors.limit(0), every=10).isEmpty()
