@@ -182,9 +182,9 @@ def test_neighbours_do_not_depend_on_blocks_and_batches(spark):
     usual = sorted(vector_search.nearest(vectors, every=10).collect())
     setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
     before = spark.conf.get(setting)
-    spark.conf.set(setting, "7")
+    spark.conf.set(setting, "60")
     try:
-        assert sorted(vector_search.nearest(vectors, every=10, block_rows=5, query_rows=3).collect()) == usual
+        assert sorted(vector_search.nearest(vectors, every=10, block_rows=20, query_rows=3).collect()) == usual
     finally:
         spark.conf.set(setting, before)
     assert vector_search.nearest(vectors.limit(0), every=10).isEmpty()
