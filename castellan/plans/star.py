@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import hashlib
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
-from castellan.operators import impact, policies, records, star
+from castellan.operators import fact_updates, impact, policies, records, star
 from castellan.plans.governance import plain_reader
+from castellan.session import warehouse_root
 from castellan.sources.landing import read_table, with_stored_folder
 from castellan.sources.tables import create_or_replace_table
 
@@ -159,3 +163,25 @@ def landing_file_impact(spark: SparkSession, root: str, lines_folder: str) -> Da
         read_table(spark, root, "landed_customers"),
         read_table(spark, root, "landed_suppliers"),
     )
+
+
+# Reference SQL (DuckDB): the sales fact numbered by the day on which each match became complete.
+GROWING_FACT_SQL = """
+WITH m AS (
+  SELECT o_orderkey AS order_key, l_linenumber AS lineitem_key, c_custkey AS customer_key, s_suppkey AS supplier_key,
+    o_orderdate AS date_key, l_extendedprice AS sales_amount, l_quantity AS quantity,
+    CAST(greatest(o.file_time, c.file_time, s.file_time) AS DATE) AS arrival_day
+  FROM landed_lines JOIN landed_orders o ON l_orderkey = o_orderkey
+  JOIN landed_customers c ON o_custkey = c_custkey JOIN landed_suppliers s ON l_suppkey = s_suppkey)
+SELECT row_number() OVER (ORDER BY arrival_day, order_key, lineitem_key NULLS FIRST, supplier_key,
+  sales_amount NULLS FIRST, quantity NULLS FIRST) AS sales_key, * FROM m
+"""
+
+
+def incremental_sales_fact(spark: SparkSession, root: str, fact_folder: str | None = None, until: date | None = None) -> DataFrame:
+    """Add what new landing days complete to the stored sales fact, by default one for each root folder, and return all of it."""
+    estate = hashlib.sha256(root.rstrip("/").encode()).hexdigest()[:16]
+    return fact_updates.update_fact(
+        *(read_table(spark, root, name) for name in ("landed_lines", "landed_orders", "landed_customers", "landed_suppliers")),
+        (fact_folder or f"{warehouse_root(spark)}/growing-fact/{estate}").rstrip("/"), until,
+    )
