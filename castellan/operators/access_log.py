@@ -8,13 +8,15 @@ time.
 
 The total is kept per schema, never per user and table:
 
-* For every (schema, user) explicitly covered by a grant or by ownership, a
-  3-bit pattern says whether the user holds catalog use, schema use and
-  schema-wide SELECT. Per source a running count over event order says when
-  each bit switches; the pattern is the running sum of switched bit values.
-* Per (table, user), direct SELECT (table grants, the table's owner) counts
+* Users whom the grants on a schema treat alike at any time are one audience,
+  which counts as often as it has users.
+* For every audience covered by a grant or by ownership, a 3-bit pattern says
+  whether it holds catalog use, schema use and schema-wide SELECT. A running
+  count of its sources over event order says when each bit switches; the
+  pattern is the running sum of switched bit values.
+* Per (table, audience), direct SELECT (table grants, the table's owner) counts
   only while no grant to everyone covers the table; ``m`` is how many such
-  tables of the schema the user reads directly.
+  tables of the schema the audience reads directly.
 * Grants to everyone are per-schema bit flags and a per-schema count of
   tables open to everyone.
 
@@ -32,7 +34,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from castellan.functions.names import EVERYONE, normalize_action, normalize_privilege
-from castellan.operators.access import grantee_users, users_of
+from castellan.operators.access import users_of
+from castellan.operators.audiences import WIDE_GROUP, audiences, number_parties, numbered
 from castellan.operators.estate import TABLE_KINDS, live_objects
 from castellan.operators.ordered import running_by_key
 from castellan.session import materialize
@@ -81,82 +84,80 @@ def _switches(deltas: DataFrame, keys: list[str], value: str) -> DataFrame:
 
 
 def access_change_log(grant_events: DataFrame, states: DataFrame, principals: DataFrame,
-                      memberships: DataFrame) -> DataFrame:
+                      memberships: DataFrame, wide_group: int = WIDE_GROUP) -> DataFrame:
     """(seq, gained, lost) for every grant event that changes the readable (user, table) pairs."""
     # Every per-key timeline below has at most one row per event, plus one for ownership.
     users = materialize(users_of(principals))
-    cover = materialize(grantee_users(users, memberships))
+    parties = number_parties(users, memberships, wide_group)
     all_users = users.agg(F.count(F.lit(1))).scalar()
     live = live_objects(states)
     catalogs = live.where(F.col("kind") == "CATALOG").select("object_id", "cat_key", "owner")
-    schemas = live.where(F.col("kind") == "SCHEMA").select("object_id", "cat_key", "sch_key", "owner")
-    schema_keys = materialize(schemas.select("cat_key", "sch_key").distinct())
+    schema_objects = live.where(F.col("kind") == "SCHEMA").select("object_id", "cat_key", "sch_key", "owner")
+    schemas = numbered(schema_objects.select("cat_key", "sch_key").distinct(), "schema_id")
     tables = materialize(
         live.where(F.col("kind").isin(*TABLE_KINDS))
-        .select("object_id", "cat_key", "sch_key", "owner")
-        .join(schema_keys, ["cat_key", "sch_key"], "left_semi")
+        .join(schemas, ["cat_key", "sch_key"]).select("object_id", "schema_id", "owner")
     )
     flips = materialize(grant_flips(grant_events).where(F.col("privilege_type").isin(*_BITS)))
     bit = F.create_map(*[x for k, v in _BITS.items() for x in (F.lit(k), F.lit(v))])[F.col("privilege_type")]
+    named = parties.names.select("grantee", "party")
+    logins = parties.names.where("is_user").select(F.col("grantee").alias("owner"), "party")
+    static = {"seq": F.lit(_STATIC).cast("bigint"), "sign": F.lit(1)}
 
     # Source changes at schema level: grants on catalogs reach every schema of the catalog.
-    on_catalogs = flips.join(catalogs.select("object_id", "cat_key"), "object_id").join(
-        schema_keys, "cat_key"
-    )
-    on_schemas = flips.where(F.col("privilege_type") != "USE_CATALOG").join(
-        schemas.select("object_id", "cat_key", "sch_key"), "object_id"
-    )
-    container = _union([
-        df.select("cat_key", "sch_key", "grantee", bit.alias("bit"), "seq", "sign")
-        for df in (on_catalogs, on_schemas)
-    ])
+    in_catalogs = catalogs.join(schemas, "cat_key").select("object_id", "schema_id", "owner")
+    in_schemas = schema_objects.join(schemas, ["cat_key", "sch_key"]).select("object_id", "schema_id", "owner")
+    container = materialize(_union([
+        df.select("schema_id", "grantee", bit.alias("bit"), "seq", "sign")
+        for df in (
+            flips.join(in_catalogs, "object_id"),
+            flips.where(F.col("privilege_type") != "USE_CATALOG").join(in_schemas, "object_id"),
+        )
+    ]))
     owner_bits = _union([
-        catalogs.join(schema_keys, "cat_key").select(
-            "cat_key", "sch_key", F.col("owner").alias("user"), F.explode(F.array(*map(F.lit, (1, 2, 4)))).alias("bit")
-        ),
-        schemas.select("cat_key", "sch_key", F.col("owner").alias("user"),
-                       F.explode(F.array(F.lit(2), F.lit(4))).alias("bit")),
-    ]).join(users, "user", "left_semi").withColumns({"seq": F.lit(_STATIC).cast("bigint"), "sign": F.lit(1)})
-    user_sources = _union([
-        container.where(F.col("grantee") != EVERYONE).join(cover, "grantee")
-        .select("cat_key", "sch_key", "user", "bit", "seq", "sign"),
-        owner_bits.select("cat_key", "sch_key", "user", "bit", "seq", "sign"),
-    ])
-    pattern_steps = _switches(user_sources, ["cat_key", "sch_key", "user", "bit"], "sign").select(
-        "cat_key", "sch_key", "user", "seq", (F.col("bit") * F.col("_switch")).alias("_dp"),
-        F.lit(0).alias("_dm"),
+        df.select("schema_id", "owner", F.explode(F.array(*map(F.lit, bits))).alias("bit"))
+        for df, bits in ((in_catalogs, (1, 2, 4)), (in_schemas, (2, 4)))
+    ]).join(logins, "owner").withColumns(static)
+    held = materialize(_union([
+        df.select("schema_id", "party", "bit", "seq", "sign") for df in (container.join(named, "grantee"), owner_bits)
+    ]))
+
+    # Table level: direct SELECT per table, and SELECT to everyone per table.
+    on_tables = flips.where(F.col("privilege_type") == "SELECT").join(tables.select("object_id", "schema_id"), "object_id")
+    open_steps = on_tables.where(F.col("grantee") == EVERYONE).select(
+        "object_id", "schema_id", "seq", F.col("sign").alias("_open")
     )
-    everyone_steps = _switches(
-        container.where(F.col("grantee") == EVERYONE), ["cat_key", "sch_key", "bit"], "sign"
-    ).select("cat_key", "sch_key", "seq", (F.col("bit") * F.col("_switch")).alias("_de"))
+    direct = materialize(_union([
+        df.select("object_id", "schema_id", "party", "seq", "sign")
+        for df in (on_tables.join(named, "grantee"), tables.join(logins, "owner").withColumns(static))
+    ]))
 
-    # Table level: direct SELECT per (table, user), and SELECT to everyone per table.
-    on_tables = flips.where(F.col("privilege_type") == "SELECT").join(
-        tables.select("object_id"), "object_id"
-    )
-    open_steps = on_tables.where(F.col("grantee") == EVERYONE).select(
-        "object_id", "seq", F.col("sign").alias("_open")
+    # From here on, users come as the audiences of each schema, with their number as weight.
+    covered = audiences(
+        parties, materialize(held.select("schema_id", "party").union(direct.select("schema_id", "party")).distinct())
+    ).drop("kind")
+    audience = ["schema_id", "audience", "weight"]
+    pattern_steps = _switches(held.join(covered, ["schema_id", "party"]), [*audience, "bit"], "sign").select(
+        *audience, "seq", (F.col("bit") * F.col("_switch")).alias("_dp"), F.lit(0).alias("_dm")
     )
-    direct_sources = _union([
-        on_tables.where(F.col("grantee") != EVERYONE).join(cover, "grantee")
-        .select("object_id", "user", "seq", "sign"),
-        tables.select("object_id", F.col("owner").alias("user"))
-        .join(users, "user", "left_semi")
-        .withColumns({"seq": F.lit(_STATIC).cast("bigint"), "sign": F.lit(1)}),
-    ])
-    direct_steps = _switches(direct_sources, ["object_id", "user"], "sign")
-    direct_users = direct_steps.select("object_id", "user").distinct()
+    everyone_steps = _switches(
+        container.where(F.col("grantee") == EVERYONE), ["schema_id", "bit"], "sign"
+    ).select("schema_id", "seq", (F.col("bit") * F.col("_switch")).alias("_de"))
+
+    direct_steps = materialize(_switches(direct.join(covered, ["schema_id", "party"]), ["object_id", *audience], "sign"))
+    direct_audiences = direct_steps.select("object_id", "audience", "weight").distinct()
     per_pair = _union([
-        direct_steps.select("object_id", "user", "seq", F.col("_switch").alias("_dd"), F.lit(0).alias("_do")),
-        open_steps.join(direct_users, "object_id").select(
-            "object_id", "user", "seq", F.lit(0).alias("_dd"), F.col("_open").alias("_do")
+        direct_steps.select("object_id", *audience, "seq", F.col("_switch").alias("_dd"), F.lit(0).alias("_do")),
+        open_steps.join(direct_audiences, "object_id").select(
+            "object_id", *audience, "seq", F.lit(0).alias("_dd"), F.col("_open").alias("_do")
         ),
-    ]).groupBy("object_id", "user", "seq").agg(F.sum("_dd").alias("_dd"), F.sum("_do").alias("_do"))
+    ]).groupBy("object_id", *audience, "seq").agg(F.sum("_dd").alias("_dd"), F.sum("_do").alias("_do"))
+
     def reads_directly(direct, opened):
         return ((direct > 0) & (opened <= 0)).cast("int")
 
     counted = (
-        running_by_key(per_pair, ["object_id", "user"], "seq", sums=("_dd", "_do"))
+        running_by_key(per_pair, ["object_id", *audience], "seq", sums=("_dd", "_do"))
         .withColumn("_i", reads_directly(F.col("_dd_run"), F.col("_do_run")))
         .withColumn(
             "_di",
@@ -164,23 +165,17 @@ def access_change_log(grant_events: DataFrame, states: DataFrame, principals: Da
         )
         .where(F.col("_di") != 0)
     )
-    m_steps = counted.join(tables.select("object_id", "cat_key", "sch_key"), "object_id").select(
-        "cat_key", "sch_key", "user", "seq", F.lit(0).alias("_dp"), F.col("_di").alias("_dm")
-    )
-    open_counts = open_steps.join(tables.select("object_id", "cat_key", "sch_key"), "object_id").select(
-        "cat_key", "sch_key", "seq", F.col("_open").alias("_dt")
-    )
+    m_steps = counted.select(*audience, "seq", F.lit(0).alias("_dp"), F.col("_di").alias("_dm"))
+    open_counts = open_steps.select("schema_id", "seq", F.col("_open").alias("_dt"))
 
-    # Per (schema, user): pattern and direct-table count after each change, as per-schema deltas.
-    per_user = (
+    # Per audience: pattern and direct-table count after each change, as per-schema deltas.
+    per_audience = (
         pattern_steps.unionByName(m_steps)
-        .groupBy("cat_key", "sch_key", "user", "seq")
+        .groupBy(*audience, "seq")
         .agg(F.sum("_dp").alias("_dp"), F.sum("_dm").alias("_dm"))
     )
     states_u = (
-        running_by_key(
-            per_user, ["cat_key", "sch_key", "user"], "seq", sums=("_dp", "_dm")
-        )
+        running_by_key(per_audience, audience, "seq", sums=("_dp", "_dm"))
         .withColumnsRenamed({"_dp_run": "_p", "_dm_run": "_m"})
         .withColumn("_p0", F.col("_p") - F.col("_dp"))
         .withColumn("_m0", F.col("_m") - F.col("_dm"))
@@ -188,28 +183,27 @@ def access_change_log(grant_events: DataFrame, states: DataFrame, principals: Da
     deltas = []
     for p in _PATTERNS:
         now, before = (F.col("_p") == p).cast("int"), (F.col("_p0") == p).cast("int")
-        deltas += [(now - before).alias(f"_c{p}"), (F.col("_m") * now - F.col("_m0") * before).alias(f"_s{p}")]
-    per_schema_users = states_u.select("cat_key", "sch_key", "seq", *deltas)
+        deltas += [
+            (F.col("weight") * (now - before)).alias(f"_c{p}"),
+            (F.col("weight") * (F.col("_m") * now - F.col("_m0") * before)).alias(f"_s{p}"),
+        ]
+    per_schema_users = states_u.select("schema_id", "seq", *deltas)
 
     zero = {f"_c{p}": 0 for p in _PATTERNS} | {f"_s{p}": 0 for p in _PATTERNS} | {"_de": 0, "_dt": 0}
 
     def padded(df: DataFrame) -> DataFrame:
         return df.select(
-            "cat_key", "sch_key", "seq",
+            "schema_id", "seq",
             *[F.col(c) if c in df.columns else F.lit(v).alias(c) for c, v in zero.items()],
         )
 
     timeline = (
         _union([padded(per_schema_users), padded(everyone_steps), padded(open_counts)])
-        .groupBy("cat_key", "sch_key", "seq")
+        .groupBy("schema_id", "seq")
         .agg(*[F.sum(c).alias(c) for c in zero])
     )
-    table_counts = tables.groupBy("cat_key", "sch_key").agg(F.count(F.lit(1)).alias("_tables"))
-    running = running_by_key(
-        timeline, ["cat_key", "sch_key"], "seq", sums=tuple(zero)
-    ).join(
-        table_counts, ["cat_key", "sch_key"]
-    )
+    table_counts = tables.groupBy("schema_id").agg(F.count(F.lit(1)).alias("_tables"))
+    running = running_by_key(timeline, ["schema_id"], "seq", sums=tuple(zero)).join(table_counts, "schema_id")
 
     def readable_pairs(value) -> Column:
         """Readable pairs of a schema from its state; ``value(name)`` gives one state column."""
