@@ -8,7 +8,8 @@ by owning the object, its schema or its catalog.
 Grants to everyone are never expanded to all users. Reader counts are built
 at the schema level, where catalog use, schema use and schema-wide SELECT are
 decided, and only grants made directly on single tables are joined per table.
-That keeps the work proportional to the grants, not to users times tables.
+Users whom a schema's grants treat alike count as one audience. That keeps the
+work proportional to the grants, not to users times tables or members times grants.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from castellan.functions.names import EVERYONE
+from castellan.operators.audiences import WIDE_GROUP, Parties, audiences, number_parties, numbered
 from castellan.operators.estate import TABLE_KINDS, live_objects
 from castellan.session import materialize
 
@@ -51,17 +53,6 @@ def principal_groups(principals: DataFrame, memberships: DataFrame) -> DataFrame
     )
 
 
-def grantee_users(users: DataFrame, memberships: DataFrame) -> DataFrame:
-    """(grantee, user): the users a grant to ``grantee`` covers, everyone excluded."""
-    as_self = users.select(F.col("user").alias("grantee"), "user")
-    as_member = (
-        memberships.select(F.col("group_name").alias("grantee"), F.col("member_name").alias("user"))
-        .join(users, "user", "left_semi")
-        .distinct()
-    )
-    return as_self.unionByName(as_member).distinct()
-
-
 def _direct_on(grants: DataFrame, objects: DataFrame, privilege: str) -> DataFrame:
     return grants.where(F.col("privilege_type") == privilege).join(objects, "object_id")
 
@@ -115,117 +106,120 @@ class ReadSources:
     """Where reading comes from, with catalog use, schema use and schema-wide SELECT as bits 1, 2 and 4."""
 
     users: DataFrame  # user
-    cover: DataFrame  # grantee, user: whom a grant covers, everyone excluded
-    tables: DataFrame  # object_id, cat_key, sch_key of live tables
-    pairs: DataFrame  # cat_key, sch_key, user, _b: bits held by name, through groups or as an owner
-    everyone: DataFrame  # cat_key, sch_key, _e: bits held by everyone
+    parties: Parties  # users and groups by number, and whom they cover
+    tables: DataFrame  # object_id, schema_id of live tables; null in a schema that isn't live
+    held: DataFrame  # schema_id, party, _b: bits granted to a party or held by an owner
+    everyone: DataFrame  # schema_id, _e: bits held by everyone
     table_everyone: DataFrame  # object_id, _e_t: tables with SELECT for everyone
-    direct_users: DataFrame  # object_id, user, cat_key, sch_key: SELECT on single tables
+    direct: DataFrame  # object_id, schema_id, party: SELECT on single tables, by grant or as the owner
 
 
-def read_sources(grants: DataFrame, states: DataFrame, principals: DataFrame, memberships: DataFrame) -> ReadSources:
-    """The bits of every schema and explicitly covered user, and what is granted on single tables."""
+def read_sources(grants: DataFrame, states: DataFrame, principals: DataFrame, memberships: DataFrame,
+                 wide_group: int = WIDE_GROUP, apart: tuple[str, ...] = ()) -> ReadSources:
+    """The bits that every party named in a schema holds, and what is granted on single tables."""
     users = materialize(users_of(principals))
-    cover = materialize(grantee_users(users, memberships))
+    parties = number_parties(users, memberships, wide_group, apart)
     objects, on_objects = read_basis(grants, states)
-    schema_keys = objects.where(F.col("level") == "SCHEMA").select("cat_key", "sch_key").distinct()
-    tables = objects.where(F.col("level") == "TABLE")
+    schemas = numbered(objects.where(F.col("level") == "SCHEMA").select("cat_key", "sch_key").distinct(), "schema_id")
+    tables = materialize(
+        objects.where(F.col("level") == "TABLE").join(schemas, ["cat_key", "sch_key"], "left").select("object_id", "schema_id", "_owner")
+    )
 
     bit = (
         F.when(F.col("privilege_type") == "USE_CATALOG", F.lit(1))
         .when(F.col("privilege_type") == "USE_SCHEMA", F.lit(2))
         .otherwise(F.lit(4))
     )
-    catalog_level = (
-        on_objects.where(F.col("level") == "CATALOG")
-        .select("cat_key", "grantee", bit.alias("_bit"))
-        .join(schema_keys, "cat_key")
-    )
+    catalog_level = on_objects.where(F.col("level") == "CATALOG").select("cat_key", "grantee", bit.alias("_bit")).join(schemas, "cat_key")
     schema_level = on_objects.where(
         (F.col("level") == "SCHEMA") & (F.col("privilege_type") != "USE_CATALOG")
-    ).select("cat_key", "sch_key", "grantee", bit.alias("_bit"))
-    granted = catalog_level.unionByName(schema_level)
-
-    everyone = (
-        granted.where(F.col("grantee") == EVERYONE)
-        .groupBy("cat_key", "sch_key")
-        .agg(F.bit_or("_bit").alias("_e"))
-    )
-    explicit = granted.join(cover, "grantee").select("cat_key", "sch_key", "user", "_bit")
-    catalog_owners = (
-        objects.where(F.col("level") == "CATALOG")
-        .select("cat_key", F.col("_owner").alias("user"))
-        .join(schema_keys, "cat_key")
-        .withColumn("_bit", F.lit(7))
-    )
-    schema_owners = objects.where(F.col("level") == "SCHEMA").select(
-        "cat_key", "sch_key", F.col("_owner").alias("user"), F.lit(6).alias("_bit")
+    ).select("cat_key", "sch_key", "grantee", bit.alias("_bit")).join(schemas, ["cat_key", "sch_key"])
+    granted = catalog_level.select("schema_id", "grantee", "_bit").unionByName(schema_level.select("schema_id", "grantee", "_bit"))
+
+    everyone = materialize(granted.where(F.col("grantee") == EVERYONE).groupBy("schema_id").agg(F.bit_or("_bit").alias("_e")))
+    logins = parties.names.where("is_user").select(F.col("grantee").alias("_owner"), "party")
+    named = parties.names.select("grantee", "party")
+    catalog_owners = objects.where(F.col("level") == "CATALOG").select("cat_key", "_owner", F.lit(7).alias("_bit")).join(schemas, "cat_key")
+    schema_owners = objects.where(F.col("level") == "SCHEMA").select("cat_key", "sch_key", "_owner", F.lit(6).alias("_bit")).join(
+        schemas, ["cat_key", "sch_key"]
     )
-    owners = catalog_owners.unionByName(schema_owners).join(users, "user", "left_semi")
-    pairs = (
-        explicit.unionByName(owners)
-        .groupBy("cat_key", "sch_key", "user")
-        .agg(F.bit_or("_bit").alias("_b"))
+    owners = catalog_owners.select("schema_id", "_owner", "_bit").unionByName(schema_owners.select("schema_id", "_owner", "_bit"))
+    held = materialize(
+        granted.join(named, "grantee").select("schema_id", "party", "_bit")
+        .unionByName(owners.join(logins, "_owner").select("schema_id", "party", "_bit"))
+        .groupBy("schema_id", "party").agg(F.bit_or("_bit").alias("_b"))
     )
-    table_direct = on_objects.where(
-        (F.col("level") == "TABLE") & (F.col("privilege_type") == "SELECT")
-    ).select("object_id", "grantee")
-    table_everyone = (
-        table_direct.where(F.col("grantee") == EVERYONE).select("object_id").distinct()
-        .withColumn("_e_t", F.lit(True))
+    selecting = on_objects.where((F.col("level") == "TABLE") & (F.col("privilege_type") == "SELECT")).select("object_id", "grantee")
+    table_everyone = selecting.where(F.col("grantee") == EVERYONE).select("object_id").distinct().withColumn("_e_t", F.lit(True))
+    direct = materialize(
+        selecting.join(named, "grantee").join(tables, "object_id").select("object_id", "schema_id", "party")
+        .unionByName(tables.join(logins, "_owner").select("object_id", "schema_id", "party"))
+        .where("schema_id IS NOT NULL").distinct()
     )
-    direct_users = (
-        table_direct.join(cover, "grantee").select("object_id", "user")
-        .unionByName(tables.select("object_id", F.col("_owner").alias("user")).join(users, "user", "left_semi"))
-        .distinct()
-        .join(tables.select("object_id", "cat_key", "sch_key"), "object_id")
+    return ReadSources(users, parties, tables.select("object_id", "schema_id"), held, everyone, table_everyone, direct)
+
+
+def source_audiences(sources: ReadSources) -> DataFrame:
+    """The audiences of every schema, by all parties that its read privileges name."""
+    return audiences(
+        sources.parties, materialize(sources.held.select("schema_id", "party").union(sources.direct.select("schema_id", "party")).distinct())
     )
-    return ReadSources(users, cover, tables, pairs, everyone, table_everyone, direct_users)
 
 
 def table_reader_counts(grants: DataFrame, states: DataFrame, principals: DataFrame,
-                        memberships: DataFrame) -> DataFrame:
+                        memberships: DataFrame, wide_group: int = WIDE_GROUP) -> DataFrame:
     """For every live table: how many users can read it, and whether everyone can.
 
-    Per schema, each explicitly covered user gets three bits (catalog use,
-    schema use, schema-wide SELECT) from grants on the catalog and schema and
-    from ownership; grants to everyone become per-schema flags. Table-level
-    SELECT (direct grants and table owners) is added per table only for users
+    Per schema, each audience gets three bits (catalog use, schema use,
+    schema-wide SELECT) from grants on the catalog and schema and from
+    ownership; grants to everyone become per-schema flags. Table-level SELECT
+    (direct grants and table owners) is added per table only for audiences
     the schema level does not already count.
     """
-    return reader_counts(read_sources(grants, states, principals, memberships))
+    sources = read_sources(grants, states, principals, memberships, wide_group)
+    return reader_counts(sources, source_audiences(sources))
+
 
+def reader_counts(sources: ReadSources, covered: DataFrame, among: str | None = None) -> DataFrame:
+    """The readers of every live table; with ``among``, only members of that group count.
 
-def reader_counts(sources: ReadSources, among: DataFrame | None = None) -> DataFrame:
-    """The readers of every live table; with ``among`` (a column ``user``), only those listed there count."""
-    users, tables, pairs, everyone = sources.users, sources.tables, sources.pairs, sources.everyone
-    table_everyone, direct_users = sources.table_everyone, sources.direct_users
+    ``covered`` holds the schemas' audiences. A group to count among must have been kept apart in the sources.
+    """
+    users, everyone = sources.users, sources.everyone
     if among is not None:
-        users, pairs, direct_users = (df.join(among, "user", "left_semi") for df in (users, pairs, direct_users))
+        group = sources.parties.names.where((F.col("grantee") == among) & ~F.col("is_user")).select("party")
+        logins = sources.parties.names.where("is_user").select(F.col("grantee").alias("user"), F.col("party").alias("member"))
+        users = users.join(logins, "user").join(sources.parties.members.join(group, "party", "left_semi"), "member", "left_semi")
+        covered = covered.join(sources.parties.kinds.join(group, "party", "left_semi"), "kind", "left_semi")
     all_users = users.agg(F.count(F.lit(1)).alias("_n")).scalar()
+    # Added up before the joins below, which need one row per audience.
+    pairs = materialize(
+        sources.held.join(covered, ["schema_id", "party"]).groupBy("schema_id", "audience", "weight").agg(F.bit_or("_b").alias("_b"))
+    )
 
     e = F.coalesce(F.col("_e"), F.lit(0))
     in_a = ((e.bitwiseOR(F.col("_b"))).bitwiseAND(F.lit(3))) == 3
     has_sel = (F.col("_b").bitwiseAND(F.lit(4))) != 0
     per_schema = (
-        pairs.join(everyone, ["cat_key", "sch_key"], "left")
-        .groupBy("cat_key", "sch_key")
+        pairs.join(everyone, "schema_id", "left")
+        .groupBy("schema_id")
         .agg(
-            F.count_if(in_a).alias("_cnt_a"),
-            F.count_if(in_a & has_sel).alias("_cnt_a_sel"),
+            F.sum(F.when(in_a, F.col("weight"))).alias("_cnt_a"),
+            F.sum(F.when(in_a & has_sel, F.col("weight"))).alias("_cnt_a_sel"),
         )
     )
-    schema_stats = everyone.join(per_schema, ["cat_key", "sch_key"], "full_outer")
+    schema_stats = everyone.join(per_schema, "schema_id", "full_outer")
 
     extra = (
-        direct_users.join(pairs, ["cat_key", "sch_key", "user"], "left")
-        .join(everyone, ["cat_key", "sch_key"], "left")
+        sources.direct.join(covered, ["schema_id", "party"]).select("object_id", "schema_id", "audience", "weight").distinct()
+        .join(pairs.drop("weight"), ["schema_id", "audience"], "left")
+        .join(everyone, "schema_id", "left")
         .where(
             ((F.coalesce("_e", F.lit(0)).bitwiseOR(F.coalesce("_b", F.lit(0)))).bitwiseAND(F.lit(3)) == 3)
             & ((F.coalesce("_b", F.lit(0)).bitwiseAND(F.lit(4))) == 0)
         )
         .groupBy("object_id")
-        .agg(F.count(F.lit(1)).alias("_extra"))
+        .agg(F.sum("weight").alias("_extra"))
     )
     e_all = F.coalesce(F.col("_e"), F.lit(0))
     everyone_ab = (e_all.bitwiseAND(F.lit(3))) == 3
@@ -235,9 +229,9 @@ def reader_counts(sources: ReadSources, among: DataFrame | None = None) -> DataF
         F.coalesce("_cnt_a_sel", F.lit(0)) + F.coalesce("_extra", F.lit(0))
     )
     return (
-        tables.select("object_id", "cat_key", "sch_key")
-        .join(schema_stats, ["cat_key", "sch_key"], "left")
-        .join(table_everyone, "object_id", "left")
+        sources.tables
+        .join(schema_stats, "schema_id", "left")
+        .join(sources.table_everyone, "object_id", "left")
         .join(extra, "object_id", "left")
         .select(
             "object_id",
@@ -248,17 +242,20 @@ def reader_counts(sources: ReadSources, among: DataFrame | None = None) -> DataF
 
 
 def readers_among(pairs: DataFrame, sources: ReadSources) -> DataFrame:
-    """Those of the (object_id, user) ``pairs`` in which the user can read the table."""
-    joined = (
-        pairs.join(sources.tables.select("object_id", "cat_key", "sch_key"), "object_id")
-        .join(sources.pairs, ["cat_key", "sch_key", "user"], "left")
-        .join(sources.everyone, ["cat_key", "sch_key"], "left")
-        .join(sources.table_everyone, "object_id", "left")
-        .join(sources.direct_users.select("object_id", "user", F.lit(True).alias("_direct")), ["object_id", "user"], "left")
+    """Those of the distinct (object_id, member) ``pairs`` in which the user can read the table.
+
+    Every pair looks up the few parties of its user.
+    """
+    through = (
+        pairs.join(sources.tables, "object_id").join(sources.parties.members.select("party", "member"), "member")
+        .join(sources.held, ["schema_id", "party"], "left")
+        .join(sources.direct.select("object_id", "party", F.lit(True).alias("_direct")), ["object_id", "party"], "left")
+        .groupBy("object_id", "schema_id", "member").agg(F.bit_or("_b").alias("_b"), F.bool_or("_direct").alias("_direct"))
     )
+    joined = through.join(sources.everyone, "schema_id", "left").join(sources.table_everyone, "object_id", "left")
     bits = F.coalesce("_e", F.lit(0)).bitwiseOR(F.coalesce("_b", F.lit(0)))
     selects = (bits.bitwiseAND(F.lit(4)) != 0) | F.coalesce("_e_t", "_direct", F.lit(False))
-    return joined.where((bits.bitwiseAND(F.lit(3)) == 3) & selects).select("object_id", "user")
+    return joined.where((bits.bitwiseAND(F.lit(3)) == 3) & selects).select("object_id", "member")
 
 
 def user_access(grants: DataFrame, states: DataFrame, memberships: DataFrame, login: str,

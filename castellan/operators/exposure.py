@@ -8,8 +8,6 @@ tables it binds.
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -37,18 +35,17 @@ def personal_data_exposure(
         .join(columns.select("object_id").distinct(), "object_id", "left_semi")
         .select("object_id", F.lower("column_name").alias("column_key"), F.upper(F.trim("kind")).alias("kind"), "to_principal", "status")
     )
-    sources = access.read_sources(grants, states, principals, memberships)
-    sources = replace(
-        sources, pairs=materialize(sources.pairs), everyone=materialize(sources.everyone), direct_users=materialize(sources.direct_users)
-    )
-    exempt = sources.cover.where(F.col("grantee") == exempt_group).select("user").distinct()
+    sources = access.read_sources(grants, states, principals, memberships, apart=(exempt_group,))
+    covered = sources.parties.names.select(F.col("grantee").alias("to_principal"), "party").join(
+        sources.parties.members.select("party", "member"), "party"
+    ).select("to_principal", "member").distinct()
+    exempt = covered.where(F.col("to_principal") == exempt_group).select("member")
 
     refusing = bindings.where(F.col("status") != "ok").select("object_id", "to_principal").distinct()
     masking = bindings.where(F.col("kind") == "COLUMN MASK").select("object_id", "column_key", "to_principal").distinct()
     for_all, for_some = F.col("to_principal") == EVERYONE, F.col("to_principal") != EVERYONE
-    covered = sources.cover.withColumnRenamed("grantee", "to_principal")
-    refused = refusing.where(for_some).join(covered, "to_principal").select("object_id", "user")
-    masked = masking.where(for_some).join(covered, "to_principal").join(exempt, "user", "left_anti").select("object_id", "column_key", "user")
+    refused = refusing.where(for_some).join(covered, "to_principal").select("object_id", "member")
+    masked = masking.where(for_some).join(covered, "to_principal").join(exempt, "member", "left_anti").select("object_id", "column_key", "member")
 
     flagged = (
         columns.select("object_id", "column_key").distinct()
@@ -57,17 +54,18 @@ def personal_data_exposure(
         .fillna(False, ["all_masked", "all_refused"])
     )
     # Users to take off: of all readers, or of the exempt ones where everyone else gets the mask.
-    among_exempt = refused.join(exempt.withColumn("is_exempt", F.lit(True)), "user", "left").fillna(False, ["is_exempt"])
+    among_exempt = refused.join(exempt.withColumn("is_exempt", F.lit(True)), "member", "left").fillna(False, ["is_exempt"])
     off = (
-        flagged.join(among_exempt, "object_id").where("is_exempt OR NOT all_masked").select("object_id", "column_key", "user")
-        .union(flagged.where("NOT all_masked").join(masked, ["object_id", "column_key"]).select("object_id", "column_key", "user"))
+        flagged.join(among_exempt, "object_id").where("is_exempt OR NOT all_masked").select("object_id", "column_key", "member")
+        .union(flagged.where("NOT all_masked").join(masked, ["object_id", "column_key"]).select("object_id", "column_key", "member"))
         .distinct()
     )
-    reading = access.readers_among(off.select("object_id", "user").distinct(), sources)
-    taken = off.join(reading, ["object_id", "user"]).groupBy("object_id", "column_key").agg(F.count("*").alias("taken"))
+    reading = access.readers_among(off.select("object_id", "member").distinct(), sources)
+    taken = off.join(reading, ["object_id", "member"]).groupBy("object_id", "column_key").agg(F.count("*").alias("taken"))
 
-    all_readers = access.reader_counts(sources).select("object_id", "readers")
-    exempt_readers = access.reader_counts(sources, exempt).select("object_id", F.col("readers").alias("exempt_readers"))
+    audiences = access.source_audiences(sources)
+    all_readers = access.reader_counts(sources, audiences).select("object_id", "readers")
+    exempt_readers = access.reader_counts(sources, audiences, exempt_group).select("object_id", F.col("readers").alias("exempt_readers"))
     counted = (
         columns.join(flagged, ["object_id", "column_key"])
         .join(all_readers, "object_id").join(exempt_readers, "object_id").join(taken, ["object_id", "column_key"], "left")
