@@ -282,7 +282,7 @@ def table_reader_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_readers_per_table(spark: SparkSession, root: str) -> DataFrame:
-    """Readers per table; the schema-level counting is already cheap, so it is exact."""
+    """Readers per table; counting users whom a schema treats alike together is cheap, so it is exact."""
     return table_reader_counts(spark, root).select(
         "object_id", F.col("readers").alias("readers_estimate")
     )
