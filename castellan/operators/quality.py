@@ -220,25 +220,23 @@ QUARANTINE_RULES = ("bad_quantity", "null_measure", "orphan_order", "orphan_supp
 def flag_invalid_lines(lines: DataFrame, orders: DataFrame, suppliers: DataFrame) -> DataFrame:
     """Every line item with ``reasons``: the sorted names of the rules it fails (maybe empty).
 
-    Known keys are stored before the joins, as Spark splits a hot key only where
-    nothing but a shuffle lies between a join and its inputs.
+    Only the distinct keys of the lines are shuffled to find those that match nothing. These
+    are stored, and as long as they are few, Spark sends them to the lines instead of
+    shuffling whole lines.
     """
-    known_orders = materialize(
-        orders.select(F.col("o_orderkey").alias("l_orderkey")).where("l_orderkey IS NOT NULL")
-        .distinct().withColumn("_has_order", F.lit(True))
-    )
-    known_suppliers = materialize(
-        suppliers.select(F.col("s_suppkey").alias("l_suppkey")).where("l_suppkey IS NOT NULL")
-        .distinct().withColumn("_has_supplier", F.lit(True))
-    )
-    checked = lines.join(known_orders, "l_orderkey", "left").join(known_suppliers, "l_suppkey", "left")
+    def unmatched(key: str, known: DataFrame, flag: str) -> DataFrame:
+        return materialize(lines.select(key).where(F.col(key).isNotNull()).distinct().join(known, key, "left_anti").withColumn(flag, F.lit(True)))
+
+    lost_orders = unmatched("l_orderkey", orders.select(F.col("o_orderkey").alias("l_orderkey")), "_no_order")
+    lost_suppliers = unmatched("l_suppkey", suppliers.select(F.col("s_suppkey").alias("l_suppkey")), "_no_supplier")
+    checked = lines.join(lost_orders, "l_orderkey", "left").join(lost_suppliers, "l_suppkey", "left")
     reasons = F.array_sort(
         F.filter(
             F.array(
                 F.when(F.col("l_quantity").isNotNull() & (F.col("l_quantity") <= 0), F.lit("bad_quantity")),
                 F.when(F.col("l_quantity").isNull() | F.col("l_extendedprice").isNull(), F.lit("null_measure")),
-                F.when(F.col("_has_order").isNull(), F.lit("orphan_order")),
-                F.when(F.col("_has_supplier").isNull(), F.lit("orphan_supplier")),
+                F.when(F.col("_no_order") | F.col("l_orderkey").isNull(), F.lit("orphan_order")),
+                F.when(F.col("_no_supplier") | F.col("l_suppkey").isNull(), F.lit("orphan_supplier")),
             ),
             lambda r: r.isNotNull(),
         )
