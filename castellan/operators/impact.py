@@ -15,6 +15,10 @@ from pyspark.sql import functions as F
 from castellan.session import materialize
 
 
+#: Line items whose orders one task adds up, so that its memory doesn't grow with the tables.
+LINES_PER_TASK = 100_000
+
+
 def _per_file(df: DataFrame, name: str, *keys: str) -> DataFrame:
     """Rows per key and file; rows with a null key match nothing."""
     return df.dropna(subset=list(keys)).groupBy(*keys, F.col("source_file").alias(f"{name}_file")).agg(F.count("*").alias(f"{name}_rows"))
@@ -24,7 +28,8 @@ def landing_file_impact(lines: DataFrame, orders: DataFrame, customers: DataFram
     """Per table and ``source_file``: its rows, and the fact rows, orders and sales amount it fed. Files that fed nothing stay."""
     tables = {"lineitem": lines, "orders": orders, "customers": customers, "suppliers": suppliers}
     amount = F.coalesce(F.col("l_extendedprice").cast("decimal(15,2)"), F.lit(0))
-    line_side = lines.dropna(subset=["l_orderkey", "l_suppkey"]).groupBy(
+    parts = max(int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions")), lines.count() // LINES_PER_TASK + 1)
+    line_side = lines.dropna(subset=["l_orderkey", "l_suppkey"]).repartition(parts, "l_orderkey").groupBy(
         "l_orderkey", "l_suppkey", F.col("source_file").alias("lineitem_file")
     ).agg(F.count("*").alias("lineitem_rows"), F.sum(amount).alias("amount"))
     # Stored first, so that Spark can split the rows of a key that very many lines or orders share.
@@ -38,6 +43,9 @@ def landing_file_impact(lines: DataFrame, orders: DataFrame, customers: DataFram
         "o_orderkey",
         (copies * F.col("lineitem_rows")).alias("fact_rows"),
         (copies * F.col("amount")).cast("decimal(38,2)").alias("sales_amount"),
+        *[f"{name}_file" for name in tables],
+    ).repartition(parts, "o_orderkey").select(
+        "o_orderkey", "fact_rows", "sales_amount",
         F.explode(
             F.array(*[F.struct(F.lit(name).alias("table_name"), F.col(f"{name}_file").alias("source_file")) for name in tables])
         ).alias("file"),
