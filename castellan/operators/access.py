@@ -108,19 +108,26 @@ class ReadSources:
     users: DataFrame  # user
     parties: Parties  # users and groups by number, and whom they cover
     tables: DataFrame  # object_id, schema_id of live tables; null in a schema that isn't live
-    held: DataFrame  # schema_id, party, _b: bits granted to a party or held by an owner
+    held: DataFrame  # schema_id, party, _b: bits granted to a party or held by an owner, without those that everyone holds
     everyone: DataFrame  # schema_id, _e: bits held by everyone
     table_everyone: DataFrame  # object_id, _e_t: tables with SELECT for everyone
-    direct: DataFrame  # object_id, schema_id, party: SELECT on single tables, by grant or as the owner
+    direct: DataFrame  # object_id, schema_id, party: SELECT on single tables, by grant or as the owner, unless everyone holds it
 
 
 def read_sources(grants: DataFrame, states: DataFrame, principals: DataFrame, memberships: DataFrame,
                  wide_group: int = WIDE_GROUP, apart: tuple[str, ...] = ()) -> ReadSources:
-    """The bits that every party named in a schema holds, and what is granted on single tables."""
+    """The bits that every party named in a schema holds, and what is granted on single tables.
+
+    Only what a party holds beyond everyone is kept: no more parties than those have to be spread over their members.
+    """
     users = materialize(users_of(principals))
     parties = number_parties(users, memberships, wide_group, apart)
     objects, on_objects = read_basis(grants, states)
-    schemas = numbered(objects.where(F.col("level") == "SCHEMA").select("cat_key", "sch_key").distinct(), "schema_id")
+    holding = objects.where(F.col("level") == "TABLE").select("cat_key", "sch_key")
+    schemas = numbered(
+        objects.where(F.col("level") == "SCHEMA").select("cat_key", "sch_key").distinct().join(holding, ["cat_key", "sch_key"], "left_semi"),
+        "schema_id",
+    )
     tables = materialize(
         objects.where(F.col("level") == "TABLE").join(schemas, ["cat_key", "sch_key"], "left").select("object_id", "schema_id", "_owner")
     )
@@ -148,6 +155,8 @@ def read_sources(grants: DataFrame, states: DataFrame, principals: DataFrame, me
         granted.join(named, "grantee").select("schema_id", "party", "_bit")
         .unionByName(owners.join(logins, "_owner").select("schema_id", "party", "_bit"))
         .groupBy("schema_id", "party").agg(F.bit_or("_bit").alias("_b"))
+        .join(everyone, "schema_id", "left")
+        .select("schema_id", "party", F.col("_b").bitwiseAND(F.bitwise_not(F.coalesce("_e", F.lit(0)))).alias("_b")).where("_b != 0")
     )
     selecting = on_objects.where((F.col("level") == "TABLE") & (F.col("privilege_type") == "SELECT")).select("object_id", "grantee")
     table_everyone = selecting.where(F.col("grantee") == EVERYONE).select("object_id").distinct().withColumn("_e_t", F.lit(True))
@@ -155,6 +164,9 @@ def read_sources(grants: DataFrame, states: DataFrame, principals: DataFrame, me
         selecting.join(named, "grantee").join(tables, "object_id").select("object_id", "schema_id", "party")
         .unionByName(tables.join(logins, "_owner").select("object_id", "schema_id", "party"))
         .where("schema_id IS NOT NULL").distinct()
+        .join(table_everyone, "object_id", "left_anti")
+        .join(everyone.where(F.col("_e").bitwiseAND(F.lit(4)) != 0), "schema_id", "left_anti")
+        .select("object_id", "schema_id", "party")
     )
     return ReadSources(users, parties, tables.select("object_id", "schema_id"), held, everyone, table_everyone, direct)
 

@@ -24,6 +24,9 @@ WIDE_GROUP = 200
 
 _NO_KIND = -1  # of users in no wide group
 
+#: Each party named in a schema becomes as many rows as it has members, so few of them already fill a task.
+_NAMED_PER_TASK = 20_000
+
 
 def numbered(df: DataFrame, name: str) -> DataFrame:
     """Store ``df`` with a different number ``name`` for every row."""
@@ -71,10 +74,10 @@ def number_parties(users: DataFrame, memberships: DataFrame, wide_group: int = W
 def audiences(parties: Parties, named: DataFrame) -> DataFrame:
     """The audiences of every schema: (schema_id, party, audience, kind, weight), once per party that covers them.
 
-    ``named`` has the (schema_id, party) that grants or ownership name in a schema.
+    ``named`` has the stored (schema_id, party) that grants or ownership name in a schema.
     """
     singled_out = materialize(
-        named.join(parties.members.where("NOT wide"), "party")
+        named.repartition(named.count() // _NAMED_PER_TASK + 1).join(parties.members.where("NOT wide"), "party")
         .groupBy("schema_id", "member", "kind").agg(F.array_sort(F.collect_set("party")).alias("parties"))
         .groupBy("schema_id", "kind", "parties").agg(F.count("*").alias("weight"))
     )

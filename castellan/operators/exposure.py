@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from castellan.functions.names import EVERYONE
 from castellan.functions.rules import HR_GROUP
 from castellan.operators import access, tags as tag_ops
+from castellan.operators.estate import TABLE_KINDS, live_objects
 from castellan.session import materialize
 
 
@@ -26,13 +27,21 @@ def personal_data_exposure(
     A binding that a governed read must reject refuses the whole table to those it applies
     to; a mask hides its column from those outside ``exempt_group``.
     """
+    # Folded once; from then on only tables with personal data matter.
+    states = materialize(
+        live_objects(states).select(
+            "object_id", "live", "kind", "cat_key", "sch_key", "catalog_name", "schema_name", "object_name", "owner", "columns"
+        )
+    )
+    tags = materialize(tags)
     columns = materialize(
         tag_ops.tagged_columns(tags.where(F.col("tag_key") == "uc_pii"), states)
         .select("object_id", "column_name", F.lower("column_name").alias("column_key"), "tag_value").distinct()
     )
+    is_table = F.col("kind").isin(*TABLE_KINDS)
+    states = states.where(~is_table).unionByName(states.where(is_table).join(columns, "object_id", "left_semi"))
     bindings = materialize(
         tag_ops.policy_bindings(policies, tags, states)
-        .join(columns.select("object_id").distinct(), "object_id", "left_semi")
         .select("object_id", F.lower("column_name").alias("column_key"), F.upper(F.trim("kind")).alias("kind"), "to_principal", "status")
     )
     sources = access.read_sources(grants, states, principals, memberships, apart=(exempt_group,))
@@ -55,7 +64,7 @@ def personal_data_exposure(
     )
     # Users to take off: of all readers, or of the exempt ones where everyone else gets the mask.
     among_exempt = refused.join(exempt.withColumn("is_exempt", F.lit(True)), "member", "left").fillna(False, ["is_exempt"])
-    off = (
+    off = materialize(
         flagged.join(among_exempt, "object_id").where("is_exempt OR NOT all_masked").select("object_id", "column_key", "member")
         .union(flagged.where("NOT all_masked").join(masked, ["object_id", "column_key"]).select("object_id", "column_key", "member"))
         .distinct()

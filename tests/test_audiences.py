@@ -26,6 +26,18 @@ def test_readers_through_wide_groups(spark):
     assert sorted(map(tuple, found)) == [("T1", 3, False), ("T2", 3, False)]  # a, c, d and a, d, e
 
 
+def test_only_what_a_group_holds_beyond_everyone_is_spread(spark):
+    grants = spark.createDataFrame(
+        [("C", "account users", "USE_CATALOG"), ("C", "g", "USE_CATALOG"), ("S", "g", "USE_SCHEMA"), ("S", "account users", "SELECT"),
+         ("T1", "g", "SELECT"), ("T1", "h", "SELECT")],
+        "object_id string, grantee string, privilege_type string",
+    )
+    sources = access.read_sources(grants, *_estate(spark))
+    assert [row._b for row in sources.held.collect()] == [2] and sources.direct.isEmpty()
+    found = access.reader_counts(sources, access.source_audiences(sources)).collect()
+    assert sorted(map(tuple, found)) == [("T1", 3, False), ("T2", 3, False)]  # a, b, c
+
+
 def test_changes_through_wide_groups(spark):
     events = spark.createDataFrame(
         [(1, "GRANT", "USE CATALOG", "C", "account users"), (2, "GRANT", "USE_SCHEMA", "S", "g"), (3, "GRANT", "SELECT", "T1", "g"),
