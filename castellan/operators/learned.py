@@ -19,9 +19,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from castellan.operators.estate import live_tables
+from castellan.session import materialize
 
 NONE_LABEL = "none"
 
+#: Scoring turns a column into a row per token and label, so few columns already fill a task.
+COLUMNS_PER_TASK = 20_000
+
 
 def _tokens(name: Column, dtype: Column, table: Column) -> Column:
     lowered = F.lower(name)
@@ -81,6 +85,21 @@ def train_tagger(examples: DataFrame) -> tuple[DataFrame, DataFrame]:
     return weights, label_stats
 
 
+def token_evidence(columns: DataFrame, weights: DataFrame, columns_per_task: int = COLUMNS_PER_TASK) -> DataFrame:
+    """The weights of every column's tokens: a row for each token of a column and each label seen with it.
+
+    A common type is a token of a large share of all columns. So the columns are cut into
+    slices, and each slice looks up its tokens apart from the others.
+    """
+    tasks = columns.count() // columns_per_task + 1
+    tokens = columns.select(
+        "object_id", "column_name", F.pmod(F.xxhash64("object_id", "column_name"), F.lit(8 * tasks)).alias("slice"),
+        F.size("tokens").alias("_t"), F.explode("tokens").alias("token"),
+    )
+    known = tokens.select("slice", "token").distinct().join(weights, "token")
+    return tokens.repartition(tasks, "slice", "token").join(known, ["slice", "token"]).drop("slice")
+
+
 def predict_tagger(columns: DataFrame, weights: DataFrame, label_stats: DataFrame) -> DataFrame:
     """Most likely label and its posterior probability for each column.
 
@@ -88,15 +107,11 @@ def predict_tagger(columns: DataFrame, weights: DataFrame, label_stats: DataFram
     token never seen with a label scores the smoothing floor, which the
     per-label normaliser already accounts for.
     """
-    exploded = columns.select(
-        "object_id", "column_name", F.size("tokens").alias("_t"), F.explode("tokens").alias("token")
-    )
-    evidence = exploded.join(weights, "token").groupBy("object_id", "column_name", "label").agg(
-        F.sum("log_count").alias("_seen"), F.first("_t").alias("_t")
-    )
-    scored = evidence.join(label_stats, "label").withColumn(
-        "_score", F.col("log_prior") + F.col("_seen") - F.col("_t") * F.col("log_norm")
+    evidence = token_evidence(columns, weights.join(label_stats, "label")).groupBy("object_id", "column_name", "label").agg(
+        F.sum("log_count").alias("_seen"), F.first("_t").alias("_t"),
+        F.first("log_prior").alias("log_prior"), F.first("log_norm").alias("log_norm"),
     )
+    scored = evidence.withColumn("_score", F.col("log_prior") + F.col("_seen") - F.col("_t") * F.col("log_norm"))
     per_column = Window.partitionBy("object_id", "column_name")
     shifted = scored.withColumn("_top", F.max("_score").over(per_column)).withColumn(
         "_p", F.exp(F.col("_score") - F.col("_top"))
@@ -119,7 +134,7 @@ def propose_sensitive_labels(tags: DataFrame, states: DataFrame) -> DataFrame:
     A column sharing no token with the training data gets the most frequent
     label, with that label's share of the training columns as confidence.
     """
-    examples = column_examples(tags, states)
+    examples = materialize(column_examples(tags, states))
     weights, stats = train_tagger(examples)
     unlabelled = examples.where(F.col("label").isNull())
     predicted = predict_tagger(unlabelled, weights, stats)
@@ -139,7 +154,7 @@ def propose_sensitive_labels(tags: DataFrame, states: DataFrame) -> DataFrame:
 
 def held_out_accuracy(tags: DataFrame, states: DataFrame, held_out_suffixes: tuple[str, ...] = ("0", "1")) -> DataFrame:
     """Accuracy on labelled columns of tables whose id ends in a held-out suffix, training on the rest."""
-    examples = column_examples(tags, states).where(F.col("label").isNotNull())
+    examples = materialize(column_examples(tags, states).where(F.col("label").isNotNull()))
     held = F.lit(False)
     for suffix in held_out_suffixes:
         held = held | F.col("object_id").endswith(suffix)

@@ -29,6 +29,20 @@ def test_tagger_proposes_for_every_unlabelled_column(spark, sf001):
     )
 
 
+def test_columns_of_one_type_are_scored_in_many_tasks(spark):
+    # Made-up columns that share their only token.
+    columns = spark.range(400).selectExpr("concat('t', id) AS object_id", "'c' AS column_name", "array('y:string') AS tokens")
+    weights = spark.createDataFrame([("y:string", "email", 0.5), ("y:string", "none", 1.5)], "token string, label string, log_count double")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as with weights too large to send to every task
+    try:
+        evidence = learned.token_evidence(columns, weights, columns_per_task=50)
+        per_task = [row["count"] for row in evidence.groupBy(F.spark_partition_id()).count().collect()]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert sum(per_task) == 800 and max(per_task) < 400
+
+
 def test_volume_anomalies_find_a_planted_drop(spark):
     # Made-up daily counts: steady weekly rhythm with one collapsed day.
     start = dt.date(2024, 1, 1)
