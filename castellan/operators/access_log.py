access_change_log: one shuffle for each running sum

Symptom: access_change_log shuffled about 50 times what it reads: 669 MB written and 827 MB read for 13 MB of tables (the large input).
Evidence: Stage counters put most of it in the running sums per key. Each took up to four shuffles of the same rows: totals per event, ranges of (key, order), totals per range and the window. The object log was also folded four times.
Fix: Usual keys now get their totals and running sums from one window. Only keys with more rows than a partition's fair share still go through ranges. Live objects are folded once, tables have numbers instead of long ids, and a table's audiences no longer need a distinct. grant_history and column_changes use the same helper.
Effect: at 1 GB of input CPU 1870 -> 994 s, shuffle 7.40 -> 2.69 GB, spill 0.00 -> 0.00 GB, read 2.06 -> 1.75 GB, longest task 15 -> 12 s, peak JVM execution memory of a task 470 -> 218 MB; at 6 GB of input CPU 6904 -> 3917 s, shuffle 52.88 -> 19.94 GB, spill 3.99 -> 3.17 GB, read 14.28 -> 11.04 GB, longest task 49 -> 50 s, peak JVM execution memory of a task 1023 -> 738 MB; with hot keys, at 1 GB of input CPU 9354 -> 3944 s, shuffle 40.75 -> 10.80 GB, spill 10.86 -> 0.00 GB, read 10.00 -> 6.04 GB, longest task 307 -> 89 s, peak JVM execution memory of a task 3619 -> 738 MB.

@@ -37,7 +37,7 @@ from castellan.functions.names import EVERYONE, normalize_action, normalize_priv
 from castellan.operators.access import users_of
 from castellan.operators.audiences import WIDE_GROUP, audiences, number_parties, numbered
 from castellan.operators.estate import TABLE_KINDS, live_objects
-from castellan.operators.ordered import running_by_key
+from castellan.operators.ordered import running_by_key, running_totals
 from castellan.session import materialize
 
 _BITS = {"USE_CATALOG": 1, "USE_SCHEMA": 2, "SELECT": 4}
@@ -49,15 +49,15 @@ def _union(frames: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
 
 
-def grant_flips(grant_events: DataFrame) -> DataFrame:
-    """Events that switch a grant on or off: (seq, object_id, grantee, privilege_type, sign)."""
+def grant_flips(grant_events: DataFrame, privileges: tuple[str, ...]) -> DataFrame:
+    """Events that switch a grant of ``privileges`` on or off: (seq, object_id, grantee, privilege_type, sign)."""
     events = grant_events.dropDuplicates(["seq"]).select(
         "seq",
         "object_id",
         "grantee",
         normalize_privilege("privilege_type").alias("privilege_type"),
         (normalize_action("action") == "GRANT").alias("_on"),
-    )
+    ).where(F.col("privilege_type").isin(*privileges))
     ordered = running_by_key(
         events, ["object_id", "grantee", "privilege_type"], "seq", lags=("_on",)
     )
@@ -73,14 +73,16 @@ def _switches(deltas: DataFrame, keys: list[str], value: str) -> DataFrame:
     """Where the number of active sources per ``keys`` crosses between 0 and 1.
 
     ``deltas`` has keys, seq and ``value`` (+1 or -1 per source change).
-    Returns keys, seq and ``_switch`` (+1 on, -1 off).
+    Returns keys, seq, ``_switch`` (+1 on, -1 off) and ``_first``, true for one switch per key:
+    sources are added before they are removed, so a key's first change switches it on.
     """
-    summed = deltas.groupBy(*keys, "seq").agg(F.sum(value).alias("_d"))
-    running = running_by_key(summed, keys, "seq", sums=("_d",)).withColumn(
+    running = running_totals(deltas.withColumnRenamed(value, "_d"), keys, "seq", sums=("_d",)).withColumn(
         "_was", F.col("_d_run") - F.col("_d")
     )
     on, was = F.col("_d_run") > 0, F.col("_was") > 0
-    return running.where(on != was).select(*keys, "seq", F.when(on, 1).otherwise(-1).alias("_switch"))
+    return running.where(on != was).select(
+        *keys, "seq", F.when(on, 1).otherwise(-1).alias("_switch"), F.col("seq_prev").isNull().alias("_first")
+    )
 
 
 def access_change_log(grant_events: DataFrame, states: DataFrame, principals: DataFrame,
@@ -90,15 +92,19 @@ def access_change_log(grant_events: DataFrame, states: DataFrame, principals: Da
     users = materialize(users_of(principals))
     parties = number_parties(users, memberships, wide_group)
     all_users = users.agg(F.count(F.lit(1))).scalar()
-    live = live_objects(states)
+    live = materialize(
+        live_objects(states).where(F.col("kind").isin("CATALOG", "SCHEMA", *TABLE_KINDS))
+        .select("object_id", "kind", "cat_key", "sch_key", "owner")
+    )
     catalogs = live.where(F.col("kind") == "CATALOG").select("object_id", "cat_key", "owner")
     schema_objects = live.where(F.col("kind") == "SCHEMA").select("object_id", "cat_key", "sch_key", "owner")
     schemas = numbered(schema_objects.select("cat_key", "sch_key").distinct(), "schema_id")
-    tables = materialize(
+    tables = numbered(
         live.where(F.col("kind").isin(*TABLE_KINDS))
-        .join(schemas, ["cat_key", "sch_key"]).select("object_id", "schema_id", "owner")
+        .join(schemas, ["cat_key", "sch_key"]).select("object_id", "schema_id", "owner"),
+        "table_id",
     )
-    flips = materialize(grant_flips(grant_events).where(F.col("privilege_type").isin(*_BITS)))
+    flips = materialize(grant_flips(grant_events, tuple(_BITS)))
     bit = F.create_map(*[x for k, v in _BITS.items() for x in (F.lit(k), F.lit(v))])[F.col("privilege_type")]
     named = parties.names.select("grantee", "party")
     logins = parties.names.where("is_user").select(F.col("grantee").alias("owner"), "party")
@@ -123,12 +129,14 @@ def access_change_log(grant_events: DataFrame, states: DataFrame, principals: Da
     ]))
 
     # Table level: direct SELECT per table, and SELECT to everyone per table.
-    on_tables = flips.where(F.col("privilege_type") == "SELECT").join(tables.select("object_id", "schema_id"), "object_id")
+    on_tables = flips.where(F.col("privilege_type") == "SELECT").join(
+        tables.select("object_id", "table_id", "schema_id"), "object_id"
+    )
     open_steps = on_tables.where(F.col("grantee") == EVERYONE).select(
-        "object_id", "schema_id", "seq", F.col("sign").alias("_open")
+        "table_id", "schema_id", "seq", F.col("sign").alias("_open")
     )
     direct = materialize(_union([
-        df.select("object_id", "schema_id", "party", "seq", "sign")
+        df.select("table_id", "schema_id", "party", "seq", "sign")
         for df in (on_tables.join(named, "grantee"), tables.join(logins, "owner").withColumns(static))
     ]))
 
@@ -144,20 +152,20 @@ def access_change_log(grant_events: DataFrame, states: DataFrame, principals: Da
         container.where(F.col("grantee") == EVERYONE), ["schema_id", "bit"], "sign"
     ).select("schema_id", "seq", (F.col("bit") * F.col("_switch")).alias("_de"))
 
-    direct_steps = materialize(_switches(direct.join(covered, ["schema_id", "party"]), ["object_id", *audience], "sign"))
-    direct_audiences = direct_steps.select("object_id", "audience", "weight").distinct()
+    direct_steps = materialize(_switches(direct.join(covered, ["schema_id", "party"]), ["table_id", *audience], "sign"))
+    direct_audiences = direct_steps.where("_first").select("table_id", "audience", "weight")
     per_pair = _union([
-        direct_steps.select("object_id", *audience, "seq", F.col("_switch").alias("_dd"), F.lit(0).alias("_do")),
-        open_steps.join(direct_audiences, "object_id").select(
-            "object_id", *audience, "seq", F.lit(0).alias("_dd"), F.col("_open").alias("_do")
+        direct_steps.select("table_id", *audience, "seq", F.col("_switch").alias("_dd"), F.lit(0).alias("_do")),
+        open_steps.join(direct_audiences, "table_id").select(
+            "table_id", *audience, "seq", F.lit(0).alias("_dd"), F.col("_open").alias("_do")
         ),
-    ]).groupBy("object_id", *audience, "seq").agg(F.sum("_dd").alias("_dd"), F.sum("_do").alias("_do"))
+    ])
 
     def reads_directly(direct, opened):
         return ((direct > 0) & (opened <= 0)).cast("int")
 
     counted = (
-        running_by_key(per_pair, ["object_id", *audience], "seq", sums=("_dd", "_do"))
+        running_totals(per_pair, ["table_id", *audience], "seq", sums=("_dd", "_do"))
         .withColumn("_i", reads_directly(F.col("_dd_run"), F.col("_do_run")))
         .withColumn(
             "_di",
@@ -169,13 +177,8 @@ def access_change_log(grant_events: DataFrame, states: DataFrame, principals: Da
     open_counts = open_steps.select("schema_id", "seq", F.col("_open").alias("_dt"))
 
     # Per audience: pattern and direct-table count after each change, as per-schema deltas.
-    per_audience = (
-        pattern_steps.unionByName(m_steps)
-        .groupBy(*audience, "seq")
-        .agg(F.sum("_dp").alias("_dp"), F.sum("_dm").alias("_dm"))
-    )
     states_u = (
-        running_by_key(per_audience, audience, "seq", sums=("_dp", "_dm"))
+        running_totals(pattern_steps.unionByName(m_steps), audience, "seq", sums=("_dp", "_dm"))
         .withColumnsRenamed({"_dp_run": "_p", "_dm_run": "_m"})
         .withColumn("_p0", F.col("_p") - F.col("_dp"))
         .withColumn("_m0", F.col("_m") - F.col("_dm"))
