@@ -131,10 +131,11 @@ def remaining_pairs(possible: np.ndarray, groups: np.ndarray) -> Iterator[tuple[
     yield from np.argwhere(np.triu(possible & (groups[:, None] != groups))).tolist()
 
 
-#: How each turn chooses pairs, whether its tiles bring all texts together that share a hash, and the
-#: bits per hash of its bitmaps. The last turn names every pair that may be similar, so its bitmaps
-#: have the room to tell nearly all others apart; few texts are left for it.
-TURNS = [(connecting_pairs, False, 1), (connecting_pairs, False, 1), (connecting_pairs, True, 1), (remaining_pairs, True, 8)]
+#: How each turn chooses pairs, whether its tiles bring all texts together that share a hash, and whether
+#: it compares wide bitmaps. The last turn names every pair that may be similar, so its bitmaps have the
+#: room to tell nearly all others apart; few texts are left for it.
+TURNS = [(connecting_pairs, False, False), (connecting_pairs, False, False), (connecting_pairs, True, False), (remaining_pairs, True, True)]
+WIDE_BITS = 8  # bits per hash of wide bitmaps
 
 
 def proposals(tiles: DataFrame, percent: int, choose: Callable) -> DataFrame:
@@ -224,29 +225,22 @@ def near_duplicates(
                 hashes = shingle_set(value, shingle_words)
                 needed = -(-percent * len(hashes) // 100)  # the least overlap with a similar set
                 head = hashes[: len(hashes) - needed + 1] if len(hashes) else hashes
-                rows.append((name, len(hashes), blake2b(hashes.tobytes(), digest_size=16).digest(), head, bitmap(hashes)))
-            yield pd.DataFrame(rows, columns=["id", "size", "set_hash", "head", "bitmap"])
+                set_hash = blake2b(hashes.tobytes(), digest_size=16).digest()
+                rows.append((name, len(hashes), set_hash, head, bitmap(hashes), bitmap(hashes, WIDE_BITS)))
+            yield pd.DataFrame(rows, columns=["id", "size", "set_hash", "head", "bitmap", "wide"])
 
     def collect_sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             yield pd.DataFrame({"id": batch["id"], "set": [shingle_set(value, shingle_words) for value in batch["text"]]})
 
-    def widen(bits_per_hash: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
-        def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            for batch in batches:
-                sets = [shingle_set(value, shingle_words) for value in batch["text"]]
-                yield pd.DataFrame({"id": batch["id"], "size": [len(s) for s in sets], "bitmap": [bitmap(s, bits_per_hash) for s in sets]})
-
-        return sign
-
     spark = documents.sparkSession
     with temporary_stages(spark) as keep:
         texts = documents.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text")).dropna(subset="id")
         described = materialize(
-            texts.mapInPandas(describe, "id long, size long, set_hash binary, head array<long>, bitmap binary")
+            texts.mapInPandas(describe, "id long, size long, set_hash binary, head array<long>, bitmap binary, wide binary")
         )
         firsts = materialize(described.where("size > 0").groupBy("set_hash").agg(F.min("id").alias("first")))
-        chosen = described.join(firsts.select(F.col("first").alias("id"), "set_hash"), ["id", "set_hash"])
+        chosen = materialize(described.join(firsts.select(F.col("first").alias("id"), "set_hash"), ["id", "set_hash"]).select("id", "head"))
         heads = chosen.select("id", F.explode("head").alias("hash"))
         shared = materialize(heads.groupBy("hash").agg(F.count("*").alias("texts")).where("texts > 1").select("hash"))
         meetings = materialize(heads.join(shared, "hash"))
@@ -255,11 +249,10 @@ def near_duplicates(
 
         links = spark.createDataFrame([], "a long, b long")
         components = spark.createDataFrame([], "id long, component long")
-        for choose, complete, bits_per_hash in TURNS:
-            if bits_per_hash > 1:
+        for choose, complete, wide in TURNS:
+            if wide:
                 met = materialize(meetings.groupBy("id").agg(F.collect_set("hash").alias("met")))
-                wide = texts.join(met.select("id"), "id").mapInPandas(widen(bits_per_hash), "id long, size long, bitmap binary")
-                signatures = materialize(wide.join(met, "id"))
+                signatures = materialize(described.select("id", "size", F.col("wide").alias("bitmap")).join(met, "id"))
             tiles = tiles_of(meetings, signatures, components, tile_texts, complete)
             pairs = materialize(proposals(tiles, percent, choose))
             paired = materialize(with_groups(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), components))

@@ -157,3 +157,20 @@ def test_wide_bitmaps_pass_similar_sets_only(size):
         return ngram_join.possible_pairs(np.full(40, size), [ngram_join.bitmap(s, 8) for s in sets], 85).sum() - 40
 
     assert proposed(80) <= 40 * 39 // 100 and proposed(86) == 40 * 39
+
+
+def test_near_copies_are_hashed_once_for_all_bitmaps(spark, monkeypatch):
+    # Made-up texts: pairs of near copies whose first words differ.
+    tail = " ".join(f"word{i}" for i in range(60))
+    rows = [(2 * i + j, f"start{i} version{j} {tail} topic{i} " + " ".join(f"t{i}x{k}" for k in range(60))) for i in range(4) for j in range(2)]
+    reads = spark.sparkContext.accumulator(0)
+    monkeypatch.setattr(ngram_join, "TURNS", ngram_join.TURNS[-1:])  # the turn with wide bitmaps
+
+    def read(text):
+        reads.add(1)
+        return text
+
+    documents = spark.createDataFrame(rows, "doc_id long, text string").withColumn("text", F.udf(read, "string")("text"))
+    found = {row.doc_id: row.component_id for row in ngram_join.near_duplicates(documents).collect()}
+    assert found == {i: i // 2 * 2 for i in range(8)}
+    assert reads.value == 2 * len(rows)  # for all bitmaps, then for the exact sets
